@@ -1,0 +1,95 @@
+"""Heavy hitters in one pass with mergeable frequent-item summaries.
+
+Each task condenses its rows into at most ``counters`` (key, count) pairs with the
+Misra-Gries reduction: whenever the summary holds more keys, the (counters+1)-th largest
+count is subtracted from every count and keys left at zero are dropped.  Each reduction
+removes at least (counters+1) times what it subtracts, so a key's count is never
+overestimated and is underestimated by at most rows/(counters+1).  Summaries of all tasks
+are then added up by key, which keeps the same bound for the whole table.  Only the
+summaries cross the network, whatever the skew of the keys.
+"""
+
+from __future__ import annotations
+
+import math
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+
+
+def _reduce(values: pa.Array, counts: pa.Array, counters: int) -> tuple[pa.Array, pa.Array]:
+    if len(counts) <= counters:
+        return values, counts
+    order = pc.array_sort_indices(counts, order="descending")
+    cut = counts.take(order)[counters].as_py()
+    keep = pc.greater(counts, cut)
+    return values.filter(keep), pc.subtract(counts.filter(keep), cut)
+
+
+def _summarize(key: str, counters: int, key_type):
+    def summarize(batches):
+        values = pa.array([], type=key_type)
+        counts = pa.array([], type=pa.int64())
+        rows = 0
+        for batch in batches:
+            column = batch.column(0)
+            rows += batch.num_rows
+            column = column.filter(pc.is_valid(column))
+            if len(column) == 0:
+                continue
+            tallies = pc.value_counts(column)
+            values = pa.concat_arrays([values, tallies.field("values").cast(key_type)])
+            counts = pa.concat_arrays([counts, tallies.field("counts").cast(pa.int64())])
+            if len(values) > 4 * counters:
+                merged = pa.table({"v": values, "c": counts}).group_by("v").aggregate([("c", "sum")])
+                values, counts = _reduce(merged["v"].combine_chunks(),
+                                         merged["c_sum"].combine_chunks(), counters)
+        if len(values):
+            merged = pa.table({"v": values, "c": counts}).group_by("v").aggregate([("c", "sum")])
+            values, counts = _reduce(merged["v"].combine_chunks(),
+                                     merged["c_sum"].combine_chunks(), counters)
+        yield pa.RecordBatch.from_arrays(
+            [pa.concat_arrays([values, pa.nulls(1, type=key_type)]),
+             pa.concat_arrays([counts, pa.array([rows], type=pa.int64())]),
+             pa.array([False] * len(values) + [True])],
+            names=[key, "_count", "_total"])
+    return summarize
+
+
+def frequent_items(df: DataFrame, key: str, counters: int) -> DataFrame:
+    """(key, _count, _total) summary rows: per-key lower-bound counts and the row total.
+
+    Rows with ``_total`` false hold a key and its summed lower bound; the one row with
+    ``_total`` true holds the number of input rows in ``_count``.
+    """
+    field = df.schema[key]
+    schema = StructType([StructField(key, field.dataType, True),
+                         StructField("_count", LongType(), False),
+                         StructField("_total", BooleanType(), False)])
+    arrow_type = pa.int64() if isinstance(field.dataType, LongType) else None
+    if arrow_type is None:
+        from pyspark.sql.pandas.types import to_arrow_type
+        arrow_type = to_arrow_type(field.dataType)
+    summary = df.select(key).mapInArrow(_summarize(key, counters, arrow_type), schema)
+    return summary.groupBy("_total", key).agg(F.sum("_count").alias("_count"))
+
+
+def heavy_hitters(df: DataFrame, key: str, support: float = 0.005, tolerance: float = 0.001,
+                  count_col: str = "Count", share_col: str = "Share") -> DataFrame:
+    """Keys holding at least ``support`` of all rows, with estimated counts and shares.
+
+    Guarantees, with N the number of rows: every key with at least ``support`` * N rows is
+    reported; no key with fewer than (``support`` - ``tolerance``) * N rows is; every
+    estimate is at most ``tolerance`` / 2 * N below the exact count and never above it.
+    """
+    counters = math.ceil(2.0 / tolerance) - 1
+    threshold = support - tolerance / 2.0
+    summary = frequent_items(df, key, counters)
+    total = summary.where(F.col("_total")).select(F.col("_count").alias("_rows"))
+    items = summary.where(~F.col("_total")).select(key, F.col("_count").alias(count_col))
+    return (items.crossJoin(F.broadcast(total))
+            .where(F.col(count_col) >= F.lit(threshold) * F.col("_rows"))
+            .select(key, count_col, (F.col(count_col) / F.col("_rows")).alias(share_col)))
