@@ -27,7 +27,7 @@ def user_interaction_components(posts: DataFrame) -> DataFrame:
         F.col("vertex").alias("UserId"), F.col("component").alias("ComponentId"), "ComponentSize")
 
 
-def answerer_rank(posts: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
+def answerer_rank(posts: DataFrame, damping: float = 0.85, tolerance: float = 1e-5) -> DataFrame:
     """Expertise rank: PageRank over asker -> answerer edges weighted by answer count."""
     ranks = random_walk_rank(answer_edges(posts), "asker", "answerer", damping=damping,
                              tolerance=tolerance)
