@@ -14,22 +14,26 @@ from __future__ import annotations
 import math
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 
-def _reduce(values: pa.Array, counts: pa.Array, counters: int) -> tuple[pa.Array, pa.Array]:
-    if len(counts) <= counters:
-        return values, counts
-    order = pc.array_sort_indices(counts, order="descending")
-    cut = counts.take(order)[counters].as_py()
-    keep = pc.greater(counts, cut)
-    return values.filter(keep), pc.subtract(counts.filter(keep), cut)
+def _summarize(key: str, counters: int, key_type):
+    """The per-task summary function; self-contained so that it ships to Python workers by value."""
+    import pyarrow as pa
+    import pyarrow.compute as pc
 
+    def reduce(values, counts):
+        merged = pa.table({"v": values, "c": counts}).group_by("v").aggregate([("c", "sum")])
+        values, counts = merged["v"].combine_chunks(), merged["c_sum"].combine_chunks()
+        if len(counts) <= counters:
+            return values, counts
+        order = pc.array_sort_indices(counts, order="descending")
+        cut = counts.take(order)[counters].as_py()
+        keep = pc.greater(counts, cut)
+        return values.filter(keep), pc.subtract(counts.filter(keep), cut)
 
-def _summarize(key: str, counters: int, key_type):
     def summarize(batches):
         values = pa.array([], type=key_type)
         counts = pa.array([], type=pa.int64())
@@ -44,13 +48,9 @@ def _summarize(key: str, counters: int, key_type):
             values = pa.concat_arrays([values, tallies.field("values").cast(key_type)])
             counts = pa.concat_arrays([counts, tallies.field("counts").cast(pa.int64())])
             if len(values) > 4 * counters:
-                merged = pa.table({"v": values, "c": counts}).group_by("v").aggregate([("c", "sum")])
-                values, counts = _reduce(merged["v"].combine_chunks(),
-                                         merged["c_sum"].combine_chunks(), counters)
+                values, counts = reduce(values, counts)
         if len(values):
-            merged = pa.table({"v": values, "c": counts}).group_by("v").aggregate([("c", "sum")])
-            values, counts = _reduce(merged["v"].combine_chunks(),
-                                     merged["c_sum"].combine_chunks(), counters)
+            values, counts = reduce(values, counts)
         yield pa.RecordBatch.from_arrays(
             [pa.concat_arrays([values, pa.nulls(1, type=key_type)]),
              pa.concat_arrays([counts, pa.array([rows], type=pa.int64())]),
