@@ -16,6 +16,6 @@ def tag_list(tags: Column | str) -> Column:
 
 
 def location_key(location: Column | str) -> Column:
-    """Location with surrounding white space removed and letters in lower case."""
+    """Location with surrounding white space (any Unicode space) removed, in lower case."""
     location = F.col(location) if isinstance(location, str) else location
-    return F.lower(F.regexp_replace(location, r"^\s+|\s+$", ""))
+    return F.lower(F.regexp_replace(location, r"(?U)^\s+|\s+$", ""))

@@ -229,3 +229,11 @@ def period_votes_by_post_type(spark: SparkSession, base: str) -> DataFrame:
 def question_thread_summary(spark: SparkSession, base: str) -> DataFrame:
     f = Forum(spark, base)
     return reports.question_thread_summary(f.posts, f.comments, f.votes)
+
+
+def accepted_answer_quality_per_year(spark: SparkSession, base: str) -> DataFrame:
+    return reports.accepted_answer_quality_per_year(Forum(spark, base).posts)
+
+
+def closed_questions_per_year(spark: SparkSession, base: str) -> DataFrame:
+    return reports.closed_questions_per_year(Forum(spark, base).posts)

@@ -328,6 +328,59 @@ def question_thread_summary(posts: DataFrame, comments: DataFrame, votes: DataFr
         F.sum(F.col("Score").cast("bigint")).alias("ThreadScore"))
 
 
+def accepted_answer_quality_per_year(posts: DataFrame) -> DataFrame:
+    """Per question year: accepted answers present, and how many are also the top-scoring one.
+
+    An accepted answer counts when it is an answer of the same question.  It is the best
+    answer when no other answer of that question has a higher score (ties count as best).
+    """
+    answers = (_answers(posts).where(F.col("ParentId").isNotNull())
+               .select(F.col("Id").alias("_aid"), F.col("ParentId").alias("_parent"), "Score"))
+    best = answers.groupBy(F.col("_parent").alias("_qid")).agg(F.max("Score").alias("_best"))
+    questions = (_questions(posts)
+                 .where(F.col("CreationDate").isNotNull() & F.col("AcceptedAnswerId").isNotNull())
+                 .select("Id", year_int("CreationDate").alias("Year"), "AcceptedAnswerId"))
+    accepted = (questions.join(answers, (questions.AcceptedAnswerId == answers._aid)
+                               & (questions.Id == answers._parent))
+                .join(best, F.col("Id") == F.col("_qid")))
+    return (accepted.groupBy("Year")
+            .agg(F.count(F.lit(1)).alias("Accepted"),
+                 F.count_if(F.col("Score") == F.col("_best")).alias("AcceptedIsBest"))
+            .withColumn("BestShare", F.col("AcceptedIsBest") / F.col("Accepted"))
+            .orderBy("Year"))
+
+
+def closed_questions_per_year(posts: DataFrame) -> DataFrame:
+    """Per question year: questions, closed questions, the closed share and mean days to close."""
+    questions = _questions(posts).where(F.col("CreationDate").isNotNull())
+    days = seconds_between("CreationDate", "ClosedDate") / F.lit(86_400.0)
+    return (questions.groupBy(year_int("CreationDate").alias("Year"))
+            .agg(F.count(F.lit(1)).alias("Questions"), F.count("ClosedDate").alias("Closed"),
+                 F.avg(days).alias("MeanDaysToClose"))
+            .select("Year", "Questions", "Closed", (F.col("Closed") / F.col("Questions")).alias("ClosedShare"),
+                    "MeanDaysToClose")
+            .orderBy("Year"))
+
+
+ACCEPTED_ANSWER_QUALITY_PER_YEAR_REFERENCE_SQL = """
+WITH a AS (SELECT Id, ParentId, Score FROM posts WHERE PostTypeId = 2 AND ParentId IS NOT NULL),
+b AS (SELECT ParentId, MAX(Score) AS Best FROM a GROUP BY ParentId)
+SELECT CAST(year(q.CreationDate) AS INTEGER) AS Year, COUNT(*) AS Accepted,
+       COUNT(*) FILTER (WHERE a.Score = b.Best) AS AcceptedIsBest,
+       COUNT(*) FILTER (WHERE a.Score = b.Best) / COUNT(*) AS BestShare
+FROM posts q JOIN a ON a.Id = q.AcceptedAnswerId AND a.ParentId = q.Id
+JOIN b ON b.ParentId = q.Id
+WHERE q.PostTypeId = 1 AND q.CreationDate IS NOT NULL
+GROUP BY 1 ORDER BY 1
+"""
+
+CLOSED_QUESTIONS_PER_YEAR_REFERENCE_SQL = """
+SELECT CAST(year(CreationDate) AS INTEGER) AS Year, COUNT(*) AS Questions, COUNT(ClosedDate) AS Closed,
+       COUNT(ClosedDate) / COUNT(*) AS ClosedShare,
+       AVG((epoch_us(ClosedDate) - epoch_us(CreationDate)) / 1000000.0 / 86400.0) AS MeanDaysToClose
+FROM posts WHERE PostTypeId = 1 AND CreationDate IS NOT NULL GROUP BY 1 ORDER BY 1
+"""
+
 YEARLY_FORUM_SUMMARY_REFERENCE_SQL = """
 WITH r AS (
   SELECT CAST(year(CreationDate) AS INTEGER) AS Year, 'posts' AS src, PostTypeId AS t FROM posts WHERE CreationDate IS NOT NULL

@@ -49,6 +49,8 @@ CHECKED = {
     "first_award_per_badge": reports.FIRST_AWARD_PER_BADGE_REFERENCE_SQL,
     "period_votes_by_post_type": reports.PERIOD_VOTES_BY_POST_TYPE_REFERENCE_SQL,
     "question_thread_summary": reports.QUESTION_THREAD_SUMMARY_REFERENCE_SQL,
+    "accepted_answer_quality_per_year": reports.ACCEPTED_ANSWER_QUALITY_PER_YEAR_REFERENCE_SQL,
+    "closed_questions_per_year": reports.CLOSED_QUESTIONS_PER_YEAR_REFERENCE_SQL,
 }
 
 # Results whose row order is part of the answer.
@@ -56,7 +58,7 @@ ORDERED = {"posts_per_year", "top_users_by_views", "top_badge_per_year",
            "top_badge_per_year_all_ties", "top_questions_by_comment_score",
            "top_posts_by_period_votes", "top_answerers_by_score", "top_locations_by_users",
            "posts_per_year_by_type", "top_k_posts_by_score", "yearly_forum_summary",
-           "answer_rates_per_year"}
+           "answer_rates_per_year", "accepted_answer_quality_per_year", "closed_questions_per_year"}
 
 
 def in_order(rows) -> list[tuple]:
