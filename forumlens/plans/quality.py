@@ -94,29 +94,48 @@ def orphan_reference_report(tables: dict[str, DataFrame]) -> DataFrame:
                        for c in ("Filled", "Orphans", "DistinctOrphans")])
 
 
-def repeated_rows(table: str, frame: DataFrame) -> DataFrame:
+# Most repeated Ids whose set is broadcast to pick out the rows to compare in full.
+MAX_BROADCAST_IDS = 1_000_000
+
+
+def repeated_rows(table: str, frame: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_IDS) -> DataFrame:
     """One row for ``table``: rows, distinct rows, distinct ids, extra copies, conflicting ids.
 
-    Rows are grouped on every column (NULL equal to NULL), then per Id; only counts move
-    after the first shuffle.
+    Equal rows have equal Ids, so rows are first counted per Id from the Id column alone.
+    When the Ids occurring more than once are at most ``max_broadcast_ids`` (counted
+    first, so the bound is proven), their set is broadcast and only their rows (and rows
+    with a NULL Id) are compared on every column; the full-row shuffle then moves only
+    those rows.  Beyond the bound every row is compared.  NULL equals NULL throughout.
     """
-    distinct_rows = frame.groupBy(*[F.col(f"`{c}`") for c in frame.columns]).agg(
-        F.count(F.lit(1)).alias("_copies"))
-    per_id = distinct_rows.groupBy("Id").agg(F.sum("_copies").alias("_rows"),
-                                             F.count(F.lit(1)).alias("_variants"))
-    return per_id.agg(
+    per_id = frame.groupBy("Id").agg(F.count(F.lit(1)).alias("_rows"))
+    repeated_ids = per_id.where(F.col("_rows") > 1).select(F.col("Id").alias("_rid"))
+    picked = repeated_ids.count() <= max_broadcast_ids
+    if picked:
+        suspects = (frame.join(F.broadcast(repeated_ids), frame.Id == repeated_ids._rid, "left_semi")
+                    .unionByName(frame.where(F.col("Id").isNull())))
+    else:
+        suspects = frame
+    variants = (suspects.groupBy(*[F.col(f"`{c}`") for c in frame.columns]).agg(F.lit(1).alias("_one"))
+                .groupBy("Id").agg(F.count(F.lit(1)).alias("_variants")))
+    tagged = (per_id.select("Id", "_rows", F.lit(None).cast("bigint").alias("_variants"))
+              .unionByName(variants.select("Id", F.lit(None).cast("bigint").alias("_rows"), "_variants")))
+    known = F.col("Id").isNotNull()
+    singles = F.count_if(known & (F.col("_rows") == 1)) if picked else F.lit(0)
+    return tagged.agg(
         F.lit(table).alias("Table"),
         F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("Rows"),
-        F.coalesce(F.sum("_variants"), F.lit(0)).cast("bigint").alias("DistinctRows"),
-        F.count("Id").alias("DistinctIds"),
-        F.count_if(F.col("Id").isNotNull() & (F.col("_variants") > 1)).alias("ConflictingIds"),
+        (singles + F.coalesce(F.sum("_variants"), F.lit(0))).cast("bigint").alias("DistinctRows"),
+        F.count_if(known & F.col("_rows").isNotNull()).alias("DistinctIds"),
+        F.count_if(known & (F.col("_variants") > 1)).alias("ConflictingIds"),
     ).select("Table", "Rows", "DistinctRows", "DistinctIds",
              (F.col("Rows") - F.col("DistinctRows")).alias("ExtraCopies"), "ConflictingIds")
 
 
-def repeated_rows_report(tables: dict[str, DataFrame]) -> DataFrame:
+def repeated_rows_report(tables: dict[str, DataFrame],
+                         max_broadcast_ids: int = MAX_BROADCAST_IDS) -> DataFrame:
     """Repeated deliveries measured in each of the five forum tables."""
-    return reduce(DataFrame.unionByName, [repeated_rows(name, tables[name]) for name in FORUM_TABLES])
+    return reduce(DataFrame.unionByName, [repeated_rows(name, tables[name], max_broadcast_ids)
+                                          for name in FORUM_TABLES])
 
 
 def dedup_votes(votes: DataFrame) -> DataFrame:

@@ -45,3 +45,11 @@ def test_orphan_rows_agree_with_report(spark):
     for name, r in report.items():
         assert counted.get(name, (0, 0)) == (r.Orphans, r.DistinctOrphans)
         assert r.Orphans <= r.Filled
+
+
+def test_repeated_rows_both_ways(spark):
+    rows = [(1, "a"), (1, "a"), (2, "b"), (2, "c"), (3, "d"), (None, "x"), (None, "x"), (None, "y")]
+    frame = spark.createDataFrame(rows, "Id bigint, v string")
+    expected = ("t", 8, 6, 3, 2, 1)
+    assert tuple(quality.repeated_rows("t", frame).first()) == expected
+    assert tuple(quality.repeated_rows("t", frame, max_broadcast_ids=0).first()) == expected
