@@ -46,6 +46,7 @@ def read_stream(spark: SparkSession, table: str, source: str,
 
 
 def _run_update(aggregated: DataFrame, paths: StreamPaths, sink: ChangelogSink) -> None:
+    """Run an update-mode aggregation over what has landed, publishing through ``sink``."""
     query = (aggregated.writeStream.outputMode("update").foreachBatch(sink)
              .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
@@ -62,7 +63,7 @@ def posts_per_year_stream(spark: SparkSession, paths: StreamPaths,
                           files_per_batch: int | None = None) -> DataFrame:
     """Posts per creation year, kept current; returns the current counts."""
     posts = read_stream(spark, "posts", paths.source, files_per_batch)
-    _run_update(analyses.posts_per_year_counts(posts), paths, ChangelogSink(paths.result))
+    _run_update(analyses.posts_per_year_counts(posts), paths, ChangelogSink(paths.result, ["Year"]))
     return read_latest(spark, paths.result, ["Year"]).orderBy(F.asc_nulls_first("Year"))
 
 
@@ -70,7 +71,7 @@ def votes_by_period_stream(spark: SparkSession, paths: StreamPaths,
                            files_per_batch: int | None = None) -> DataFrame:
     """Per-post selected votes before, during and after 2019-2021, kept current."""
     votes = read_stream(spark, "votes", paths.source, files_per_batch)
-    _run_update(analyses.votes_by_period_per_post(votes), paths, ChangelogSink(paths.result))
+    _run_update(analyses.votes_by_period_per_post(votes), paths, ChangelogSink(paths.result, ["PostId"]))
     return read_latest(spark, paths.result, ["PostId"])
 
 
@@ -80,7 +81,7 @@ def comment_score_stream(spark: SparkSession, paths: StreamPaths,
     comments = read_stream(spark, "comments", paths.source, files_per_batch)
     aggregated = comments.groupBy("PostId").agg(F.count(F.lit(1)).alias("Comments"),
                                                 F.sum("Score").alias("TotalScore"))
-    _run_update(aggregated, paths, ChangelogSink(paths.result))
+    _run_update(aggregated, paths, ChangelogSink(paths.result, ["PostId"]))
     return read_latest(spark, paths.result, ["PostId"])
 
 
@@ -88,7 +89,7 @@ def top_badge_per_year_stream(spark: SparkSession, paths: StreamPaths,
                               files_per_batch: int | None = None) -> DataFrame:
     """Awards per (year, name) kept current; returns each year's current winner."""
     badges = read_stream(spark, "badges", paths.source, files_per_batch)
-    _run_update(analyses.badge_counts(badges), paths, ChangelogSink(paths.result))
+    _run_update(analyses.badge_counts(badges), paths, ChangelogSink(paths.result, ["Year", "Name"]))
     counts = read_latest(spark, paths.result, ["Year", "Name"])
     return analyses.top_badge_from_counts(counts)
 
@@ -100,7 +101,7 @@ def daily_vote_counts_stream(spark: SparkSession, paths: StreamPaths,
     aggregated = (votes.where(F.col("CreationDate").isNotNull())
                   .groupBy(F.to_date("CreationDate").alias("Day"), "VoteTypeId")
                   .agg(F.count(F.lit(1)).alias("Votes")))
-    _run_update(aggregated, paths, ChangelogSink(paths.result))
+    _run_update(aggregated, paths, ChangelogSink(paths.result, ["Day", "VoteTypeId"]))
     return read_latest(spark, paths.result, ["Day", "VoteTypeId"])
 
 
@@ -111,7 +112,7 @@ def new_users_per_day_stream(spark: SparkSession, paths: StreamPaths,
     aggregated = (users.where(F.col("CreationDate").isNotNull())
                   .groupBy(F.to_date("CreationDate").alias("Day"))
                   .agg(F.count(F.lit(1)).alias("NewUsers")))
-    _run_update(aggregated, paths, ChangelogSink(paths.result))
+    _run_update(aggregated, paths, ChangelogSink(paths.result, ["Day"]))
     return read_latest(spark, paths.result, ["Day"])
 
 
@@ -136,7 +137,7 @@ def top_users_by_views_stream(spark: SparkSession, paths: StreamPaths, users: Da
         write_table(leaderboard(), batch_path(board_path, batch_id), if_exists="skip")
 
     posts = read_stream(spark, "posts", paths.source, files_per_batch)
-    _run_update(analyses.question_views(posts), paths, ChangelogSink(totals_path, after=refresh))
+    _run_update(analyses.question_views(posts), paths, ChangelogSink(totals_path, ["Id"], after=refresh))
     return leaderboard()
 
 

@@ -2,17 +2,21 @@
 
 A streaming aggregation in update mode hands every micro-batch the rows whose aggregate
 changed.  :class:`ChangelogSink` publishes them as one folder per batch,
-``<path>/batch_id=<n>``, written whole or not at all.  After a stop, Spark replays the
+``<path>/log/batch_id=<n>``, written whole or not at all.  After a stop, Spark replays the
 unfinished batch with the same id and the same input (its offsets were logged first, and
 the state store rolls back to the previous version), so a batch folder that is already
 complete is the same data and is left alone: nothing is lost or counted twice.
 
-The current result is the latest row per key across all batches (:func:`read_latest`).
+Every ``compact_every`` batches the latest row per key is also published as a snapshot,
+``<path>/snapshots/upto=<n>``.  The current result (:func:`read_latest`) is the newest
+snapshot plus the batches after it, latest row per key; the log folders of later batches
+are picked by partition pruning, so reading stays bounded however long the stream runs.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,37 +25,68 @@ from pyspark.sql import functions as F
 from forumlens.sources.sinks import path_exists, write_table
 
 BATCH = "batch_id"
+_SNAPSHOT = re.compile(r"^upto=(\d+)$")
 
 
 def batch_path(path: str, batch_id: int) -> str:
     return os.path.join(path, f"{BATCH}={batch_id}")
 
 
+def _log(path: str) -> str:
+    return os.path.join(path, "log")
+
+
+def _snapshots(path: str) -> str:
+    return os.path.join(path, "snapshots")
+
+
+def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
+    folder = _snapshots(path)
+    if not path_exists(spark, folder):
+        return None
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = [int(m.group(1)) for status in fs.listStatus(hpath)
+             if (m := _SNAPSHOT.match(status.getPath().getName()))]
+    return max(found) if found else None
+
+
 class ChangelogSink:
     """``foreachBatch`` target that publishes each batch's changed rows once.
 
-    ``after`` runs after a batch is published, with (spark, batch_id); it can refresh a
-    table derived from the current state, such as a leaderboard.
+    ``keys`` identify a result row.  ``after`` runs after a batch is published, with
+    (spark, batch_id); it can refresh a table derived from the current state, such as a
+    leaderboard.
     """
 
-    def __init__(self, path: str, after: Callable[[SparkSession, int], None] | None = None):
+    def __init__(self, path: str, keys: Sequence[str], compact_every: int = 50,
+                 after: Callable[[SparkSession, int], None] | None = None):
         self.path = path
+        self.keys = list(keys)
+        self.compact_every = compact_every
         self.after = after
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        write_table(batch, batch_path(self.path, batch_id), if_exists="skip")
+        spark = batch.sparkSession
+        write_table(batch, batch_path(_log(self.path), batch_id), if_exists="skip")
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            snapshot = read_latest(spark, self.path, self.keys).withColumn(BATCH, F.lit(batch_id))
+            write_table(snapshot, os.path.join(_snapshots(self.path), f"upto={batch_id}"),
+                        if_exists="skip")
         if self.after is not None:
-            self.after(batch.sparkSession, batch_id)
+            self.after(spark, batch_id)
 
 
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """The current value of every key: its row from the latest batch that changed it."""
-    log = spark.read.parquet(path)
+    keys = list(keys)
+    log = spark.read.parquet(_log(path))
+    upto = _latest_snapshot(spark, path)
+    if upto is not None:
+        snapshot = spark.read.parquet(os.path.join(_snapshots(path), f"upto={upto}"))
+        log = snapshot.unionByName(log.where(F.col(BATCH) > upto).select(*snapshot.columns))
     values = [c for c in log.columns if c not in keys and c != BATCH]
     latest = F.max_by(F.struct(*[F.col(c) for c in values]), F.col(BATCH)).alias("_latest")
     return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_latest.{c}").alias(c)
                                                           for c in values])
-
-
-def has_batches(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path)

@@ -34,15 +34,30 @@ def test_vote_periods_survive_restart(spark, scratch):
 
 
 def test_replayed_batch_is_written_once(spark, scratch):
-    sink = ChangelogSink(os.path.join(scratch, "log"))
+    sink = ChangelogSink(os.path.join(scratch, "result"), ["k"])
     batch = spark.createDataFrame([(1, 5), (2, 7)], "k bigint, n bigint")
     sink(batch, 0)
     sink(batch, 0)
     sink(spark.createDataFrame([(1, 6)], "k bigint, n bigint"), 1)
-    got = sorted(tuple(r) for r in read_latest(spark, os.path.join(scratch, "log"), ["k"]).collect())
+    got = sorted(tuple(r) for r in read_latest(spark, os.path.join(scratch, "result"), ["k"]).collect())
     assert got == [(1, 6), (2, 7)]
 
 
+def test_compacted_changelog_reads_the_same(spark, scratch):
+    path = os.path.join(scratch, "result")
+    sink = ChangelogSink(path, ["k"], compact_every=2)
+    expected = {}
+    for batch_id in range(7):
+        rows = [(k, batch_id * 10 + k) for k in range(batch_id % 3, 6, 2)]
+        expected.update(dict(rows))
+        sink(spark.createDataFrame(rows, "k bigint, n bigint"), batch_id)
+        if batch_id in (4, 5):
+            sink(spark.createDataFrame(rows, "k bigint, n bigint"), batch_id)
+    assert sorted(os.listdir(os.path.join(path, "snapshots"))) == ["upto=2", "upto=4", "upto=6"]
+    got = dict(tuple(r) for r in read_latest(spark, path, ["k"]).collect())
+    assert got == expected
+
+
 def test_dedup_stream_drops_late_copies(spark, scratch):
     votes = read_table(spark, ODD, "votes")
     paths = streams.StreamPaths.below(os.path.join(scratch, "landing"), scratch)
