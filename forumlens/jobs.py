@@ -20,95 +20,116 @@ from forumlens.sources.tables import Forum
 
 
 def posts_per_year(spark: SparkSession, base: str) -> DataFrame:
+    """Posts of every type per calendar year, undated posts as one NULL year."""
     return analyses.posts_per_year(Forum(spark, base).posts)
 
 
 def top_users_by_views(spark: SparkSession, base: str) -> DataFrame:
+    """The ten users whose questions have the most views in total."""
     forum = Forum(spark, base)
     return analyses.top_users_by_views(forum.users, forum.posts)
 
 
 def top_badge_per_year(spark: SparkSession, base: str) -> DataFrame:
+    """Each year's most awarded badge and its share of the year's awards."""
     return analyses.top_badge_per_year(Forum(spark, base).badges)
 
 
 def top_badge_per_year_all_ties(spark: SparkSession, base: str) -> DataFrame:
+    """Every badge tied for most awarded in its year, with its share."""
     return analyses.top_badge_per_year_all_ties(Forum(spark, base).badges)
 
 
 def top_questions_by_comment_score(spark: SparkSession, base: str) -> DataFrame:
+    """The ten questions with the highest comment score, with question and author details."""
     forum = Forum(spark, base)
     return analyses.top_questions_by_comment_score(forum.comments, forum.posts, forum.users)
 
 
 def top_posts_by_period_votes(spark: SparkSession, base: str) -> DataFrame:
+    """The twenty titled posts with most selected votes in 2019-2021, with counts per period."""
     forum = Forum(spark, base)
     return analyses.top_posts_by_period_votes(forum.posts, forum.votes)
 
 
 def votes_by_period_per_post(spark: SparkSession, base: str) -> DataFrame:
+    """Selected votes before, during and after 2019-2021 for every voted post."""
     return analyses.votes_by_period_per_post(Forum(spark, base).votes)
 
 
 def question_views_per_user(spark: SparkSession, base: str) -> DataFrame:
+    """Question count and total question views of every user who asked."""
     forum = Forum(spark, base)
     return analyses.question_views_per_user(forum.users, forum.posts)
 
 
 def comment_score_per_question(spark: SparkSession, base: str) -> DataFrame:
+    """Comment rows and total comment score of every commented question with a known author."""
     forum = Forum(spark, base)
     return analyses.comment_score_per_question(forum.comments, forum.posts, forum.users)
 
 
 def badge_share_per_year(spark: SparkSession, base: str) -> DataFrame:
+    """Each badge name's count and share of all awards in each year."""
     return analyses.badge_share_per_year(Forum(spark, base).badges)
 
 
 def approx_distinct_commenters_per_year(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct commenting users per year."""
     return approx.approx_distinct_commenters_per_year(Forum(spark, base).comments)
 
 
 def approx_view_quantiles_per_year(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of question views per year."""
     return approx.approx_view_quantiles_per_year(Forum(spark, base).posts)
 
 
 def approx_heavy_voted_posts(spark: SparkSession, base: str) -> DataFrame:
+    """Posts drawing a large share of all votes, with estimated counts, in one pass."""
     return approx.approx_heavy_voted_posts(Forum(spark, base).votes)
 
 
 def approx_distinct_voted_posts_per_day(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct voted posts per calendar day."""
     return approx.approx_distinct_voted_posts_per_day(Forum(spark, base).votes)
 
 
 def user_interaction_components(spark: SparkSession, base: str) -> DataFrame:
+    """Communities of users linked by answering one another's questions."""
     return graphs.user_interaction_components(Forum(spark, base).posts)
 
 
 def answerer_rank(spark: SparkSession, base: str) -> DataFrame:
+    """Expertise rank of users: PageRank over who answers whose questions."""
     return graphs.answerer_rank(Forum(spark, base).posts)
 
 
 def accepted_answer_model(spark: SparkSession, base: str) -> DataFrame:
+    """Probability that each question gets an accepted answer, from a model of older questions."""
     forum = Forum(spark, base)
     return model.accepted_answer_model(forum.posts, forum.users, forum.comments)
 
 
 def yearly_forum_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per year: posts, questions, answers, comments, votes, badges and new users."""
     f = Forum(spark, base)
     return reports.yearly_forum_summary(f.posts, f.comments, f.votes, f.badges, f.users)
 
 
 def user_activity_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per user: questions, answers, comments, badges and total question views."""
     f = Forum(spark, base)
     return reports.user_activity_summary(f.users, f.posts, f.comments, f.badges)
 
 
 def comment_count_check(spark: SparkSession, base: str) -> DataFrame:
+    """Posts whose stored comment counter disagrees with the comments present."""
     forum = Forum(spark, base)
     return quality.comment_count_check(forum.posts, forum.comments)
 
 
 def answer_count_check(spark: SparkSession, base: str) -> DataFrame:
+    """Questions whose stored answer counter disagrees with the answers present."""
     return quality.answer_count_check(Forum(spark, base).posts)
 
 
@@ -120,6 +141,7 @@ def orphan_reference_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def repeated_rows_report(spark: SparkSession, base: str) -> DataFrame:
+    """Repeated deliveries measured in each of the five tables."""
     return quality.repeated_rows_report(Forum(spark, base).tables())
 
 
@@ -130,110 +152,136 @@ def clean_votes_path(spark: SparkSession, base: str) -> str:
 
 
 def dedup_votes(spark: SparkSession, base: str) -> DataFrame:
+    """Votes with one row per Id, stored once per input folder; a rerun writes nothing twice."""
     return quality.write_clean_votes(spark, Forum(spark, base).votes, clean_votes_path(spark, base))
 
 
 def top_questions_by_views_per_year(spark: SparkSession, base: str) -> DataFrame:
+    """The ten most viewed questions of each creation year."""
     return reports.top_questions_by_views_per_year(Forum(spark, base).posts)
 
 
 def top_tags_per_year(spark: SparkSession, base: str) -> DataFrame:
+    """The ten tags carried by most questions in each year."""
     return reports.top_tags_per_year(Forum(spark, base).posts)
 
 
 def answer_rates_per_year(spark: SparkSession, base: str) -> DataFrame:
+    """Per year: questions, answered questions, accepted answers and their shares."""
     return reports.answer_rates_per_year(Forum(spark, base).posts)
 
 
 def first_answer_delay(spark: SparkSession, base: str) -> DataFrame:
+    """Each answered question's first answer and the seconds it took to arrive."""
     return reports.first_answer_delay(Forum(spark, base).posts)
 
 
 def top_answerers_by_score(spark: SparkSession, base: str) -> DataFrame:
+    """The ten users whose answers have the highest total score."""
     forum = Forum(spark, base)
     return reports.top_answerers_by_score(forum.posts, forum.users)
 
 
 def top_locations_by_users(spark: SparkSession, base: str) -> DataFrame:
+    """The twenty most common user locations, case and spacing variants merged."""
     return reports.top_locations_by_users(Forum(spark, base).users)
 
 
 def posts_per_year_by_type(spark: SparkSession, base: str) -> DataFrame:
+    """Posts per year split into questions, answers and other types."""
     return reports.posts_per_year_by_type(Forum(spark, base).posts)
 
 
 def analysis_equivalence_report(spark: SparkSession, base: str) -> DataFrame:
+    """Whether the DataFrame and SQL forms of the headline analyses agree."""
     return equivalence.analysis_equivalence_report(Forum(spark, base).tables())
 
 
 def top_k_posts_by_score(spark: SparkSession, base: str) -> DataFrame:
+    """The hundred highest-scoring posts, ties broken by Id."""
     return reports.top_k_posts_by_score(Forum(spark, base).posts)
 
 
 def vote_type_share_per_year(spark: SparkSession, base: str) -> DataFrame:
+    """Each vote type's count and share of all votes in each year."""
     return reports.vote_type_share_per_year(Forum(spark, base).votes)
 
 
 def best_answer_per_question(spark: SparkSession, base: str) -> DataFrame:
+    """The highest-scoring answer of every answered question."""
     return reports.best_answer_per_question(Forum(spark, base).posts)
 
 
 def votes_with_period(spark: SparkSession, base: str) -> DataFrame:
+    """Every vote labelled before, during or after 2019-2021."""
     return reports.votes_with_period(Forum(spark, base).votes)
 
 
 def vote_type_counts_per_post(spark: SparkSession, base: str) -> DataFrame:
+    """Per post: up, down, accept, favorite, other and total votes."""
     return reports.vote_type_counts_per_post(Forum(spark, base).votes)
 
 
 def activity_union(spark: SparkSession, base: str) -> DataFrame:
+    """Posts, comments and votes stacked into one activity table."""
     f = Forum(spark, base)
     return reports.activity_union(f.posts, f.comments, f.votes)
 
 
 def latest_badges_per_user(spark: SparkSession, base: str) -> DataFrame:
+    """Every award holding its user's latest award date."""
     return reports.latest_badges_per_user(Forum(spark, base).badges)
 
 
 def answers_with_question_and_author(spark: SparkSession, base: str) -> DataFrame:
+    """Every answer with its question's title and its author's name and reputation."""
     forum = Forum(spark, base)
     return reports.answers_with_question_and_author(forum.posts, forum.users)
 
 
 def comments_per_post(spark: SparkSession, base: str) -> DataFrame:
+    """Per post: comment rows, distinct commenters and total score."""
     return reports.comments_per_post(Forum(spark, base).comments)
 
 
 def badges_per_user_by_class(spark: SparkSession, base: str) -> DataFrame:
+    """Per user: gold, silver, bronze and all awards."""
     return reports.badges_per_user_by_class(Forum(spark, base).badges)
 
 
 def user_post_score_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Per post owner: posts, total and best score, first and last post time."""
     return reports.user_post_score_stats(Forum(spark, base).posts)
 
 
 def top_users_by_views_per_year(spark: SparkSession, base: str) -> DataFrame:
+    """Per year, the ten users whose questions drew the most views."""
     forum = Forum(spark, base)
     return reports.top_users_by_views_per_year(forum.users, forum.posts)
 
 
 def first_award_per_badge(spark: SparkSession, base: str) -> DataFrame:
+    """Per badge name: its first award, number of awards and holders."""
     return reports.first_award_per_badge(Forum(spark, base).badges)
 
 
 def period_votes_by_post_type(spark: SparkSession, base: str) -> DataFrame:
+    """Selected votes per period and type of the voted post."""
     forum = Forum(spark, base)
     return reports.period_votes_by_post_type(forum.votes, forum.posts)
 
 
 def question_thread_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per question: answers, comments, votes, up votes and score over its thread."""
     f = Forum(spark, base)
     return reports.question_thread_summary(f.posts, f.comments, f.votes)
 
 
 def accepted_answer_quality_per_year(spark: SparkSession, base: str) -> DataFrame:
+    """Per year: accepted answers and how many are also the top-scoring answer."""
     return reports.accepted_answer_quality_per_year(Forum(spark, base).posts)
 
 
 def closed_questions_per_year(spark: SparkSession, base: str) -> DataFrame:
+    """Per year: questions, closed questions, closed share and mean days to close."""
     return reports.closed_questions_per_year(Forum(spark, base).posts)

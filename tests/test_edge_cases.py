@@ -32,7 +32,7 @@ def tables(spark):
     ], "Id bigint, PostTypeId int, CreationDate timestamp_ntz, OwnerUserId bigint, "
        "ViewCount bigint, Title string, CommentCount int")
     users = spark.createDataFrame([
-        (1, "ann", 100, "Warsaw"), (2, "bob", 50, None), (3, "cy", 10, "Oslo"),
+        (1, "ann", 100, "Lisbon"), (2, "bob", 50, None), (3, "cy", 10, "Oslo"),
         (4, "dee", 1, "Lima"), (None, "ghost", 0, None),
     ], "Id bigint, DisplayName string, Reputation bigint, Location string")
     comments = spark.createDataFrame([
@@ -79,7 +79,7 @@ def test_top_badge_per_year_all_ties(tables):
 def test_top_questions_by_comment_score(tables):
     got = [tuple(r) for r in analyses.top_questions_by_comment_score(
         tables["comments"], tables["posts"], tables["users"]).collect()]
-    assert got == [("alpha", 2, 100, 7, "ann", 100, "Warsaw"), ("beta", 1, 50, 7, "ann", 100, "Warsaw"),
+    assert got == [("alpha", 2, 100, 7, "ann", 100, "Lisbon"), ("beta", 1, 50, 7, "ann", 100, "Lisbon"),
                    ("gamma", 1, 150, 1, "bob", 50, None), ("", 1, None, None, "cy", 10, "Oslo")]
     first = analyses.top_questions_by_comment_score(tables["comments"], tables["posts"],
                                                     tables["users"], k=1).collect()

@@ -36,3 +36,10 @@ def test_per_group_top_k_trims_before_shuffle(spark):
     frame = jobs.top_questions_by_views_per_year(spark, SMALL)
     plan = frame._jdf.queryExecution().sparkPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_hot_posts_are_counted_before_the_shuffle(spark):
+    for name in ("votes_by_period_per_post", "vote_type_counts_per_post", "period_votes_by_post_type"):
+        lines = plan_of(getattr(jobs, name)(spark, SMALL)).splitlines()
+        exchange = next(i for i, line in enumerate(lines) if "Exchange" in line)
+        assert any("partial_count" in line for line in lines[exchange:]), name

@@ -94,3 +94,17 @@ def test_watermarked_days_are_final_once_emitted(spark, scratch):
              .groupBy(F.to_date("CreationDate").alias("Day")).agg(F.count(F.lit(1)).alias("n")).collect()}
     assert len({r.Day for r in emitted}) == len(emitted)
     assert all(r.Votes <= exact[r.Day] for r in emitted)
+
+
+def test_landing_files_must_match_the_schema(spark, scratch):
+    comments = read_table(spark, ODD, "comments")
+    paths = streams.StreamPaths.below(os.path.join(scratch, "landing"), scratch)
+    comments.limit(20).coalesce(1).write.mode("append").parquet(paths.source)
+    first = streams.comments_incremental_load(spark, paths)
+    assert first.count() == 20
+    # a file whose Score column holds text, made up for the test
+    comments.limit(5).withColumn("Score", F.lit("high")).coalesce(1).write.mode("append").parquet(paths.source)
+    import pytest
+    with pytest.raises(Exception):
+        streams.comments_incremental_load(spark, paths)
+    assert spark.read.parquet(paths.result).count() == 20
