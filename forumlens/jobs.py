@@ -13,7 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from forumlens import __version__
-from forumlens.plans import analyses, approx, equivalence, graphs, model, quality, reports
+from forumlens.plans import analyses, approx, equivalence, graphs, model, operations, quality, reports
+from forumlens.plans.sql_forms import run_sql
 from forumlens.session import fresh_dir, work_dir
 from forumlens.sources.sinks import write_table
 from forumlens.sources.tables import Forum
@@ -285,3 +286,196 @@ def accepted_answer_quality_per_year(spark: SparkSession, base: str) -> DataFram
 def closed_questions_per_year(spark: SparkSession, base: str) -> DataFrame:
     """Per year: questions, closed questions, closed share and mean days to close."""
     return reports.closed_questions_per_year(Forum(spark, base).posts)
+
+
+# Single-operation queries: one DataFrame operation each, over the whole tables.
+
+def select_columns(spark: SparkSession, base: str) -> DataFrame:
+    """Posts reduced to Id, PostTypeId, CreationDate and Title."""
+    forum = Forum(spark, base)
+    return operations.select_columns(forum.posts)
+
+def rename_columns(spark: SparkSession, base: str) -> DataFrame:
+    """Posts' Id and OwnerUserId renamed to PostId and UserId, with the view count."""
+    forum = Forum(spark, base)
+    return operations.rename_columns(forum.posts)
+
+def derive_column(spark: SparkSession, base: str) -> DataFrame:
+    """Posts with a computed title length and a constant source label."""
+    forum = Forum(spark, base)
+    return operations.derive_column(forum.posts)
+
+def reorder_columns(spark: SparkSession, base: str) -> DataFrame:
+    """Per-post period counts with the total moved first."""
+    forum = Forum(spark, base)
+    return operations.reorder_columns(forum.votes)
+
+def select_star(spark: SparkSession, base: str) -> DataFrame:
+    """Every column of the per-post period counts, expanded after the post's title."""
+    forum = Forum(spark, base)
+    return operations.select_star(forum.posts, forum.votes)
+
+def filter_equals(spark: SparkSession, base: str) -> DataFrame:
+    """Questions only: posts with PostTypeId = 1."""
+    forum = Forum(spark, base)
+    return operations.filter_equals(forum.posts)
+
+def filter_in(spark: SparkSession, base: str) -> DataFrame:
+    """Down, offensive and spam votes: VoteTypeId in (3, 4, 12)."""
+    forum = Forum(spark, base)
+    return operations.filter_in(forum.votes)
+
+def filter_not_in(spark: SparkSession, base: str) -> DataFrame:
+    """Posts whose Title is not in ('') -- which also drops NULL titles."""
+    forum = Forum(spark, base)
+    return operations.filter_not_in(forum.posts)
+
+def filter_not_null(spark: SparkSession, base: str) -> DataFrame:
+    """Posts with a title, empty or not."""
+    forum = Forum(spark, base)
+    return operations.filter_not_null(forum.posts)
+
+def filter_greater(spark: SparkSession, base: str) -> DataFrame:
+    """Posts with at least one selected vote during 2019-2021."""
+    forum = Forum(spark, base)
+    return operations.filter_greater(forum.votes)
+
+def filter_and(spark: SparkSession, base: str) -> DataFrame:
+    """Titled posts (neither NULL nor empty) that drew selected votes during 2019-2021."""
+    forum = Forum(spark, base)
+    return operations.filter_and(forum.posts, forum.votes)
+
+def join_shared_key(spark: SparkSession, base: str) -> DataFrame:
+    """Per-post period counts joined to posts on the shared column PostId, kept once."""
+    forum = Forum(spark, base)
+    return operations.join_shared_key(forum.posts, forum.votes)
+
+def join_named_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Questions joined to their owners on OwnerUserId = Id, both keys kept."""
+    forum = Forum(spark, base)
+    return operations.join_named_keys(forum.posts, forum.users)
+
+def join_aggregates(spark: SparkSession, base: str) -> DataFrame:
+    """Award counts per (year, name) joined to the award totals per year."""
+    forum = Forum(spark, base)
+    return operations.join_aggregates(forum.badges)
+
+def join_back_on_max(spark: SparkSession, base: str) -> DataFrame:
+    """The (year, name) award counts equal to their year's maximum, found by joining back."""
+    forum = Forum(spark, base)
+    return operations.join_back_on_max(forum.badges)
+
+def count_by_key(spark: SparkSession, base: str) -> DataFrame:
+    """Posts per owner, NULL owner as one group."""
+    forum = Forum(spark, base)
+    return operations.count_by_key(forum.posts)
+
+def count_by_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Awards per (UserId, Class)."""
+    forum = Forum(spark, base)
+    return operations.count_by_keys(forum.badges)
+
+def sum_by_key(spark: SparkSession, base: str) -> DataFrame:
+    """Total comment score per post, NULL scores skipped, NULL if all are NULL."""
+    forum = Forum(spark, base)
+    return operations.sum_by_key(forum.comments)
+
+def max_by_key(spark: SparkSession, base: str) -> DataFrame:
+    """Highest question view count per owner."""
+    forum = Forum(spark, base)
+    return operations.max_by_key(forum.posts)
+
+def group_by_expression(spark: SparkSession, base: str) -> DataFrame:
+    """Votes per year of their date (four-digit text), NULL dates as one group."""
+    forum = Forum(spark, base)
+    return operations.group_by_expression(forum.votes)
+
+def reaggregate_total(spark: SparkSession, base: str) -> DataFrame:
+    """Selected votes counted per (post, period), then added up to a total per post."""
+    forum = Forum(spark, base)
+    return operations.reaggregate_total(forum.votes)
+
+def sort_ascending(spark: SparkSession, base: str) -> DataFrame:
+    """Award counts per (year, name) in ascending year order, NULL last."""
+    forum = Forum(spark, base)
+    return operations.sort_ascending(forum.badges)
+
+def sort_descending(spark: SparkSession, base: str) -> DataFrame:
+    """Questions by view count, highest first, NULL last, ties by Id."""
+    forum = Forum(spark, base)
+    return operations.sort_descending(forum.posts)
+
+def sort_multi_key(spark: SparkSession, base: str) -> DataFrame:
+    """Per-post period counts by during votes, then total, both descending, then PostId."""
+    forum = Forum(spark, base)
+    return operations.sort_multi_key(forum.votes)
+
+def parse_timestamp_text(spark: SparkSession, base: str) -> DataFrame:
+    """Post creation times written as ISO text and parsed back, zone-free."""
+    forum = Forum(spark, base)
+    return operations.parse_timestamp_text(forum.posts)
+
+def extract_year(spark: SparkSession, base: str) -> DataFrame:
+    """The calendar year of every post, as an integer."""
+    forum = Forum(spark, base)
+    return operations.extract_year(forum.posts)
+
+def format_year(spark: SparkSession, base: str) -> DataFrame:
+    """The calendar year of every post, as four-digit text."""
+    forum = Forum(spark, base)
+    return operations.format_year(forum.posts)
+
+def format_date(spark: SparkSession, base: str) -> DataFrame:
+    """The creation day of every post, as yyyy-MM-dd text."""
+    forum = Forum(spark, base)
+    return operations.format_date(forum.posts)
+
+def cast_string(spark: SparkSession, base: str) -> DataFrame:
+    """Post ids and scores as text."""
+    forum = Forum(spark, base)
+    return operations.cast_string(forum.posts)
+
+def cast_integer(spark: SparkSession, base: str) -> DataFrame:
+    """A third of each user's reputation, truncated toward zero to an integer."""
+    forum = Forum(spark, base)
+    return operations.cast_integer(forum.users)
+
+def true_divide(spark: SparkSession, base: str) -> DataFrame:
+    """Score per stored comment of every commented post, as a floating-point ratio."""
+    forum = Forum(spark, base)
+    return operations.true_divide(forum.posts)
+
+def add_columns(spark: SparkSession, base: str) -> DataFrame:
+    """The three period counts of each post added row by row."""
+    forum = Forum(spark, base)
+    return operations.add_columns(forum.votes)
+
+def case_when(spark: SparkSession, base: str) -> DataFrame:
+    """Every post labelled question, answer or other by its type."""
+    forum = Forum(spark, base)
+    return operations.case_when(forum.posts)
+
+def fill_nulls(spark: SparkSession, base: str) -> DataFrame:
+    """Questions with a missing view count read as 0."""
+    forum = Forum(spark, base)
+    return operations.fill_nulls(forum.posts)
+
+def table_write(spark: SparkSession, base: str) -> DataFrame:
+    """Posts stored as a new table, published whole, and read back; registered as ``stored_posts``."""
+    target = fresh_dir(spark, "stored-posts")
+    write_table(Forum(spark, base).posts, target)
+    stored = spark.read.parquet(target)
+    stored.createOrReplaceTempView("stored_posts")
+    return stored
+
+
+def sql_over_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Posts per year computed by Spark SQL text over the tables registered by name."""
+    Forum(spark, base).register_views()
+    return run_sql(spark, "posts_per_year")
+
+
+def derived_table(spark: SparkSession, base: str) -> DataFrame:
+    """The period-vote analysis as SQL built from derived tables over the registered views."""
+    Forum(spark, base).register_views()
+    return run_sql(spark, "top_posts_by_period_votes")

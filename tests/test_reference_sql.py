@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from forumlens import jobs
-from forumlens.plans import analyses, quality, reports
+from forumlens.plans import analyses, operations, quality, reports
 
 from .conftest import MEDIUM, ODD, SMALL, as_multiset, duck, normalise
 
@@ -51,6 +51,40 @@ CHECKED = {
     "question_thread_summary": reports.QUESTION_THREAD_SUMMARY_REFERENCE_SQL,
     "accepted_answer_quality_per_year": reports.ACCEPTED_ANSWER_QUALITY_PER_YEAR_REFERENCE_SQL,
     "closed_questions_per_year": reports.CLOSED_QUESTIONS_PER_YEAR_REFERENCE_SQL,
+    "select_columns": operations.SELECT_COLUMNS_REFERENCE_SQL,
+    "rename_columns": operations.RENAME_COLUMNS_REFERENCE_SQL,
+    "derive_column": operations.DERIVE_COLUMN_REFERENCE_SQL,
+    "reorder_columns": operations.REORDER_COLUMNS_REFERENCE_SQL,
+    "select_star": operations.SELECT_STAR_REFERENCE_SQL,
+    "filter_equals": operations.FILTER_EQUALS_REFERENCE_SQL,
+    "filter_in": operations.FILTER_IN_REFERENCE_SQL,
+    "filter_not_in": operations.FILTER_NOT_IN_REFERENCE_SQL,
+    "filter_not_null": operations.FILTER_NOT_NULL_REFERENCE_SQL,
+    "filter_greater": operations.FILTER_GREATER_REFERENCE_SQL,
+    "filter_and": operations.FILTER_AND_REFERENCE_SQL,
+    "join_shared_key": operations.JOIN_SHARED_KEY_REFERENCE_SQL,
+    "join_named_keys": operations.JOIN_NAMED_KEYS_REFERENCE_SQL,
+    "join_aggregates": operations.JOIN_AGGREGATES_REFERENCE_SQL,
+    "join_back_on_max": operations.JOIN_BACK_ON_MAX_REFERENCE_SQL,
+    "count_by_key": operations.COUNT_BY_KEY_REFERENCE_SQL,
+    "count_by_keys": operations.COUNT_BY_KEYS_REFERENCE_SQL,
+    "sum_by_key": operations.SUM_BY_KEY_REFERENCE_SQL,
+    "max_by_key": operations.MAX_BY_KEY_REFERENCE_SQL,
+    "group_by_expression": operations.GROUP_BY_EXPRESSION_REFERENCE_SQL,
+    "reaggregate_total": operations.REAGGREGATE_TOTAL_REFERENCE_SQL,
+    "sort_ascending": operations.SORT_ASCENDING_REFERENCE_SQL,
+    "sort_descending": operations.SORT_DESCENDING_REFERENCE_SQL,
+    "sort_multi_key": operations.SORT_MULTI_KEY_REFERENCE_SQL,
+    "parse_timestamp_text": operations.PARSE_TIMESTAMP_TEXT_REFERENCE_SQL,
+    "extract_year": operations.EXTRACT_YEAR_REFERENCE_SQL,
+    "format_year": operations.FORMAT_YEAR_REFERENCE_SQL,
+    "format_date": operations.FORMAT_DATE_REFERENCE_SQL,
+    "cast_string": operations.CAST_STRING_REFERENCE_SQL,
+    "cast_integer": operations.CAST_INTEGER_REFERENCE_SQL,
+    "true_divide": operations.TRUE_DIVIDE_REFERENCE_SQL,
+    "add_columns": operations.ADD_COLUMNS_REFERENCE_SQL,
+    "case_when": operations.CASE_WHEN_REFERENCE_SQL,
+    "fill_nulls": operations.FILL_NULLS_REFERENCE_SQL,
 }
 
 # Results whose row order is part of the answer.
@@ -58,7 +92,8 @@ ORDERED = {"posts_per_year", "top_users_by_views", "top_badge_per_year",
            "top_badge_per_year_all_ties", "top_questions_by_comment_score",
            "top_posts_by_period_votes", "top_answerers_by_score", "top_locations_by_users",
            "posts_per_year_by_type", "top_k_posts_by_score", "yearly_forum_summary",
-           "answer_rates_per_year", "accepted_answer_quality_per_year", "closed_questions_per_year"}
+           "answer_rates_per_year", "accepted_answer_quality_per_year", "closed_questions_per_year",
+           "sort_ascending", "sort_descending", "sort_multi_key"}
 
 
 def in_order(rows) -> list[tuple]:
