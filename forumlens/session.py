@@ -9,9 +9,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings that suit every job in the library.  AQE re-plans joins and coalesces small
-# shuffle partitions at run time; the skew-join rule splits partitions of hot keys.
+# shuffle partitions at run time; the skew-join rule splits partitions of hot keys.  Joins
+# are never broadcast on planning-time size estimates, only by AQE once a side's measured
+# runtime size is below the adaptive threshold, so every implicit broadcast is size-checked.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "16MB",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
