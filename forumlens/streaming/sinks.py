@@ -5,7 +5,9 @@ changed.  :class:`ChangelogSink` publishes them as one folder per batch,
 ``<path>/log/batch_id=<n>``, written whole or not at all.  After a stop, Spark replays the
 unfinished batch with the same id and the same input (its offsets were logged first, and
 the state store rolls back to the previous version), so a batch folder that is already
-complete is the same data and is left alone: nothing is lost or counted twice.
+complete is the same data and is not written again: nothing is lost or counted twice.  The
+batch is still executed, because the stateful aggregation only advances its state store when
+the batch's DataFrame runs.
 
 Every ``compact_every`` batches the latest row per key is also published as a snapshot,
 ``<path>/snapshots/upto=<n>``.  The current result (:func:`read_latest`) is the newest
@@ -69,7 +71,11 @@ class ChangelogSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_table(batch, batch_path(_log(self.path), batch_id), if_exists="skip")
+        target = batch_path(_log(self.path), batch_id)
+        if path_exists(spark, target):
+            batch.write.format("noop").mode("overwrite").save()
+        else:
+            write_table(batch, target, if_exists="skip")
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
             snapshot = read_latest(spark, self.path, self.keys).withColumn(BATCH, F.lit(batch_id))
             write_table(snapshot, os.path.join(_snapshots(self.path), f"upto={batch_id}"),

@@ -108,3 +108,29 @@ def test_landing_files_must_match_the_schema(spark, scratch):
     with pytest.raises(Exception):
         streams.comments_incremental_load(spark, paths)
     assert spark.read.parquet(paths.result).count() == 20
+
+
+def test_crash_after_publishing_a_batch_counts_once(spark, scratch):
+    votes = read_table(spark, ODD, "votes")
+    paths = streams.StreamPaths.below(os.path.join(scratch, "landing"), scratch)
+    land(votes, paths.source, 4, 0, 4)
+    crashed = []
+
+    def crash_once(session, batch_id):
+        if batch_id == 1 and not crashed:
+            crashed.append(batch_id)
+            raise RuntimeError("stop after publishing batch 1")  # a stop made up for the test
+
+    aggregated = analyses.votes_by_period_per_post(read_table_stream(spark, paths))
+    sink = ChangelogSink(paths.result, ["PostId"], after=crash_once)
+    import pytest
+    with pytest.raises(Exception):
+        streams._run_update(aggregated, paths, sink)
+    streams._run_update(aggregated, paths, ChangelogSink(paths.result, ["PostId"]))
+    got = read_latest(spark, paths.result, ["PostId"]).collect()
+    assert crashed == [1]
+    assert as_multiset(got) == as_multiset(analyses.votes_by_period_per_post(votes).collect())
+
+
+def read_table_stream(spark, paths):
+    return streams.read_stream(spark, "votes", paths.source, files_per_batch=1)
