@@ -18,6 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from forumlens.session import fresh_dir
+from forumlens.sources.sinks import write_table
+
 
 def _summarize(key: str, counters: int, key_type):
     """The per-task summary function; self-contained so that it ships to Python workers by value."""
@@ -84,10 +87,17 @@ def heavy_hitters(df: DataFrame, key: str, support: float = 0.005, tolerance: fl
     Guarantees, with N the number of rows: every key with at least ``support`` * N rows is
     reported; no key with fewer than (``support`` - ``tolerance``) * N rows is; every
     estimate is at most ``tolerance`` / 2 * N below the exact count and never above it.
+    The input is read once, when this function is called; the total joins the candidates
+    as a broadcast of its single row.
     """
     counters = math.ceil(2.0 / tolerance) - 1
     threshold = support - tolerance / 2.0
-    summary = frequent_items(df, key, counters)
+    # The merged summary is small (at most ``counters`` keys per task); storing it once lets
+    # the row total and the candidates both come from one pass over the input.
+    spark = df.sparkSession
+    target = fresh_dir(spark, "frequent-items")
+    write_table(frequent_items(df, key, counters), target)
+    summary = spark.read.parquet(target)
     total = summary.where(F.col("_total")).select(F.col("_count").alias("_rows"))
     items = summary.where(~F.col("_total")).select(key, F.col("_count").alias(count_col))
     return (items.crossJoin(F.broadcast(total))
