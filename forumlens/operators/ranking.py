@@ -35,20 +35,26 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
 
 
 def argmax_per_group(df: DataFrame, group: Sequence[str], value: str, label: str,
-                     ties: str = "first") -> DataFrame:
+                     ties: str = "first", extra: Sequence[Column] = ()) -> DataFrame:
     """For each group, the ``label`` holding the highest ``value``.
 
     With ``ties="first"`` one row per group: the smallest label wins a tie, NULL last.  It
     is a plain aggregation of the minimum of (-value, label is NULL, label), so it needs
-    no sort and no window.  With ``ties="all"`` every label tied for the maximum is kept.
-    Output columns: the group columns, ``label`` and ``value``.
+    no sort and no window; ``extra`` aggregates (such as the group's total) are computed
+    in the same aggregation.  With ``ties="all"`` every label tied for the maximum is kept
+    (run it on aggregated rows: the window sends a whole group to one task).
+    Output columns: the group columns, ``label``, ``value`` and the ``extra`` columns.
     """
     if ties == "first":
         best = F.min(F.struct((-F.col(value)).alias("v"), F.col(label).isNull().alias("n"),
                               F.col(label).alias("l")))
-        return (df.groupBy(*group).agg(best.alias("_best"))
-                .select(*group, F.col("_best.l").alias(label), (-F.col("_best.v")).alias(value)))
+        aggregated = df.groupBy(*group).agg(best.alias("_best"), *extra)
+        kept = [c for c in aggregated.columns if c not in (*group, "_best")]
+        return aggregated.select(*group, F.col("_best.l").alias(label),
+                                 (-F.col("_best.v")).alias(value), *kept)
     if ties == "all":
+        if extra:
+            raise ValueError("extra aggregates need ties='first'")
         window = Window.partitionBy(*group)
         return (df.withColumn("_max", F.max(value).over(window))
                 .where(F.col(value) == F.col("_max"))

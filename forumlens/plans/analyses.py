@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from forumlens.functions.dates import day_text, period_label, year_text
 from forumlens.operators.aggregates import pivot_counts, share_of_group
-from forumlens.operators.ranking import top_k
+from forumlens.operators.ranking import argmax_per_group, top_k
 
 QUESTION = 1
 SELECTED_VOTE_TYPES = (3, 4, 12)
@@ -79,12 +79,9 @@ def top_badge_per_year(badges: DataFrame) -> DataFrame:
 
 def top_badge_from_counts(counts: DataFrame) -> DataFrame:
     """The winner of each year from (Year, Name, Count) rows, with its share."""
-    best = F.min(F.struct((-F.col("Count")).alias("c"), F.col("Name").isNull().alias("n"),
-                          F.col("Name").alias("name")))
-    return (counts.groupBy("Year")
-            .agg(best.alias("best"), F.sum("Count").alias("CountTotal"))
-            .select("Year", F.col("best.name").alias("Name"),
-                    ((-F.col("best.c")) / F.col("CountTotal")).alias("MaxPercentage"))
+    return (argmax_per_group(counts, ["Year"], "Count", "Name",
+                             extra=[F.sum("Count").alias("CountTotal")])
+            .select("Year", "Name", (F.col("Count") / F.col("CountTotal")).alias("MaxPercentage"))
             .orderBy("Year"))
 
 
