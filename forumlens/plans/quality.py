@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlens.schemas import FORUM_TABLES
+from forumlens.session import fresh_dir
 from forumlens.sources.sinks import write_table
 
 
@@ -101,32 +102,34 @@ MAX_BROADCAST_IDS = 1_000_000
 def repeated_rows(table: str, frame: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_IDS) -> DataFrame:
     """One row for ``table``: rows, distinct rows, distinct ids, extra copies, conflicting ids.
 
-    Equal rows have equal Ids, so rows are first counted per Id from the Id column alone.
-    When the Ids occurring more than once are at most ``max_broadcast_ids`` (counted
-    first, so the bound is proven), their set is broadcast and only their rows (and rows
-    with a NULL Id) are compared on every column; the full-row shuffle then moves only
-    those rows.  Beyond the bound every row is compared.  NULL equals NULL throughout.
+    Equal rows have equal Ids.  One pass over the Id column stores the Ids carried by more
+    than one row (and the NULL Id) with their row counts, a small table of its own; with
+    the total row count it gives Rows and DistinctIds.  Only the rows of those Ids are then
+    compared on every column (NULL equal to NULL): their set is broadcast when it holds at
+    most ``max_broadcast_ids`` Ids, a bound checked on the stored table, and joined by a
+    shuffle beyond it.
     """
-    per_id = frame.groupBy("Id").agg(F.count(F.lit(1)).alias("_rows"))
-    repeated_ids = per_id.where(F.col("_rows") > 1).select(F.col("Id").alias("_rid"))
-    picked = repeated_ids.count() <= max_broadcast_ids
-    if picked:
-        suspects = (frame.join(F.broadcast(repeated_ids), frame.Id == repeated_ids._rid, "left_semi")
-                    .unionByName(frame.where(F.col("Id").isNull())))
-    else:
-        suspects = frame
+    spark = frame.sparkSession
+    target = fresh_dir(spark, f"repeated-ids-{table}")
+    write_table(frame.groupBy("Id").agg(F.count(F.lit(1)).alias("_rows"))
+                .where((F.col("_rows") > 1) | F.col("Id").isNull()), target)
+    repeated = spark.read.parquet(target)
+    totals = repeated.agg(F.count(F.lit(1)).alias("ids"), F.count("Id").alias("known"),
+                          F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows")).first()
+    rows = frame.count()
+    singles = rows - totals.rows
+    ids = repeated.select(F.col("Id").alias("_rid"))
+    if totals.ids <= max_broadcast_ids:
+        ids = F.broadcast(ids)
+    suspects = frame.join(ids, frame.Id.eqNullSafe(ids._rid), "left_semi")
     variants = (suspects.groupBy(*[F.col(f"`{c}`") for c in frame.columns]).agg(F.lit(1).alias("_one"))
                 .groupBy("Id").agg(F.count(F.lit(1)).alias("_variants")))
-    tagged = (per_id.select("Id", "_rows", F.lit(None).cast("bigint").alias("_variants"))
-              .unionByName(variants.select("Id", F.lit(None).cast("bigint").alias("_rows"), "_variants")))
-    known = F.col("Id").isNotNull()
-    singles = F.count_if(known & (F.col("_rows") == 1)) if picked else F.lit(0)
-    return tagged.agg(
+    return variants.agg(
         F.lit(table).alias("Table"),
-        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("Rows"),
-        (singles + F.coalesce(F.sum("_variants"), F.lit(0))).cast("bigint").alias("DistinctRows"),
-        F.count_if(known & F.col("_rows").isNotNull()).alias("DistinctIds"),
-        F.count_if(known & (F.col("_variants") > 1)).alias("ConflictingIds"),
+        F.lit(rows).cast("bigint").alias("Rows"),
+        (F.lit(singles) + F.coalesce(F.sum("_variants"), F.lit(0))).cast("bigint").alias("DistinctRows"),
+        F.lit(singles + totals.known).cast("bigint").alias("DistinctIds"),
+        F.count_if(F.col("Id").isNotNull() & (F.col("_variants") > 1)).alias("ConflictingIds"),
     ).select("Table", "Rows", "DistinctRows", "DistinctIds",
              (F.col("Rows") - F.col("DistinctRows")).alias("ExtraCopies"), "ConflictingIds")
 
