@@ -66,6 +66,30 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType,
         .alias(field.name) for field in schema.fields])
 
 
+def infer_csv(spark: SparkSession, path: str | list[str], multi_line: bool = True) -> DataFrame:
+    """Read CSV files with a header, letting Spark infer the column types (one extra pass).
+
+    For exports without a declared schema.  Timestamps are inferred without a zone, so
+    their values do not depend on the session time zone; empty text becomes NULL.
+    """
+    previous = spark.conf.get("spark.sql.timestampType", None)
+    spark.conf.set("spark.sql.timestampType", "TIMESTAMP_NTZ")
+    try:
+        frame = (spark.read.option("header", "true").option("multiLine", str(multi_line).lower())
+                 .option("quote", '"').option("escape", '"').option("inferSchema", "true")
+                 .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+                 .csv(path))
+    finally:
+        if previous is None:
+            spark.conf.unset("spark.sql.timestampType")
+        else:
+            spark.conf.set("spark.sql.timestampType", previous)
+    return frame.select(*[
+        (F.when(F.col(f"`{f.name}`") == "", None).otherwise(F.col(f"`{f.name}`"))
+         if isinstance(f.dataType, StringType) else F.col(f"`{f.name}`")).alias(f.name)
+        for f in frame.schema.fields])
+
+
 def load_table_csv(spark: SparkSession, table: str, csv_path: str, target: str,
                    strict: bool = False, view: str | None = None) -> DataFrame:
     """Load one forum table from its CSV export, store it as Parquet and register it.

@@ -9,7 +9,7 @@ import pytest
 
 from forumlens.plans.loading import load_csv, load_forum_dump
 from forumlens.schemas import LOADED
-from forumlens.sources.csv import MissingColumnsError, read_csv
+from forumlens.sources.csv import MissingColumnsError, infer_csv, read_csv
 from forumlens.sources.sinks import TableExistsError
 
 
@@ -93,3 +93,20 @@ def test_forum_dump_checks_all_tables_before_writing(spark, scratch):
         load_forum_dump(spark, exports, target)
     resumed = {r.table: r.rows for r in load_forum_dump(spark, exports, target, resume=True).collect()}
     assert resumed == report
+
+
+def test_inferred_types_are_zone_free(spark, scratch):
+    path = write(scratch, "posts.csv", 'Id,CreationDate,Score,Title\n1,2019-12-31T23:59:59.999,5,"a ""b"""\n'
+                 '2,2020-01-02T03:04:05.000,,""\n')
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        frame = infer_csv(spark, path)
+        rows = {r.Id: r for r in frame.collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert dict(frame.dtypes) == {"Id": "int", "CreationDate": "timestamp_ntz", "Score": "int",
+                                  "Title": "string"}
+    assert rows[1].CreationDate == datetime(2019, 12, 31, 23, 59, 59, 999000)
+    assert rows[1].Title == 'a "b"' and rows[2].Title is None and rows[2].Score is None
+    assert spark.conf.get("spark.sql.timestampType", None) in (None, "TIMESTAMP_LTZ")
