@@ -53,11 +53,6 @@ def table_diff(left: DataFrame, right: DataFrame, side: str = "side") -> DataFra
                     F.when(F.col("_net") > 0, F.lit("left")).otherwise(F.lit("right")).alias(side)))
 
 
-def with_position(df: DataFrame, position: str = "_position") -> DataFrame:
-    """Number the rows of an ordered result in their current order (for small results)."""
-    return df.withColumn(position, F.monotonically_increasing_id())
-
-
 def equals(left: DataFrame, right: DataFrame, ordered: bool = False) -> bool:
     """True when both tables have the same columns, types and rows, NULL equal to NULL.
 
