@@ -29,15 +29,24 @@ def comment_count_check(posts: DataFrame, comments: DataFrame) -> DataFrame:
 
 
 def answer_count_check(posts: DataFrame) -> DataFrame:
-    """Questions whose stored AnswerCount differs from their answers (or is NULL)."""
-    actual = (posts.where((F.col("PostTypeId") == 2) & F.col("ParentId").isNotNull())
-              .groupBy("ParentId").agg(F.count(F.lit(1)).alias("_actual")))
-    questions = posts.where(F.col("PostTypeId") == 1).select("Id", "AnswerCount")
-    checked = (questions.join(actual, F.col("Id") == F.col("ParentId"), "left")
-               .select("Id", "AnswerCount",
-                       F.coalesce("_actual", F.lit(0)).cast("bigint").alias("Actual")))
+    """Questions whose stored AnswerCount differs from their answers (or is NULL).
+
+    One scan: a question row is keyed by its Id and an answer row by its ParentId, and one
+    aggregation per key yields the stored counter and the answers present, with no join.
+    """
+    is_question = F.col("PostTypeId") == 1
+    is_answer = (F.col("PostTypeId") == 2) & F.col("ParentId").isNotNull()
+    keyed = (posts.where(is_question | is_answer)
+             .select(F.when(is_question, F.col("Id")).otherwise(F.col("ParentId")).alias("Id"),
+                     is_question.alias("_question"), "AnswerCount"))
+    checked = (keyed.groupBy("Id")
+               .agg(F.max("_question").alias("_question"),
+                    F.max(F.when(F.col("_question"), F.col("AnswerCount"))).alias("AnswerCount"),
+                    F.count_if(~F.col("_question")).alias("Actual"))
+               .where("_question"))
     return (checked.where(F.col("AnswerCount").isNull() | (F.col("AnswerCount") != F.col("Actual")))
-            .withColumn("Difference", F.col("AnswerCount").cast("bigint") - F.col("Actual")))
+            .select("Id", "AnswerCount", "Actual",
+                    (F.col("AnswerCount").cast("bigint") - F.col("Actual")).alias("Difference")))
 
 
 # The references checked by the orphan report: (name, table, column, target table).

@@ -107,32 +107,53 @@ def top_tags_per_year(posts: DataFrame, k: int = 10) -> DataFrame:
             .select("Year", "Rank", "Tag", "Questions"))
 
 
+def _threads(posts: DataFrame, question_filter, answer_filter) -> DataFrame:
+    """Questions and answers keyed by question id: a question by its Id, an answer by ParentId."""
+    is_question = (F.col("PostTypeId") == QUESTION) & question_filter
+    is_answer = (F.col("PostTypeId") == ANSWER) & F.col("ParentId").isNotNull() & answer_filter
+    return (posts.where(is_question | is_answer)
+            .withColumn("_qid", F.when(is_question, F.col("Id")).otherwise(F.col("ParentId")))
+            .withColumn("_question", is_question))
+
+
 def answer_rates_per_year(posts: DataFrame) -> DataFrame:
-    """Per year: questions, those answered, those with an accepted answer, and the shares."""
-    answered = (_answers(posts).where(F.col("ParentId").isNotNull())
-                .select(F.col("ParentId").alias("_qid")).distinct())
-    questions = (_questions(posts).where(F.col("CreationDate").isNotNull())
-                 .select("Id", year_int("CreationDate").alias("Year"), "AcceptedAnswerId"))
-    return (questions.join(answered, questions.Id == answered._qid, "left")
-            .groupBy("Year")
-            .agg(F.count(F.lit(1)).alias("Questions"), F.count("_qid").alias("Answered"),
-                 F.count("AcceptedAnswerId").alias("Accepted"))
+    """Per year: questions, those answered, those with an accepted answer, and the shares.
+
+    One scan and one aggregation per question id settle whether each question was
+    answered, without joining the answers to the questions.
+    """
+    threads = _threads(posts, F.col("CreationDate").isNotNull(), F.lit(True))
+    per_question = (threads.groupBy("_qid")
+                    .agg(F.max(F.when(F.col("_question"), year_int("CreationDate"))).alias("Year"),
+                         F.max("_question").alias("_question"),
+                         F.max(F.when(F.col("_question"), F.col("AcceptedAnswerId").isNotNull()))
+                         .alias("_accepted"),
+                         F.count_if(~F.col("_question")).alias("_answers"))
+                    .where("_question"))
+    return (per_question.groupBy("Year")
+            .agg(F.count(F.lit(1)).alias("Questions"),
+                 F.count_if(F.col("_answers") > 0).alias("Answered"),
+                 F.count_if("_accepted").alias("Accepted"))
             .withColumn("AnsweredShare", F.col("Answered") / F.col("Questions"))
             .withColumn("AcceptedShare", F.col("Accepted") / F.col("Questions"))
             .orderBy("Year"))
 
 
 def first_answer_delay(posts: DataFrame) -> DataFrame:
-    """Per answered question: its earliest answer (ties to the smallest Id) and the delay."""
-    first = (_answers(posts)
-             .where(F.col("CreationDate").isNotNull() & F.col("ParentId").isNotNull())
-             .groupBy("ParentId")
-             .agg(F.min(F.struct("CreationDate", "Id")).alias("_first")))
-    questions = (_questions(posts).where(F.col("CreationDate").isNotNull())
-                 .select(F.col("Id").alias("QuestionId"), F.col("CreationDate").alias("_asked")))
-    return (questions.join(first, questions.QuestionId == first.ParentId)
-            .select("QuestionId", F.col("_first.Id").alias("FirstAnswerId"),
-                    seconds_between("_asked", "_first.CreationDate").alias("DelaySeconds")))
+    """Per answered question: its earliest answer (ties to the smallest Id) and the delay.
+
+    One scan and one aggregation per question id: the question's own date and the minimum
+    (date, Id) of its answers, with no join.
+    """
+    dated = F.col("CreationDate").isNotNull()
+    threads = _threads(posts, dated, dated)
+    per_question = (threads.groupBy("_qid")
+                    .agg(F.max(F.when(F.col("_question"), F.col("CreationDate"))).alias("_asked"),
+                         F.max("_question").alias("_question"),
+                         F.min(F.when(~F.col("_question"), F.struct("CreationDate", "Id"))).alias("_first"))
+                    .where(F.col("_question") & F.col("_first").isNotNull()))
+    return per_question.select(F.col("_qid").alias("QuestionId"), F.col("_first.Id").alias("FirstAnswerId"),
+                               seconds_between("_asked", "_first.CreationDate").alias("DelaySeconds"))
 
 
 def top_answerers_by_score(posts: DataFrame, users: DataFrame, k: int = 10) -> DataFrame:
