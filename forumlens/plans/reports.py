@@ -326,27 +326,27 @@ def period_votes_by_post_type(votes: DataFrame, posts: DataFrame,
 
 
 def question_thread_summary(posts: DataFrame, comments: DataFrame, votes: DataFrame) -> DataFrame:
-    """Per question, totals over the thread of the question and its answers."""
-    questions = _questions(posts).select(F.col("Id").alias("QuestionId"), "Score")
-    answers = (_answers(posts).where(F.col("ParentId").isNotNull())
-               .select(F.col("Id").alias("PostId"), F.col("ParentId").alias("_parent"), "Score"))
-    thread_answers = (answers.join(questions.select(F.col("QuestionId").alias("_qid")),
-                                   answers._parent == F.col("_qid"))
-                      .select("PostId", F.col("_parent").alias("QuestionId"), "Score",
-                              F.lit(1).alias("_answer")))
-    thread = (questions.select(F.col("QuestionId").alias("PostId"), "QuestionId", "Score",
-                               F.lit(0).alias("_answer"))
-              .unionByName(thread_answers))
+    """Per question, totals over the thread of the question and its answers.
+
+    Comments and votes are counted per post first; each post is keyed by its thread's
+    question id (a question by its Id, an answer by its ParentId), and one aggregation per
+    question id adds up the thread.  Answers whose parent is not a question fall away with
+    groups that hold no question row.
+    """
+    threads = _threads(posts, F.lit(True), F.lit(True)).select(
+        F.col("Id").alias("PostId"), "_qid", "_question", "Score")
     comment_counts = comments.groupBy("PostId").agg(F.count(F.lit(1)).alias("_comments"))
     vote_counts = votes.groupBy("PostId").agg(F.count(F.lit(1)).alias("_votes"),
                                               F.count_if(F.col("VoteTypeId") == 2).alias("_up"))
-    detailed = thread.join(comment_counts, "PostId", "left").join(vote_counts, "PostId", "left")
-    return detailed.groupBy("QuestionId").agg(
-        F.sum("_answer").cast("bigint").alias("Answers"),
+    detailed = threads.join(comment_counts, "PostId", "left").join(vote_counts, "PostId", "left")
+    return (detailed.groupBy(F.col("_qid").alias("QuestionId")).agg(
+        F.max("_question").alias("_has_question"),
+        F.count_if(~F.col("_question")).alias("Answers"),
         F.coalesce(F.sum("_comments"), F.lit(0)).cast("bigint").alias("Comments"),
         F.coalesce(F.sum("_votes"), F.lit(0)).cast("bigint").alias("Votes"),
         F.coalesce(F.sum("_up"), F.lit(0)).cast("bigint").alias("UpVotes"),
         F.sum(F.col("Score").cast("bigint")).alias("ThreadScore"))
+        .where("_has_question").drop("_has_question"))
 
 
 def accepted_answer_quality_per_year(posts: DataFrame) -> DataFrame:
