@@ -283,6 +283,12 @@ def accepted_answer_quality_per_year(spark: SparkSession, base: str) -> DataFram
     return reports.accepted_answer_quality_per_year(Forum(spark, base).posts)
 
 
+def comment_reply_delay(spark: SparkSession, base: str) -> DataFrame:
+    """Each commented post's first comment and the seconds it took to arrive."""
+    forum = Forum(spark, base)
+    return reports.comment_reply_delay(forum.posts, forum.comments)
+
+
 def closed_questions_per_year(spark: SparkSession, base: str) -> DataFrame:
     """Per year: questions, closed questions, closed share and mean days to close."""
     return reports.closed_questions_per_year(Forum(spark, base).posts)

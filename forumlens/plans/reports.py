@@ -371,6 +371,26 @@ def accepted_answer_quality_per_year(posts: DataFrame) -> DataFrame:
             .orderBy("Year"))
 
 
+def comment_reply_delay(posts: DataFrame, comments: DataFrame) -> DataFrame:
+    """Per dated post with dated comments: its first comment (ties to the smallest Id) and the
+    seconds from the post to that comment, negative when the comment is dated earlier.
+
+    Posts and comments are stacked by post id and reduced in one aggregation, so a post
+    with a huge comment thread is folded map-side and no join is needed.
+    """
+    stacked = (posts.where(F.col("CreationDate").isNotNull())
+               .select(F.col("Id").alias("PostId"), F.col("CreationDate").alias("_posted"),
+                       F.lit(None).cast("struct<CreationDate:timestamp_ntz,Id:bigint>").alias("_comment"))
+               .unionByName(comments.where(F.col("CreationDate").isNotNull())
+                            .select("PostId", F.lit(None).cast("timestamp_ntz").alias("_posted"),
+                                    F.struct("CreationDate", "Id").alias("_comment"))))
+    per_post = (stacked.groupBy("PostId")
+                .agg(F.max("_posted").alias("_posted"), F.min("_comment").alias("_first"))
+                .where(F.col("_posted").isNotNull() & F.col("_first").isNotNull()))
+    return per_post.select("PostId", F.col("_first.Id").alias("FirstCommentId"),
+                           seconds_between("_posted", "_first.CreationDate").alias("DelaySeconds"))
+
+
 def closed_questions_per_year(posts: DataFrame) -> DataFrame:
     """Per question year: questions, closed questions, the closed share and mean days to close."""
     questions = _questions(posts).where(F.col("CreationDate").isNotNull())
@@ -395,6 +415,16 @@ WHERE q.PostTypeId = 1 AND q.CreationDate IS NOT NULL
 GROUP BY 1 ORDER BY 1
 """
 
+COMMENT_REPLY_DELAY_REFERENCE_SQL = """
+WITH c AS (SELECT PostId, Id, CreationDate,
+                  ROW_NUMBER() OVER (PARTITION BY PostId ORDER BY CreationDate, Id) AS rn
+           FROM comments WHERE CreationDate IS NOT NULL)
+SELECT p.Id AS PostId, c.Id AS FirstCommentId,
+       (epoch_us(c.CreationDate) - epoch_us(p.CreationDate)) / 1000000.0 AS DelaySeconds
+FROM posts p JOIN c ON c.PostId = p.Id AND c.rn = 1
+WHERE p.CreationDate IS NOT NULL
+"""
+
 CLOSED_QUESTIONS_PER_YEAR_REFERENCE_SQL = """
 SELECT CAST(year(CreationDate) AS INTEGER) AS Year, COUNT(*) AS Questions, COUNT(ClosedDate) AS Closed,
        COUNT(ClosedDate) / COUNT(*) AS ClosedShare,

@@ -51,6 +51,7 @@ CHECKED = {
     "question_thread_summary": reports.QUESTION_THREAD_SUMMARY_REFERENCE_SQL,
     "accepted_answer_quality_per_year": reports.ACCEPTED_ANSWER_QUALITY_PER_YEAR_REFERENCE_SQL,
     "closed_questions_per_year": reports.CLOSED_QUESTIONS_PER_YEAR_REFERENCE_SQL,
+    "comment_reply_delay": reports.COMMENT_REPLY_DELAY_REFERENCE_SQL,
     "select_columns": operations.SELECT_COLUMNS_REFERENCE_SQL,
     "rename_columns": operations.RENAME_COLUMNS_REFERENCE_SQL,
     "derive_column": operations.DERIVE_COLUMN_REFERENCE_SQL,
