@@ -18,14 +18,23 @@ from forumlens.sources.sinks import write_table
 
 
 def comment_count_check(posts: DataFrame, comments: DataFrame) -> DataFrame:
-    """Posts whose stored CommentCount differs from their distinct comments (or is NULL)."""
-    actual = (comments.select("PostId", "Id").distinct()
-              .groupBy("PostId").agg(F.count(F.lit(1)).alias("_actual")))
-    joined = posts.select("Id", "CommentCount").join(actual, F.col("Id") == F.col("PostId"), "left")
-    checked = joined.select("Id", "CommentCount",
-                            F.coalesce("_actual", F.lit(0)).cast("bigint").alias("Actual"))
+    """Posts whose stored CommentCount differs from their distinct comments (or is NULL).
+
+    Posts and comments are stacked by post id and reduced in one aggregation: the post's
+    stored counter and the number of distinct comment Ids (a repeated delivery counts once).
+    """
+    stacked = (posts.select(F.col("Id").alias("_pid"), F.lit(True).alias("_post"), "CommentCount",
+                            F.lit(None).cast("bigint").alias("_comment"))
+               .unionByName(comments.select(F.col("PostId").alias("_pid"), F.lit(False).alias("_post"),
+                                            F.lit(None).cast("int").alias("CommentCount"),
+                                            F.col("Id").alias("_comment"))))
+    checked = (stacked.groupBy("_pid")
+               .agg(F.max("_post").alias("_post"), F.max("CommentCount").alias("CommentCount"),
+                    F.countDistinct("_comment").alias("Actual"))
+               .where("_post"))
     return (checked.where(F.col("CommentCount").isNull() | (F.col("CommentCount") != F.col("Actual")))
-            .withColumn("Difference", F.col("CommentCount").cast("bigint") - F.col("Actual")))
+            .select(F.col("_pid").alias("Id"), "CommentCount", "Actual",
+                    (F.col("CommentCount").cast("bigint") - F.col("Actual")).alias("Difference")))
 
 
 def answer_count_check(posts: DataFrame) -> DataFrame:

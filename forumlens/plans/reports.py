@@ -61,30 +61,36 @@ def user_activity_summary(users: DataFrame, posts: DataFrame, comments: DataFram
                           badges: DataFrame) -> DataFrame:
     """Per users row: questions, answers, comments, badges and total question views.
 
-    Activity rows of three tables are stacked and aggregated per user id in one shuffle,
-    then joined once to users.
+    The users rows and the activity rows of three tables are stacked by user id and reduced
+    in one aggregation; groups without a users row are dropped.  No join is needed, and a
+    user owning a large share of the activity is folded map-side.
     """
-    activity = (posts.where(F.col("OwnerUserId").isNotNull())
-                .select(F.col("OwnerUserId").alias("_uid"), F.lit("posts").alias("_src"),
-                        F.col("PostTypeId").alias("_type"), F.col("ViewCount").alias("_views"))
+    activity = (users.select(F.col("Id").alias("_uid"), F.lit("users").alias("_src"), "DisplayName",
+                             "Reputation")
+                .unionByName(posts.where(F.col("OwnerUserId").isNotNull())
+                             .select(F.col("OwnerUserId").alias("_uid"), F.lit("posts").alias("_src"),
+                                     F.col("PostTypeId").alias("_type"), F.col("ViewCount").alias("_views")),
+                             allowMissingColumns=True)
                 .unionByName(comments.where(F.col("UserId").isNotNull())
                              .select(F.col("UserId").alias("_uid"), F.lit("comments").alias("_src")),
                              allowMissingColumns=True)
                 .unionByName(badges.where(F.col("UserId").isNotNull())
                              .select(F.col("UserId").alias("_uid"), F.lit("badges").alias("_src")),
                              allowMissingColumns=True))
+    is_user = F.col("_src") == "users"
     is_question = (F.col("_src") == "posts") & (F.col("_type") == QUESTION)
     per_user = activity.groupBy("_uid").agg(
+        F.max(is_user).alias("_known"),
+        F.max(F.when(is_user, F.col("DisplayName"))).alias("DisplayName"),
+        F.max(F.when(is_user, F.col("Reputation"))).alias("Reputation"),
         F.count_if(is_question).alias("Questions"),
         F.count_if((F.col("_src") == "posts") & (F.col("_type") == ANSWER)).alias("Answers"),
         F.count_if(F.col("_src") == "comments").alias("Comments"),
         F.count_if(F.col("_src") == "badges").alias("Badges"),
-        F.sum(F.when(is_question, F.col("_views"))).alias("QuestionViews"))
-    joined = users.select("Id", "DisplayName", "Reputation").join(
-        per_user, F.col("Id") == F.col("_uid"), "left")
-    return joined.select("Id", "DisplayName", "Reputation",
-                         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
-                           for c in ("Questions", "Answers", "Comments", "Badges", "QuestionViews")])
+        F.coalesce(F.sum(F.when(is_question, F.col("_views"))), F.lit(0)).cast("bigint").alias("QuestionViews"))
+    return per_user.where("_known").select(
+        F.col("_uid").alias("Id"), "DisplayName", "Reputation", "Questions", "Answers", "Comments",
+        "Badges", "QuestionViews")
 
 
 def top_questions_by_views_per_year(posts: DataFrame, k: int = 10) -> DataFrame:
