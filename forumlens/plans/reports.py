@@ -334,23 +334,33 @@ def period_votes_by_post_type(votes: DataFrame, posts: DataFrame,
 def question_thread_summary(posts: DataFrame, comments: DataFrame, votes: DataFrame) -> DataFrame:
     """Per question, totals over the thread of the question and its answers.
 
-    Comments and votes are counted per post first; each post is keyed by its thread's
-    question id (a question by its Id, an answer by its ParentId), and one aggregation per
-    question id adds up the thread.  Answers whose parent is not a question fall away with
-    groups that hold no question row.
+    Posts, comments and votes are stacked by post id and reduced per post (a hot post's
+    votes fold map-side); each post carries its thread's question id (a question its own
+    Id, an answer its ParentId), and a second aggregation adds up each thread.  Answers
+    whose parent is not a question fall away with groups that hold no question row.
     """
     threads = _threads(posts, F.lit(True), F.lit(True)).select(
-        F.col("Id").alias("PostId"), "_qid", "_question", "Score")
-    comment_counts = comments.groupBy("PostId").agg(F.count(F.lit(1)).alias("_comments"))
-    vote_counts = votes.groupBy("PostId").agg(F.count(F.lit(1)).alias("_votes"),
-                                              F.count_if(F.col("VoteTypeId") == 2).alias("_up"))
-    detailed = threads.join(comment_counts, "PostId", "left").join(vote_counts, "PostId", "left")
-    return (detailed.groupBy(F.col("_qid").alias("QuestionId")).agg(
+        F.col("Id").alias("PostId"), "_qid", "_question", "Score", F.lit("post").alias("_src"))
+    stacked = (threads
+               .unionByName(comments.select("PostId", F.lit("comment").alias("_src")),
+                            allowMissingColumns=True)
+               .unionByName(votes.select("PostId", "VoteTypeId", F.lit("vote").alias("_src")),
+                            allowMissingColumns=True))
+    is_post = F.col("_src") == "post"
+    per_post = (stacked.groupBy("PostId").agg(
+        F.max(F.when(is_post, F.col("_qid"))).alias("_qid"),
+        F.max(F.when(is_post, F.col("_question"))).alias("_question"),
+        F.max(F.when(is_post, F.col("Score"))).alias("Score"),
+        F.count_if(F.col("_src") == "comment").alias("_comments"),
+        F.count_if(F.col("_src") == "vote").alias("_votes"),
+        F.count_if((F.col("_src") == "vote") & (F.col("VoteTypeId") == 2)).alias("_up"))
+        .where(F.col("_qid").isNotNull()))
+    return (per_post.groupBy(F.col("_qid").alias("QuestionId")).agg(
         F.max("_question").alias("_has_question"),
         F.count_if(~F.col("_question")).alias("Answers"),
-        F.coalesce(F.sum("_comments"), F.lit(0)).cast("bigint").alias("Comments"),
-        F.coalesce(F.sum("_votes"), F.lit(0)).cast("bigint").alias("Votes"),
-        F.coalesce(F.sum("_up"), F.lit(0)).cast("bigint").alias("UpVotes"),
+        F.sum("_comments").cast("bigint").alias("Comments"),
+        F.sum("_votes").cast("bigint").alias("Votes"),
+        F.sum("_up").cast("bigint").alias("UpVotes"),
         F.sum(F.col("Score").cast("bigint")).alias("ThreadScore"))
         .where("_has_question").drop("_has_question"))
 
