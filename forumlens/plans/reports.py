@@ -319,16 +319,25 @@ def period_votes_by_post_type(votes: DataFrame, posts: DataFrame,
                               vote_types: tuple[int, ...] = (3, 4, 12)) -> DataFrame:
     """Selected votes per period and type of the voted post, with distinct posts.
 
-    Votes are first counted per (post, period), so the join to posts sees one row per
-    post and period, not one per vote.
+    Posts and selected votes are stacked by post id and reduced per post (the post's type
+    and its votes per period, a hot post folding map-side); votes on absent posts fall
+    away, and a second aggregation counts per (type, period).
     """
-    per_post = (votes.where(F.col("VoteTypeId").isin(*vote_types))
-                .groupBy("PostId", period_label("CreationDate").alias("Period"))
-                .agg(F.count(F.lit(1)).alias("_n")))
-    typed = per_post.join(posts.select(F.col("Id").alias("_pid"), "PostTypeId"),
-                          per_post.PostId == F.col("_pid"))
-    return typed.groupBy("PostTypeId", "Period").agg(
-        F.sum("_n").cast("bigint").alias("Votes"), F.count(F.lit(1)).alias("Posts"))
+    stacked = (posts.select(F.col("Id").alias("PostId"), "PostTypeId", F.lit(True).alias("_post"))
+               .unionByName(votes.where(F.col("VoteTypeId").isin(*vote_types))
+                            .select("PostId", period_label("CreationDate").alias("Period"),
+                                    F.lit(False).alias("_post")), allowMissingColumns=True))
+    per_post = (stacked.groupBy("PostId")
+                .agg(F.max(F.when(F.col("_post"), F.col("PostTypeId"))).alias("PostTypeId"),
+                     F.max("_post").alias("_exists"),
+                     *[F.count_if(F.col("Period") == p).alias(p) for p in ("before", "during", "after")])
+                .where("_exists"))
+    periods = F.explode(F.array(*[F.struct(F.lit(p).alias("Period"), F.col(p).alias("_n"))
+                                  for p in ("before", "during", "after")]))
+    return (per_post.select("PostTypeId", periods.alias("_p"))
+            .where(F.col("_p._n") > 0)
+            .groupBy("PostTypeId", F.col("_p.Period").alias("Period"))
+            .agg(F.sum("_p._n").cast("bigint").alias("Votes"), F.count(F.lit(1)).alias("Posts")))
 
 
 def question_thread_summary(posts: DataFrame, comments: DataFrame, votes: DataFrame) -> DataFrame:
