@@ -118,7 +118,11 @@ def random_walk_rank(edges: DataFrame, src: str = "src", dst: str = "dst",
     n = graph.where("own").count()
     if n == 0:
         return graph.select(F.col("s").alias("vertex"), F.lit(0.0).alias("rank"))
-    graph = graph.repartition("s").persist()
+    # About a million edges per partition, at most the session's shuffle partitions, so that
+    # a small graph does not spread over many tiny tasks and a large one matches the shuffles.
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(1, min(shuffle_partitions, -(-graph.count() // 1_000_000)))
+    graph = graph.repartition(parts, "s").persist()
     y = graph.where("own").select(F.col("s").alias("vertex"), F.lit(1.0 / n).alias("y"),
                                   F.lit(0.0).alias("previous"))
     done = 0

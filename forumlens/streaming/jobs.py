@@ -45,11 +45,29 @@ def read_stream(spark: SparkSession, table: str, source: str,
     return reader.parquet(source)
 
 
-def _run_update(aggregated: DataFrame, paths: StreamPaths, sink: ChangelogSink) -> None:
+def _start(writer, state_partitions: int | None):
+    """Start a query; ``state_partitions`` sizes its state store when the stream first starts.
+
+    Spark fixes the number of state partitions in the checkpoint on the first start, from
+    the session's shuffle partitions, so the setting is applied only while starting.
+    """
+    spark = SparkSession.active()
+    if not state_partitions:
+        return writer.start()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def _run_update(aggregated: DataFrame, paths: StreamPaths, sink: ChangelogSink,
+                state_partitions: int | None = None) -> None:
     """Run an update-mode aggregation over what has landed, publishing through ``sink``."""
-    query = (aggregated.writeStream.outputMode("update").foreachBatch(sink)
-             .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    writer = (aggregated.writeStream.outputMode("update").foreachBatch(sink)
+              .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True))
+    _start(writer, state_partitions).awaitTermination()
 
 
 def event_instant(ts: str) -> F.Column:
@@ -60,64 +78,72 @@ def event_instant(ts: str) -> F.Column:
 
 
 def posts_per_year_stream(spark: SparkSession, paths: StreamPaths,
-                          files_per_batch: int | None = None) -> DataFrame:
+                          files_per_batch: int | None = None,
+                          state_partitions: int | None = None) -> DataFrame:
     """Posts per creation year, kept current; returns the current counts."""
     posts = read_stream(spark, "posts", paths.source, files_per_batch)
-    _run_update(analyses.posts_per_year_counts(posts), paths, ChangelogSink(paths.result, ["Year"]))
+    sink = ChangelogSink(paths.result, ["Year"])
+    _run_update(analyses.posts_per_year_counts(posts), paths, sink, state_partitions)
     return read_latest(spark, paths.result, ["Year"]).orderBy(F.asc_nulls_first("Year"))
 
 
 def votes_by_period_stream(spark: SparkSession, paths: StreamPaths,
-                           files_per_batch: int | None = None) -> DataFrame:
+                           files_per_batch: int | None = None, state_partitions: int | None = None) -> DataFrame:
     """Per-post selected votes before, during and after 2019-2021, kept current."""
     votes = read_stream(spark, "votes", paths.source, files_per_batch)
-    _run_update(analyses.votes_by_period_per_post(votes), paths, ChangelogSink(paths.result, ["PostId"]))
+    sink = ChangelogSink(paths.result, ["PostId"])
+    _run_update(analyses.votes_by_period_per_post(votes), paths, sink, state_partitions)
     return read_latest(spark, paths.result, ["PostId"])
 
 
 def comment_score_stream(spark: SparkSession, paths: StreamPaths,
-                         files_per_batch: int | None = None) -> DataFrame:
+                         files_per_batch: int | None = None, state_partitions: int | None = None) -> DataFrame:
     """Per-post comment rows and total comment score, kept current."""
     comments = read_stream(spark, "comments", paths.source, files_per_batch)
     aggregated = comments.groupBy("PostId").agg(F.count(F.lit(1)).alias("Comments"),
                                                 F.sum("Score").alias("TotalScore"))
-    _run_update(aggregated, paths, ChangelogSink(paths.result, ["PostId"]))
+    sink = ChangelogSink(paths.result, ["PostId"])
+    _run_update(aggregated, paths, sink, state_partitions)
     return read_latest(spark, paths.result, ["PostId"])
 
 
 def top_badge_per_year_stream(spark: SparkSession, paths: StreamPaths,
-                              files_per_batch: int | None = None) -> DataFrame:
+                              files_per_batch: int | None = None, state_partitions: int | None = None) -> DataFrame:
     """Awards per (year, name) kept current; returns each year's current winner."""
     badges = read_stream(spark, "badges", paths.source, files_per_batch)
-    _run_update(analyses.badge_counts(badges), paths, ChangelogSink(paths.result, ["Year", "Name"]))
+    sink = ChangelogSink(paths.result, ["Year", "Name"])
+    _run_update(analyses.badge_counts(badges), paths, sink, state_partitions)
     counts = read_latest(spark, paths.result, ["Year", "Name"])
     return analyses.top_badge_from_counts(counts)
 
 
 def daily_vote_counts_stream(spark: SparkSession, paths: StreamPaths,
-                             files_per_batch: int | None = None) -> DataFrame:
+                             files_per_batch: int | None = None, state_partitions: int | None = None) -> DataFrame:
     """Votes per day and vote type, however late a row arrives."""
     votes = read_stream(spark, "votes", paths.source, files_per_batch)
     aggregated = (votes.where(F.col("CreationDate").isNotNull())
                   .groupBy(F.to_date("CreationDate").alias("Day"), "VoteTypeId")
                   .agg(F.count(F.lit(1)).alias("Votes")))
-    _run_update(aggregated, paths, ChangelogSink(paths.result, ["Day", "VoteTypeId"]))
+    sink = ChangelogSink(paths.result, ["Day", "VoteTypeId"])
+    _run_update(aggregated, paths, sink, state_partitions)
     return read_latest(spark, paths.result, ["Day", "VoteTypeId"])
 
 
 def new_users_per_day_stream(spark: SparkSession, paths: StreamPaths,
-                             files_per_batch: int | None = None) -> DataFrame:
+                             files_per_batch: int | None = None, state_partitions: int | None = None) -> DataFrame:
     """Sign-ups per calendar day, kept current."""
     users = read_stream(spark, "users", paths.source, files_per_batch)
     aggregated = (users.where(F.col("CreationDate").isNotNull())
                   .groupBy(F.to_date("CreationDate").alias("Day"))
                   .agg(F.count(F.lit(1)).alias("NewUsers")))
-    _run_update(aggregated, paths, ChangelogSink(paths.result, ["Day"]))
+    sink = ChangelogSink(paths.result, ["Day"])
+    _run_update(aggregated, paths, sink, state_partitions)
     return read_latest(spark, paths.result, ["Day"])
 
 
 def top_users_by_views_stream(spark: SparkSession, paths: StreamPaths, users: DataFrame,
-                              k: int = 10, files_per_batch: int | None = None) -> DataFrame:
+                              k: int = 10, files_per_batch: int | None = None,
+                              state_partitions: int | None = None) -> DataFrame:
     """Per-user question views kept current, with a top-``k`` leaderboard after every batch.
 
     The per-user totals are the checkpointed state; after each batch the leaderboard is
@@ -137,22 +163,24 @@ def top_users_by_views_stream(spark: SparkSession, paths: StreamPaths, users: Da
         write_table(leaderboard(), batch_path(board_path, batch_id), if_exists="skip")
 
     posts = read_stream(spark, "posts", paths.source, files_per_batch)
-    _run_update(analyses.question_views(posts), paths, ChangelogSink(totals_path, ["Id"], after=refresh))
+    sink = ChangelogSink(totals_path, ["Id"], after=refresh)
+    _run_update(analyses.question_views(posts), paths, sink, state_partitions)
     return leaderboard()
 
 
 def votes_dedup_stream(spark: SparkSession, paths: StreamPaths,
-                       files_per_batch: int | None = None) -> DataFrame:
+                       files_per_batch: int | None = None,
+                       state_partitions: int | None = None) -> DataFrame:
     """Append each vote Id once to a clean table, dropping later copies of seen Ids.
 
     Seen Ids live in the checkpointed state store (no watermark: a copy may come at any
     time), and the file sink's own log makes the appends exactly once across restarts.
     """
     votes = read_stream(spark, "votes", paths.source, files_per_batch)
-    query = (votes.dropDuplicates(["Id"]).writeStream.format("parquet").outputMode("append")
-             .option("path", paths.result).option("checkpointLocation", paths.checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    writer = (votes.dropDuplicates(["Id"]).writeStream.format("parquet").outputMode("append")
+              .option("path", paths.result).option("checkpointLocation", paths.checkpoint)
+              .trigger(availableNow=True))
+    _start(writer, state_partitions).awaitTermination()
     return spark.read.schema(STORED["votes"]).parquet(paths.result)
 
 
@@ -172,7 +200,8 @@ def comments_incremental_load(spark: SparkSession, paths: StreamPaths) -> DataFr
 
 def daily_vote_counts_watermarked(spark: SparkSession, paths: StreamPaths,
                                   lateness: str = "30 days",
-                                  files_per_batch: int | None = None) -> DataFrame:
+                                  files_per_batch: int | None = None,
+                                  state_partitions: int | None = None) -> DataFrame:
     """Votes per day, each day emitted once when the watermark closes it.
 
     Rows later than ``lateness`` behind the newest vote date seen are dropped; the state
@@ -187,8 +216,8 @@ def daily_vote_counts_watermarked(spark: SparkSession, paths: StreamPaths,
                 .select(F.date_from_unix_date(
                     (F.unix_micros(F.col("window.start")) / F.lit(86_400_000_000)).cast("int"))
                     .alias("Day"), "Votes"))
-    query = (windowed.writeStream.format("parquet").outputMode("append")
-             .option("path", paths.result).option("checkpointLocation", paths.checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    writer = (windowed.writeStream.format("parquet").outputMode("append")
+              .option("path", paths.result).option("checkpointLocation", paths.checkpoint)
+              .trigger(availableNow=True))
+    _start(writer, state_partitions).awaitTermination()
     return spark.read.schema("Day date, Votes bigint").parquet(paths.result)
