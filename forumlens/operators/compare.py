@@ -57,7 +57,9 @@ def equals(left: DataFrame, right: DataFrame, ordered: bool = False) -> bool:
     """True when both tables have the same columns, types and rows, NULL equal to NULL.
 
     With ``ordered`` the row order must match too; both inputs must then be sorted
-    results, whose order Spark keeps in ``monotonically_increasing_id``.
+    results, whose order Spark keeps in ``monotonically_increasing_id``.  Positions are
+    numbered in one task, so ordered comparison is meant for small results such as top-k
+    or per-year reports; compare large tables as multisets with :func:`table_diff`.
     """
     if schema_differences(left, right):
         return False
