@@ -54,9 +54,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                          max_rounds: int = 200) -> DataFrame:
     """Label every vertex of an undirected edge list with the smallest vertex of its component.
 
-    Each round lowers every label to the smallest label among its neighbours and then
-    jumps each label to its own label's label (pointer jumping), which shortens long
-    chains geometrically.  Labels only decrease and never leave their component, so the
+    Each round lowers every label to the smallest label among its neighbours (the
+    neighbours' labels and the vertex's own are reduced in one aggregation, so a vertex
+    with many neighbours folds map-side) and then jumps each label to its own label's label
+    (pointer jumping), which shortens long chains geometrically.  Labels only decrease and never leave their component, so the
     round in which the sum of labels stops changing is the fixed point: every vertex then
     carries its component's minimum.  Output: vertex, component.
     """
@@ -69,10 +70,9 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                           .select("vertex", F.least("vertex", F.coalesce("m", "vertex")).alias("label")))
     total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
     for _ in range(max_rounds):
-        hop = (links.join(labels, links.v == labels.vertex)
-               .groupBy("u").agg(F.min("label").alias("m")))
-        lowered = (labels.join(hop, labels.vertex == hop.u, "left")
-                   .select("vertex", F.least("label", F.coalesce("m", "label")).alias("label")))
+        offers = (links.join(labels, links.v == labels.vertex)
+                  .select(F.col("u").alias("vertex"), "label"))
+        lowered = labels.unionByName(offers).groupBy("vertex").agg(F.min("label").alias("label"))
         target = lowered.select(F.col("vertex").alias("t"), F.col("label").alias("jump"))
         labels = rounds.store(lowered.join(target, lowered.label == target.t, "left")
                               .select("vertex", F.least("label", F.coalesce("jump", "label")).alias("label")))
