@@ -137,8 +137,11 @@ def answer_count_check(spark: SparkSession, base: str) -> DataFrame:
 def orphan_reference_report(spark: SparkSession, base: str) -> DataFrame:
     """The orphan report; the orphan rows themselves go to a new side table."""
     tables = Forum(spark, base).tables()
-    write_table(quality.orphan_rows(tables), fresh_dir(spark, "orphan-rows"))
-    return quality.orphan_reference_report(tables)
+    folder = fresh_dir(spark, "orphans")
+    write_table(quality.orphan_values(tables), f"{folder}/values")
+    orphans = spark.read.parquet(f"{folder}/values")
+    write_table(quality.orphan_rows(tables, orphans), f"{folder}/rows")
+    return quality.orphan_reference_report(tables, orphans)
 
 
 def repeated_rows_report(spark: SparkSession, base: str) -> DataFrame:

@@ -71,46 +71,65 @@ REFERENCES = (
 )
 
 
-def _references(tables: dict[str, DataFrame], target: str) -> DataFrame:
+def _references(tables: dict[str, DataFrame], target: str | None = None) -> DataFrame:
+    """(Reference, RowId, Value) for every filled reference, of one target table or all."""
     parts = [tables[table].where(F.col(column).isNotNull())
              .select(F.lit(name).alias("Reference"), F.col("Id").alias("RowId"),
                      F.col(column).alias("Value"))
-             for name, table, column, goal in REFERENCES if goal == target]
+             for name, table, column, goal in REFERENCES if target is None or goal == target]
     return reduce(DataFrame.unionByName, parts)
 
 
-def orphan_rows(tables: dict[str, DataFrame]) -> DataFrame:
-    """Every row whose reference matches no target Id: Reference, RowId, Value."""
+def orphan_values(tables: dict[str, DataFrame]) -> DataFrame:
+    """(Reference, Value, Rows) for every referenced value that matches no target Id.
+
+    References are first counted per (reference, value), so a value carried by a tenth of
+    all votes is one row before the anti join against the target ids.
+    """
     found = []
     for target in ("posts", "users"):
-        refs = _references(tables, target)
+        per_value = (_references(tables, target).groupBy("Reference", "Value")
+                     .agg(F.count(F.lit(1)).alias("Rows")))
         ids = tables[target].select(F.col("Id").alias("_target"))
-        found.append(refs.join(ids, refs.Value == ids._target, "left_anti"))
+        found.append(per_value.join(ids, per_value.Value == ids._target, "left_anti"))
     return found[0].unionByName(found[1])
 
 
-def orphan_reference_report(tables: dict[str, DataFrame]) -> DataFrame:
+# Most orphan values whose set is broadcast to pick out the orphan rows.
+MAX_BROADCAST_VALUES = 1_000_000
+
+
+def orphan_rows(tables: dict[str, DataFrame], orphans: DataFrame | None = None,
+                max_broadcast_values: int = MAX_BROADCAST_VALUES) -> DataFrame:
+    """Every row whose reference matches no target Id: Reference, RowId, Value.
+
+    ``orphans`` is the result of :func:`orphan_values`, ideally stored.  When it holds at
+    most ``max_broadcast_values`` values (counted first) it is broadcast, so the rows of the
+    referencing tables are filtered where they are read, without a shuffle.
+    """
+    orphans = orphan_values(tables) if orphans is None else orphans
+    keys = orphans.select(F.col("Reference").alias("_ref"), F.col("Value").alias("_value"))
+    if keys.count() <= max_broadcast_values:
+        keys = F.broadcast(keys)
+    refs = _references(tables)
+    return refs.join(keys, (refs.Reference == keys._ref) & (refs.Value == keys._value), "left_semi")
+
+
+def orphan_reference_report(tables: dict[str, DataFrame], orphans: DataFrame | None = None) -> DataFrame:
     """Per reference: filled rows, orphan rows and distinct orphan values.
 
-    References are first counted per (reference, value), so the anti join against the
-    target ids sees each value once however many rows carry it.
+    ``orphans`` may be a stored result of :func:`orphan_values`; the filled counts are a
+    narrow count per referencing column.
     """
-    reports = []
-    for target in ("posts", "users"):
-        per_value = (_references(tables, target).groupBy("Reference", "Value")
-                     .agg(F.count(F.lit(1)).alias("_rows")))
-        ids = tables[target].select(F.col("Id").alias("_target"))
-        orphans = per_value.join(ids, per_value.Value == ids._target, "left_anti")
-        filled = per_value.groupBy("Reference").agg(F.sum("_rows").alias("Filled"))
-        missing = orphans.groupBy("Reference").agg(F.sum("_rows").alias("Orphans"),
-                                                   F.count(F.lit(1)).alias("DistinctOrphans"))
-        reports.append(filled.join(missing, "Reference", "left"))
+    orphans = orphan_values(tables) if orphans is None else orphans
+    filled = (_references(tables).groupBy("Reference").agg(F.count(F.lit(1)).alias("Filled")))
+    missing = orphans.groupBy("Reference").agg(F.sum("Rows").alias("Orphans"),
+                                               F.count(F.lit(1)).alias("DistinctOrphans"))
     spark = tables["posts"].sparkSession
     names = spark.createDataFrame([(name,) for name, *_ in REFERENCES], "Reference string")
-    found = reports[0].unionByName(reports[1])
-    return names.join(found, "Reference", "left").select(
-        "Reference", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
-                       for c in ("Filled", "Orphans", "DistinctOrphans")])
+    return (names.join(filled, "Reference", "left").join(missing, "Reference", "left")
+            .select("Reference", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                                   for c in ("Filled", "Orphans", "DistinctOrphans")]))
 
 
 # Most repeated Ids whose set is broadcast to pick out the rows to compare in full.

@@ -36,9 +36,10 @@ def test_clean_votes_rerun_writes_nothing_twice(spark, scratch):
     assert equals(quality.dedup_votes(votes), votes.distinct())
 
 
-def test_orphan_rows_agree_with_report(spark):
+@pytest.mark.parametrize("bound", [quality.MAX_BROADCAST_VALUES, 0])
+def test_orphan_rows_agree_with_report(spark, bound):
     tables = Forum(spark, ODD).tables()
-    rows = quality.orphan_rows(tables)
+    rows = quality.orphan_rows(tables, max_broadcast_values=bound)
     report = {r.Reference: r for r in quality.orphan_reference_report(tables).collect()}
     counted = {r.Reference: (r.n, r.d) for r in rows.groupBy("Reference")
                .agg(F.count(F.lit(1)).alias("n"), F.countDistinct("Value").alias("d")).collect()}
