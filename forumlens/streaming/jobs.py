@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from forumlens.operators.ranking import top_k
 from forumlens.plans import analyses
 from forumlens.schemas import STORED
-from forumlens.sources.sinks import write_table
+from forumlens.sources.sinks import path_exists, write_table
 from forumlens.streaming.sinks import ChangelogSink, batch_path, read_latest
 
 
@@ -146,21 +146,40 @@ def top_users_by_views_stream(spark: SparkSession, paths: StreamPaths, users: Da
                               state_partitions: int | None = None) -> DataFrame:
     """Per-user question views kept current, with a top-``k`` leaderboard after every batch.
 
-    The per-user totals are the checkpointed state; after each batch the leaderboard is
-    recomputed from the current totals joined to the fixed users table and published as
-    ``<result>/leaderboard/batch_id=<n>``.
+    The per-user totals are the checkpointed state.  After each batch the leaderboard is
+    published as ``<result>/leaderboard/batch_id=<n>``: the top ``k`` of the previous board
+    and the users whose totals this batch changed.  That is exact unless a previous leader's
+    total went down (a negative view count), in which case the board is recomputed from all
+    current totals.
     """
     totals_path = os.path.join(paths.result, "totals")
     board_path = os.path.join(paths.result, "leaderboard")
+    order = [F.desc_nulls_last("TotalViews"), F.asc("Id")]
+
+    def named(totals: DataFrame) -> DataFrame:
+        return users.select("Id", "DisplayName").join(totals, "Id").select("Id", "DisplayName", "TotalViews")
 
     def leaderboard() -> DataFrame:
-        totals = read_latest(spark, totals_path, ["Id"])
-        return top_k(users.select("Id", "DisplayName").join(totals, "Id")
-                              .select("Id", "DisplayName", "TotalViews"),
-                              k, [F.desc_nulls_last("TotalViews"), F.asc("Id")])
+        return top_k(named(read_latest(spark, totals_path, ["Id"])), k, order)
 
     def refresh(session: SparkSession, batch_id: int) -> None:
-        write_table(leaderboard(), batch_path(board_path, batch_id), if_exists="skip")
+        target = batch_path(board_path, batch_id)
+        previous_path = batch_path(board_path, batch_id - 1)
+        if batch_id == 0 or not path_exists(session, previous_path):
+            write_table(leaderboard(), target, if_exists="skip")
+            return
+        previous = session.read.parquet(previous_path)
+        changed = session.read.parquet(batch_path(os.path.join(totals_path, "log"), batch_id)).select(
+            "Id", F.col("TotalViews").alias("_new"))
+        compared = previous.join(changed, "Id")
+        fell = compared.where((F.col("_new").isNull() & F.col("TotalViews").isNotNull())
+                              | (F.col("_new") < F.col("TotalViews")))
+        if not fell.isEmpty():
+            write_table(leaderboard(), target, if_exists="skip")
+            return
+        kept = previous.join(changed, "Id", "left_anti")
+        updated = named(changed.select("Id", F.col("_new").alias("TotalViews")))
+        write_table(top_k(kept.unionByName(updated), k, order), target, if_exists="skip")
 
     posts = read_stream(spark, "posts", paths.source, files_per_batch)
     sink = ChangelogSink(totals_path, ["Id"], after=refresh)

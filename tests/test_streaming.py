@@ -134,3 +134,34 @@ def test_crash_after_publishing_a_batch_counts_once(spark, scratch):
 
 def read_table_stream(spark, paths):
     return streams.read_stream(spark, "votes", paths.source, files_per_batch=1)
+
+
+def test_every_leaderboard_matches_the_rows_seen_so_far(spark, scratch):
+    schema = read_table(spark, ODD, "posts").schema
+    users = spark.createDataFrame([(u, f"user{u}") for u in range(1, 15)], "Id bigint, DisplayName string")
+    # made-up questions: owner, views; the third file takes views away from the leader
+    files = [[(1, 100), (2, 90), (3, 80)] + [(u, u) for u in range(4, 14)],
+             [(2, 50), (13, 200), (14, None)],
+             [(13, -150), (5, 60)]]
+    paths = streams.StreamPaths.below(os.path.join(scratch, "landing"), scratch)
+    seen, next_id = [], 1
+    for rows in files:
+        batch = [{"Id": (next_id := next_id + 1), "PostTypeId": 1, "OwnerUserId": owner, "ViewCount": views}
+                 for owner, views in rows]
+        seen.append(batch)
+        frame = spark.createDataFrame([[r.get(f.name) for f in schema.fields] for r in batch], schema)
+        frame.coalesce(1).write.mode("append").parquet(paths.source)
+        streams.top_users_by_views_stream(spark, paths, users, files_per_batch=1, state_partitions=2)
+    boards = os.path.join(paths.result, "leaderboard")
+    for batch_id in range(len(files)):
+        totals = {}
+        for batch in seen[:batch_id + 1]:
+            for r in batch:
+                if r["OwnerUserId"] <= 14:
+                    old = totals.get(r["OwnerUserId"])
+                    add = r["ViewCount"]
+                    totals[r["OwnerUserId"]] = old if add is None else (add if old is None else old + add)
+        expected = sorted(totals.items(), key=lambda kv: (kv[1] is None, -(kv[1] or 0), kv[0]))[:10]
+        board = spark.read.parquet(os.path.join(boards, f"batch_id={batch_id}")).collect()
+        got = sorted(((r.Id, r.TotalViews) for r in board), key=lambda kv: (kv[1] is None, -(kv[1] or 0), kv[0]))
+        assert got == expected, batch_id
