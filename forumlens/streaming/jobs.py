@@ -45,21 +45,32 @@ def read_stream(spark: SparkSession, table: str, source: str,
     return reader.parquet(source)
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _start(writer, state_partitions: int | None):
-    """Start a query; ``state_partitions`` sizes its state store when the stream first starts.
+    """Start a query with its state in RocksDB, sized by ``state_partitions``.
 
-    Spark fixes the number of state partitions in the checkpoint on the first start, from
-    the session's shuffle partitions, so the setting is applied only while starting.
+    Spark fixes the state store provider and the number of state partitions in the
+    checkpoint when a stream first starts (from the session's settings), so both are
+    applied only while starting; a restart keeps what the checkpoint recorded.  RocksDB
+    keeps large state (one row per post or per vote Id) on local disk instead of in memory.
     """
     spark = SparkSession.active()
-    if not state_partitions:
-        return writer.start()
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    settings = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE}
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         return writer.start()
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def _run_update(aggregated: DataFrame, paths: StreamPaths, sink: ChangelogSink,
