@@ -292,6 +292,11 @@ def comment_reply_delay(spark: SparkSession, base: str) -> DataFrame:
     return reports.comment_reply_delay(forum.posts, forum.comments)
 
 
+def tag_growth_per_year(spark: SparkSession, base: str) -> DataFrame:
+    """Per year, the ten tags whose question count grew most over the year before."""
+    return reports.tag_growth_per_year(Forum(spark, base).posts)
+
+
 def closed_questions_per_year(spark: SparkSession, base: str) -> DataFrame:
     """Per year: questions, closed questions, closed share and mean days to close."""
     return reports.closed_questions_per_year(Forum(spark, base).posts)

@@ -122,6 +122,26 @@ def _threads(posts: DataFrame, question_filter, answer_filter) -> DataFrame:
             .withColumn("_question", is_question))
 
 
+def tag_growth_per_year(posts: DataFrame, k: int = 10) -> DataFrame:
+    """Per year, the ``k`` tags whose question count grew most over the calendar year before.
+
+    Questions with a date and tags count once per distinct tag.  Growth is this year's
+    count minus the previous calendar year's (0 when the tag had no questions then); ties
+    go to the smaller tag in binary order.  Counts per (tag, year) are joined to themselves
+    shifted by a year, so only aggregated rows move.
+    """
+    tagged = (_questions(posts)
+              .where(F.col("CreationDate").isNotNull() & F.col("Tags").isNotNull())
+              .select(year_int("CreationDate").alias("Year"), F.explode(tag_list("Tags")).alias("Tag")))
+    counts = tagged.groupBy("Year", "Tag").agg(F.count(F.lit(1)).alias("Questions"))
+    before = counts.select((F.col("Year") + 1).alias("Year"), "Tag", F.col("Questions").alias("PreviousQuestions"))
+    growth = (counts.join(before, ["Year", "Tag"], "left")
+              .withColumn("PreviousQuestions", F.coalesce("PreviousQuestions", F.lit(0)).cast("bigint"))
+              .withColumn("Growth", F.col("Questions") - F.col("PreviousQuestions")))
+    return (top_k_per_group(growth, ["Year"], [F.desc("Growth"), F.asc("Tag")], k)
+            .select("Year", "Rank", "Tag", "Questions", "PreviousQuestions", "Growth"))
+
+
 def answer_rates_per_year(posts: DataFrame) -> DataFrame:
     """Per year: questions, those answered, those with an accepted answer, and the shares.
 
@@ -505,6 +525,20 @@ SELECT * FROM (
 WHERE Rank <= 10
 """
 
+TAG_GROWTH_PER_YEAR_REFERENCE_SQL = """
+WITH t AS (SELECT DISTINCT Id, CAST(year(CreationDate) AS INTEGER) AS Year,
+                  unnest(regexp_extract_all(Tags, '<([^<>]+)>', 1)) AS Tag
+           FROM posts WHERE PostTypeId = 1 AND CreationDate IS NOT NULL AND Tags IS NOT NULL),
+c AS (SELECT Year, Tag, COUNT(*) AS Questions FROM t GROUP BY Year, Tag),
+g AS (SELECT c.Year, c.Tag, c.Questions, COALESCE(p.Questions, 0) AS PreviousQuestions,
+             c.Questions - COALESCE(p.Questions, 0) AS Growth
+      FROM c LEFT JOIN c p ON p.Tag = c.Tag AND p.Year = c.Year - 1)
+SELECT * FROM (
+  SELECT Year, CAST(ROW_NUMBER() OVER (PARTITION BY Year ORDER BY Growth DESC, Tag) AS INTEGER) AS Rank,
+         Tag, Questions, PreviousQuestions, Growth FROM g)
+WHERE Rank <= 10
+"""
+
 ANSWER_RATES_PER_YEAR_REFERENCE_SQL = """
 SELECT CAST(year(q.CreationDate) AS INTEGER) AS Year, COUNT(*) AS Questions,
        COUNT(*) FILTER (WHERE EXISTS (SELECT 1 FROM posts a WHERE a.PostTypeId = 2 AND a.ParentId = q.Id)) AS Answered,

@@ -52,6 +52,7 @@ CHECKED = {
     "accepted_answer_quality_per_year": reports.ACCEPTED_ANSWER_QUALITY_PER_YEAR_REFERENCE_SQL,
     "closed_questions_per_year": reports.CLOSED_QUESTIONS_PER_YEAR_REFERENCE_SQL,
     "comment_reply_delay": reports.COMMENT_REPLY_DELAY_REFERENCE_SQL,
+    "tag_growth_per_year": reports.TAG_GROWTH_PER_YEAR_REFERENCE_SQL,
     "select_columns": operations.SELECT_COLUMNS_REFERENCE_SQL,
     "rename_columns": operations.RENAME_COLUMNS_REFERENCE_SQL,
     "derive_column": operations.DERIVE_COLUMN_REFERENCE_SQL,
