@@ -50,16 +50,15 @@ def _undirected(edges: DataFrame, src: str, dst: str) -> DataFrame:
     return pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every vertex of an undirected edge list with the smallest vertex of its component.
 
-    Each round lowers every label to the smallest label among its neighbours (the
-    neighbours' labels and the vertex's own are reduced in one aggregation, so a vertex
-    with many neighbours folds map-side) and then jumps each label to its own label's label
-    (pointer jumping), which shortens long chains geometrically.  Labels only decrease and never leave their component, so the
-    round in which the sum of labels stops changing is the fixed point: every vertex then
-    carries its component's minimum.  Output: vertex, component.
+    Each round finds the smallest label among a vertex's neighbours, reduced map-side, and
+    offers it both to the vertex and to the vertex its current label points to; then every
+    label jumps to its own label's label.  Whole chains are thus hooked onto smaller ones at
+    once, and the number of rounds grows with the logarithm of a component's length.  Labels
+    only decrease and never leave their component, so the round in which their sum stops
+    changing is the fixed point.  Output: vertex, component.
     """
     rounds = RoundTables(edges.sparkSession, "components")
     links = rounds.store(_undirected(edges, src, dst).where(F.col("u") != F.col("v")), pinned=True)
@@ -68,21 +67,23 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     neighbour_min = links.groupBy("u").agg(F.min("v").alias("m"))
     labels = rounds.store(vertices.join(neighbour_min, vertices.vertex == neighbour_min.u, "left")
                           .select("vertex", F.least("vertex", F.coalesce("m", "vertex")).alias("label")))
-    total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
-    for _ in range(max_rounds):
-        offers = (links.join(labels, links.v == labels.vertex)
-                  .select(F.col("u").alias("vertex"), "label"))
-        lowered = labels.unionByName(offers).groupBy("vertex").agg(F.min("label").alias("label"))
-        target = lowered.select(F.col("vertex").alias("t"), F.col("label").alias("jump"))
-        labels = rounds.store(lowered.join(target, lowered.label == target.t, "left")
-                              .select("vertex", F.least("label", F.coalesce("jump", "label")).alias("label")))
+    total = None
+    while True:
         new_total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
         if new_total == total:
-            break
+            return labels.select("vertex", F.col("label").alias("component"))
         total = new_total
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    return labels.select("vertex", F.col("label").alias("component"))
+        best = (links.join(labels, links.v == labels.vertex)
+                .groupBy("u").agg(F.min("label").alias("best")))
+        offer = F.least("label", F.coalesce("best", "label"))
+        offers = (labels.join(best, labels.vertex == best.u, "left")
+                  .select(F.explode(F.array(F.struct("vertex", offer.alias("label")),
+                                            F.struct(F.col("label").alias("vertex"), offer.alias("label"))))
+                          .alias("o")).select("o.*"))
+        lowered = offers.groupBy("vertex").agg(F.min("label").alias("label"))
+        target = lowered.select(F.col("vertex").alias("t"), F.col("label").alias("jump"))
+        labels = rounds.store(lowered.join(target, lowered.label == target.t, "left")
+                              .select("vertex", F.least("label", F.coalesce("jump", "label")).alias("label")))
 
 
 def random_walk_rank(edges: DataFrame, src: str = "src", dst: str = "dst",

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from forumlens.operators import graph
 from forumlens.operators.graph import connected_components, random_walk_rank
 from forumlens.plans import graphs
 from forumlens.sources.tables import Forum
@@ -42,6 +43,18 @@ def test_components_of_chains_cycles_and_self_edges(spark):
     assert got == union_find(edges)
 
 
+def test_long_chain_with_falling_ids_settles_quickly(spark, monkeypatch):
+    rounds = []
+    store = graph.RoundTables.store
+    monkeypatch.setattr(graph.RoundTables, "store",
+                        lambda self, frame, pinned=False: rounds.append(1) or store(self, frame, pinned))
+    n = 5000
+    edges = [(0, n)] + [(i, i - 1) for i in range(n, 1, -1)]   # the chain 0, n, n-1, ..., 1
+    got = connected_components(spark.createDataFrame(edges, "src bigint, dst bigint")).collect()
+    assert len(got) == n + 1 and {r.component for r in got} == {0}
+    assert len(rounds) <= 22
+
+
 def test_interaction_components_on_tables(spark):
     posts = Forum(spark, ODD).posts
     edges = [(r.asker, r.answerer) for r in graphs.answer_edges(posts).collect()]
