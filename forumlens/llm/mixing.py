@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from forumlens.llm.tables import broadcast_if_small, stored
 from forumlens.llm.texts import read_table
-from forumlens.session import fresh_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_REPEATS = 3
@@ -35,12 +35,6 @@ def document_sizes(documents: DataFrame) -> DataFrame:
         F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
 
 
-def _stored(frame: DataFrame, name: str) -> DataFrame:
-    path = fresh_dir(frame.sparkSession, name)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.parquet(path)
-
-
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS,
                    max_repeats: int = MAX_REPEATS) -> DataFrame:
     """Words to take from each source: source, source_size, target.
@@ -52,7 +46,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS,
     """
     order = Window.orderBy(F.col("source").asc_nulls_last())
     turn = ((F.row_number().over(order) - 1) % len(weights) + 1).cast("int")
-    sources = _stored(sizes.groupBy("source").agg(F.sum("size").alias("source_size")).select(
+    sources = stored(sizes.groupBy("source").agg(F.sum("size").alias("source_size")).select(
         "source", "source_size", F.element_at(F.array(*map(F.lit, weights)), turn).cast("double").alias("weight"),
         (F.col("source_size") * max_repeats).cast("double").alias("most")), "mix-sources")
     level, full = 0.0, -1
@@ -88,7 +82,7 @@ def mix_plan(sizes: DataFrame, targets: DataFrame) -> DataFrame:
             F.first("e.budget").alias("budget"), F.sum("p.size").alias("words"),
             F.min("p.place").alias("low"), F.max("p.place").alias("high"))
         so_far = F.sum("words").over(Window.partitionBy("source").orderBy("bucket"))
-        edges = _stored(sums.withColumn("so_far", so_far).where("so_far > budget").groupBy("source").agg(
+        edges = stored(sums.withColumn("so_far", so_far).where("so_far > budget").groupBy("source").agg(
             F.min_by(F.struct("bucket", (F.col("budget") - F.col("so_far") + F.col("words")).alias("budget"),
                               "words", "low", "high"), "bucket").alias("edge")).select("source", "edge.*"), "mix-edges")
         if shift == 0 or edges.where("low < high").isEmpty():
@@ -106,17 +100,15 @@ def with_plan(rows: DataFrame, plan: DataFrame) -> DataFrame:
     ``mix.copies`` is how often the document is taken.  The plan is broadcast up to
     ``MAX_BROADCAST_SOURCES`` sources and joined by a shuffle beyond.
     """
-    plan = _stored(plan, "mix-plan").select(F.struct("*").alias("mix"))
-    if plan.count() <= MAX_BROADCAST_SOURCES:
-        plan = F.broadcast(plan)
-    joined = rows.join(plan, rows["source"].eqNullSafe(F.col("mix.source")))
+    plan = stored(plan, "mix-plan").select(F.struct("*").alias("mix"))
+    joined = rows.join(broadcast_if_small(plan, MAX_BROADCAST_SOURCES), rows["source"].eqNullSafe(F.col("mix.source")))
     extra = (position(rows["doc_id"]) < F.col("mix.threshold")).cast("long")
     return joined.withColumn("mix", F.col("mix").withField("copies", F.col("mix.repeats") + extra))
 
 
 def mix_documents(documents: DataFrame) -> DataFrame:
     """The mix itself: documents left out, kept once or repeated, with their own columns."""
-    sizes = _stored(document_sizes(documents), "mix-sizes")
+    sizes = stored(document_sizes(documents), "mix-sizes")
     planned = with_plan(documents, mix_plan(sizes, source_targets(sizes)))
     copies = F.explode(F.array_repeat(F.lit(1), F.col("mix.copies").cast("int")))
     return planned.where("mix.copies > 0").select(*(documents[c] for c in documents.columns), copies).drop("col")
@@ -124,7 +116,7 @@ def mix_documents(documents: DataFrame) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that the default mix takes from every document."""
-    sizes = _stored(document_sizes(read_table(spark, folder, "documents")), "mix-sizes")
+    sizes = stored(document_sizes(read_table(spark, folder, "documents")), "mix-sizes")
     return with_plan(sizes, mix_plan(sizes, source_targets(sizes))).select(
         "doc_id", "size", "mix.source_size", "mix.target", (F.col("size") * F.col("mix.copies")).alias("taken"),
         sizes["source"])

@@ -21,27 +21,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlens.llm.sketches import REGISTERS, likely_at_least, shingles, sketch_sets
+from forumlens.llm.tables import broadcast_if_small, stored
 from forumlens.llm.texts import BLOCK_BYTES, mix, read_table, text_blocks
 from forumlens.operators.graph import connected_components
-from forumlens.session import fresh_dir
 
 SIMILAR_PERCENT = 80
 BAND_ROWS = 4
 CLUSTER_MARGIN = 0.3  # hubs gather documents this far below the wanted similarity
 BLOCK_DOCUMENTS = 1000
 BLOCK_SHINGLES = 1_000_000
-MAX_BROADCAST_IDS = 1_000_000
-
-
-def _stored(frame: DataFrame, name: str) -> DataFrame:
-    path = fresh_dir(frame.sparkSession, name)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.parquet(path)
-
-
-def _hint_if_small(ids: DataFrame) -> DataFrame:
-    """Broadcast a stored table of ids if it is small; otherwise the join shuffles."""
-    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
 
 
 def sketch_text(text: Column, words: int) -> Column:
@@ -103,7 +91,7 @@ def _clusters(single: DataFrame, least: float) -> DataFrame:
                      for side in (left, right)]
         return pa.array(likely_at_least(least, *registers, left_size.to_numpy(), right_size.to_numpy()))
 
-    edges = _stored(pairs.join(sketch("a"), "a").join(sketch("b"), "b").where(
+    edges = stored(pairs.join(sketch("a"), "a").join(sketch("b"), "b").where(
         likely("registers_a", "registers_b", "size_a", "size_b")).select("a", "b"), "near-hubs")
     return connected_components(edges, "a", "b").select(
         F.col("vertex").alias("member"), F.col("component").alias("cluster"))
@@ -176,27 +164,27 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = SIMILAR
     share its component.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketches = _stored(texts.select("doc_id", sketch_text(F.col("text"), words).alias("s")).select(
+    sketches = stored(texts.select("doc_id", sketch_text(F.col("text"), words).alias("s")).select(
         "doc_id", "s.*"), "near-sketches")
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     same_set = ["n_shingles", "sign_a", "sign_b"]
-    firsts = _stored(linkable.groupBy(*same_set).agg(F.min("doc_id").alias("first")), "near-firsts")
+    firsts = stored(linkable.groupBy(*same_set).agg(F.min("doc_id").alias("first")), "near-firsts")
     single = linkable.join(firsts.select(F.col("first").alias("doc_id"), *same_set), ["doc_id", *same_set]) \
         .dropDuplicates(["doc_id"])
-    clusters = _stored(_clusters(single, percent / 100 - CLUSTER_MARGIN), "near-clusters")
+    clusters = stored(_clusters(single, percent / 100 - CLUSTER_MARGIN), "near-clusters")
 
     weights = clusters.join(firsts, F.col("member") == F.col("first")).groupBy("cluster").agg(
         F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS),
                    F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    placed = _stored(clusters.join(weights, "cluster"), "near-blocks")
+    placed = stored(clusters.join(weights, "cluster"), "near-blocks")
     mine = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
         F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: i != F.col("mine"))))
-    sets = texts.join(_hint_if_small(placed), texts["doc_id"] == placed["member"]).select(
+    sets = texts.join(broadcast_if_small(placed), texts["doc_id"] == placed["member"]).select(
         "cluster", "blocks", "doc_id", mine.alias("mine"), _shingle_set(words).alias("shingles"))
     blocks = sets.withColumn("other", other).select(
         "cluster", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"), "doc_id", "shingles")
-    links = _stored(blocks.repartition("cluster", "i", "j").sortWithinPartitions("cluster", "i", "j").mapInArrow(
+    links = stored(blocks.repartition("cluster", "i", "j").sortWithinPartitions("cluster", "i", "j").mapInArrow(
         _link_blocks(percent), "a long, b long"), "near-links")
     components = connected_components(links, "a", "b")
     classes = firsts.join(components, F.col("first") == F.col("vertex"), "left").select(
@@ -208,9 +196,9 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = SIMILAR
 
 def drop_near_duplicates(documents: DataFrame, words: int = 5, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """Keep the document with the smallest id of each component, and all rows without an id."""
-    extra = _stored(near_duplicates(documents, words, percent).where("doc_id <> component_id").select(
+    extra = stored(near_duplicates(documents, words, percent).where("doc_id <> component_id").select(
         F.col("doc_id").alias("extra_id")).distinct(), "near-extra")
-    return documents.join(_hint_if_small(extra), documents["doc_id"] == extra["extra_id"], "left_anti")
+    return documents.join(broadcast_if_small(extra), documents["doc_id"] == extra["extra_id"], "left_anti")
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
