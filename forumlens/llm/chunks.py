@@ -9,7 +9,7 @@ leaves only new ones to be encoded.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 _CUT = re.compile(r"(?<=\S) ")
 _BLANK_AFTER_SPACE = re.compile(r" \s")
@@ -35,7 +35,7 @@ class ChunkMemo:
     """
 
     def __init__(self, encode_chunks: Callable[[list[str], list[str]], tuple[list[bytes], list[bytes]]],
-                 size: int = 400_000):
+                 size: int = 250_000):
         self._encode, self._size, self._known = encode_chunks, size, {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -55,15 +55,3 @@ class ChunkMemo:
                 del known[part]
         return result
 
-
-def in_groups(texts: list[str], characters: int = 1 << 21) -> Iterator[list[str]]:
-    """Cut a list of texts into runs of about so many characters."""
-    group, held = [], 0
-    for text in texts:
-        group.append(text)
-        held += len(text)
-        if held >= characters:
-            yield group
-            group, held = [], 0
-    if group:
-        yield group

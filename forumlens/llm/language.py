@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlens.llm.samples import bounded_sample, held_out
-from forumlens.llm.texts import Texts, read_table, text_blocks
+from forumlens.llm.texts import Texts, read_table, slices, text_blocks
 
 UNKNOWN = "und"
 # Families of languages by ISO 639-1 code; a language without an entry is its own family.
@@ -31,7 +31,7 @@ FAMILIES = {
 FAMILY_OF = {language: family for family, members in FAMILIES.items() for language in members}
 
 GRAMS = 1 << 13
-TRAINING_DOCUMENTS = 4000
+TRAINING_DOCUMENTS = 2000
 TRAINING_CHARACTERS = 3000
 SHARPNESS = 3.0  # turns a margin into a probability
 
@@ -83,9 +83,10 @@ class LanguageModel:
             np.bincount(np.repeat(np.arange(len(block)), np.diff(block.offsets)) * (GRAMS + 1) + gram_codes(block),
                         minlength=len(block) * (GRAMS + 1)).reshape(len(block), -1)[:, :GRAMS].astype(np.float32)
             for block in text_blocks(column)]) if texts else np.zeros((0, GRAMS), np.float32)
-        shares = counts / np.maximum(counts.sum(1, keepdims=True), 1)
-        scale = 1 / np.sqrt(shares.mean(0) + 1e-5) if texts else np.ones(GRAMS)
-        rows = (shares * scale).astype(np.float32)
+        rows = counts  # scaled in place: this is the largest array of the training
+        rows /= np.maximum(rows.sum(1, keepdims=True), 1)
+        scale = (1 / np.sqrt(rows.mean(0) + 1e-5)).astype(np.float32) if texts else np.ones(GRAMS, np.float32)
+        rows *= scale
         spoken = np.array(languages, object)
         family = np.array([FAMILY_OF.get(language, language) for language in languages], object)
         self.duels: list[tuple[str, str]] = []
@@ -113,7 +114,7 @@ class LanguageModel:
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Language and score of every text, whatever it holds."""
         names, scores = [], []
-        for block in text_blocks(pc.utf8_lower(texts.fill_null(""))):
+        for block in (block for part in slices(texts) for block in text_blocks(pc.utf8_lower(part))):
             codes = gram_codes(block)
             length = np.maximum(block.per_document(codes < GRAMS), 1)
             chance = {duel: 1 / (1 + np.exp(-SHARPNESS * np.clip(block.per_document(w[codes]) / length, -9, 9)))

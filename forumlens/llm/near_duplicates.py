@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from forumlens.llm.sketches import REGISTERS, likely_at_least, shingles, sketch_sets
 from forumlens.llm.tables import broadcast_if_small, stored
-from forumlens.llm.texts import BLOCK_BYTES, mix, read_table, text_blocks
+from forumlens.llm.texts import mix, read_table, text_blocks
 from forumlens.operators.graph import connected_components
 
 SIMILAR_PERCENT = 80
@@ -37,16 +37,17 @@ def sketch_text(text: Column, words: int) -> Column:
 
     @F.arrow_udf("struct<n_shingles: long, sign_a: long, sign_b: long, registers: binary, bands: array<long>>")
     def run(texts: pa.Array) -> pa.Array:
-        parts = []
-        for block in text_blocks(texts, 4 * BLOCK_BYTES):
-            elements, sizes = shingles(block, words)
+        parts, found = [], [shingles(block, words) for block in text_blocks(texts)]
+        # Small sets take as many steps together as alone, so several blocks go at once.
+        for first in range(0, len(found), 8):
+            elements, sizes = (np.concatenate(part) for part in zip(*found[first:first + 8]))
             bounds = np.concatenate([[0], np.cumsum(sizes)])
             signs = []
             for salt in (1, 2):
                 sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(elements + np.uint64(salt)), dtype=np.uint64)])
                 signs.append((sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64))
             registers = sketch_sets(elements, sizes)
-            rows = registers.reshape(len(block), -1, BAND_ROWS).astype(np.uint64)
+            rows = registers.reshape(len(sizes), -1, BAND_ROWS).astype(np.uint64)
             keys = np.broadcast_to(np.arange(rows.shape[1], dtype=np.uint64), rows.shape[:2])
             for i in range(BAND_ROWS):
                 keys = mix(keys * np.uint64(1 << 17) + rows[:, :, i])

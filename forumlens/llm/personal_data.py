@@ -14,11 +14,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlens.llm.tagger import PADDING, Tagger, character_codes
-from forumlens.llm.texts import read_table
+from forumlens.llm.texts import read_table, text_groups
 
 KINDS = ("email", "ip", "card", "phone")
 SECRET = "secret"
@@ -201,7 +202,7 @@ def personal_data(text: Column, tagger: Tagger) -> Column:
 
     @F.arrow_udf(f"struct<base: {span}, added: {span}>")
     def run(texts: pa.Array) -> pa.Array:
-        found = find_spans(texts.fill_null("").to_pylist(), tagger)
+        found = [both for group in text_groups(texts) for both in find_spans(group, tagger)]
         as_rows = lambda side: pa.array(
             [[{"kind": k, "start": a, "end": b} for k, a, b in both[side]] for both in found], kind)
         return pa.StructArray.from_arrays([as_rows(0), as_rows(1)], ["base", "added"])
@@ -214,15 +215,16 @@ def redact(text: Column, tagger: Tagger) -> Column:
 
     @F.arrow_udf("string")
     def run(texts: pa.Array) -> pa.Array:
-        values, result = texts.to_pylist(), []
-        for value, (base, added) in zip(values, find_spans([v or "" for v in values], tagger)):
-            place, parts = 0, []
-            for kind, start, end in sorted(base + added, key=lambda span: span[1]):
-                if start >= place:
-                    parts += [value[place:start], f"<{kind}>"]
-                place = max(place, end)
-            result.append(value if not parts else "".join([*parts, value[place:]]))
-        return pa.array(result, pa.string())
+        result = []
+        for group in text_groups(texts):
+            for value, (base, added) in zip(group, find_spans(group, tagger)):
+                place, parts = 0, []
+                for kind, start, end in sorted(base + added, key=lambda span: span[1]):
+                    if start >= place:
+                        parts += [value[place:start], f"<{kind}>"]
+                    place = max(place, end)
+                result.append("".join([*parts, value[place:]]))
+        return pc.if_else(texts.is_null(), None, pa.array(result, pa.string()))
 
     return run(text)
 

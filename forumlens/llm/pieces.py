@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from forumlens.llm.chunks import LONG_CHUNK, ChunkMemo, in_groups
-from forumlens.llm.texts import read_table
+from forumlens.llm.chunks import LONG_CHUNK, ChunkMemo
+from forumlens.llm.texts import read_table, text_groups
 
 SPACE = "▁"
 NO_PAIR = np.iinfo(np.int32).max
@@ -209,7 +209,7 @@ def encode_and_decode(text: Column, model_path: str) -> Column:
     def run(texts: pa.Array) -> pa.Array:
         codec = _codec(model)
         ids, decoded = [], []
-        for group in in_groups(texts.fill_null("").to_pylist()):
+        for group in text_groups(texts):
             encoded = codec.encode(group)
             ids.append(pa.array(encoded, pa.binary()))
             decoded.append(pa.array([codec.decode(one) for one in encoded], pa.string()))

@@ -29,8 +29,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from forumlens.llm.chunks import ChunkMemo, in_groups
-from forumlens.llm.texts import read_table
+from forumlens.llm.chunks import ChunkMemo
+from forumlens.llm.texts import read_table, text_groups
 from forumlens.session import fresh_dir
 
 HEADER = 8
@@ -125,7 +125,7 @@ def write_records(documents: DataFrame, folder: str, tokenizer_path: str, end_id
                 sink = store.open_output_stream(f"{where}/{name}")
                 sink.write(b"TOKENS" + bytes([tokenizer.width, 0]))
             sizes = []
-            for group in in_groups(batch.column(1).fill_null("").to_pylist()):
+            for group in text_groups(batch.column(1)):
                 encoded = [ids + end for ids in tokenizer.encode(group)]
                 sink.write(b"".join(map(frame, encoded)))
                 sizes += map(len, encoded)

@@ -30,8 +30,23 @@ _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.
 _powers: dict[str, np.ndarray] = {}
 
 
+BATCH_ROWS = 1000
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session send at most ``BATCH_ROWS`` rows at once to Python.
+
+    Spark's default suits short rows.  Ten thousand documents at once would take memory
+    several times over, in the executor's buffers and in each of its Python workers.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, str(BATCH_ROWS))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The stored table ``name`` below ``folder``."""
+    """The stored table ``name`` below ``folder``, for operators that read it in Python."""
+    bound_batches(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
@@ -49,7 +64,7 @@ def _power_table(kind: str, base: int, length: int) -> np.ndarray:
         table = np.full(max(length, BLOCK_BYTES + 1), base, np.uint64)
         table[0] = 1
         np.multiply.accumulate(table, out=table)
-        if length <= 8 * BLOCK_BYTES:
+        if length <= 2 * BLOCK_BYTES:
             _powers[kind] = table
     return table[:length]
 
@@ -119,17 +134,36 @@ class Texts:
         return mix(self.rolling.of(*self.words))
 
 
+def slices(column: pa.Array, rows: int = 1000) -> Iterator[pa.Array]:
+    """Short slices of a string column, NULL as empty text, so that copies of them stay small."""
+    for first in range(0, len(column), rows):
+        yield column.slice(first, rows).cast(pa.large_string()).fill_null("")
+    pa.default_memory_pool().release_unused()
+
+
+def text_groups(column: pa.Array, characters: int = 1 << 20) -> Iterator[list[str]]:
+    """The texts of a column as Python strings, in lists of about so many characters."""
+    group, held = [], 0
+    for part in slices(column):
+        for text in part:
+            group.append(text.as_py())
+            held += len(group[-1])
+            if held >= characters:
+                yield group
+                group, held = [], 0
+    if group:
+        yield group
+
+
 def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Texts]:
     """Cut a string column into blocks of documents; NULL counts as empty text."""
-    column = column.cast(pa.large_string()).fill_null("")
-    if not len(column):
-        return
-    _, offsets, data = column.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1]
-    data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
-    first = 0
-    while first < len(column):
-        last = int(np.searchsorted(offsets, offsets[first] + block_bytes, "right")) - 1
-        last = min(max(last, first + 1), len(column))
-        yield Texts(data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
-        first = last
+    for part in slices(column):
+        _, offsets, data = part.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[part.offset:part.offset + len(part) + 1]
+        data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
+        first = 0
+        while first < len(part):
+            last = int(np.searchsorted(offsets, offsets[first] + block_bytes, "right")) - 1
+            last = min(max(last, first + 1), len(part))
+            yield Texts(data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
+            first = last
