@@ -14,22 +14,25 @@ from pyspark.sql import functions as F
 
 from forumlens.llm import language, mixing, near_duplicates, personal_data, pieces
 from forumlens.llm.tables import stored
-from forumlens.llm.texts import read_table
+from forumlens.llm.texts import bound_batches, read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that can be told; texts without any letter go."""
+    bound_batches(spark)
     model = language.fit_language_model(docs)
     return docs.where(language.detect_language(F.col("text"), model)["lang"] != language.UNKNOWN)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of copies: five-word shingles, similarity 0.8 or more."""
+    bound_batches(spark)
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data and secrets replaced by the name of their kind."""
+    bound_batches(spark)
     masked = docs.withColumn("text", personal_data.redact(F.col("text"), personal_data.fit_tagger(docs)))
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
@@ -41,6 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each document."""
+    bound_batches(spark)
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     coded = docs.select("doc_id", "source", pieces.encode_and_decode(F.col("text"), model).alias("coded"))
     return coded.select("doc_id", "source", F.col("coded.ids").alias("ids"),
