@@ -23,7 +23,9 @@ def cut(text: str) -> list[str]:
     """
     if not text:
         return []
-    return _CUT.split(text) if _BLANK_AFTER_SPACE.search(text) else text.split(" ")
+    if text[0] == " " or _BLANK_AFTER_SPACE.search(text):
+        return _CUT.split(text)
+    return text.split(" ")
 
 
 class ChunkMemo:

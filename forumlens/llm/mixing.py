@@ -68,7 +68,7 @@ def mix_plan(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     A document is taken ``repeats`` times, and once more if its :func:`position` is below
     ``threshold``.
     """
-    ratio = F.floor(F.col("target") / F.col("source_size") + 1e-9)
+    ratio = F.floor(F.try_divide("target", "source_size") + 1e-9)
     plan = targets.withColumn("repeats", F.coalesce(ratio, F.lit(0)).cast("long"))
     edges = plan.select("source", F.lit(0).cast("long").alias("bucket"),
                         (F.col("target") - F.col("repeats") * F.col("source_size")).alias("budget"))
