@@ -36,7 +36,7 @@ def parse_timestamp(text: Column | str, strict: bool = False, what: str = "date"
 
 def year_text(ts: Column | str) -> Column:
     """The calendar year as four-digit text, e.g. '2017'; NULL stays NULL."""
-    return F.date_format(_col(ts), "yyyy")
+    return F.lpad(F.year(_col(ts)).cast("string"), 4, "0")
 
 
 def year_int(ts: Column | str) -> Column:
@@ -45,7 +45,7 @@ def year_int(ts: Column | str) -> Column:
 
 def day_text(ts: Column | str) -> Column:
     """The calendar day as 'yyyy-MM-dd'."""
-    return F.date_format(_col(ts), "yyyy-MM-dd")
+    return _col(ts).cast("date").cast("string")
 
 
 def period_label(ts: Column | str, during: tuple[int, int] = DURING_YEARS,
@@ -59,4 +59,9 @@ def period_label(ts: Column | str, during: tuple[int, int] = DURING_YEARS,
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """``end - start`` in seconds, fractional; negative when ``end`` is earlier."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(1_000_000.0)
+    return exact_seconds_between(start, end).cast("double")
+
+
+def exact_seconds_between(start: Column | str, end: Column | str) -> Column:
+    """``end - start`` in seconds as a decimal with microseconds, straight from the wall clocks."""
+    return (_col(end) - _col(start)).cast("interval second").cast("decimal(18,6)")

@@ -7,7 +7,6 @@ folder below the session's working folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,7 @@ from forumlens import __version__
 from forumlens.plans import analyses, approx, equivalence, graphs, model, operations, quality, reports
 from forumlens.plans.sql_forms import run_sql
 from forumlens.session import fresh_dir, work_dir
-from forumlens.sources.sinks import write_table
+from forumlens.sources.sinks import files_fingerprint, write_table
 from forumlens.sources.tables import Forum
 
 
@@ -150,13 +149,13 @@ def repeated_rows_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def clean_votes_path(spark: SparkSession, base: str) -> str:
-    """Where the clean votes of one input folder are stored: the same path on every run."""
-    digest = hashlib.sha1(os.path.abspath(base).encode()).hexdigest()[:16]
+    """Where the clean votes of these very vote files are stored; new or changed files give a new path."""
+    digest = files_fingerprint(spark, f"{base.rstrip('/')}/votes.parquet")
     return os.path.join(work_dir(spark), "clean-votes", f"v{__version__}-{digest}")
 
 
 def dedup_votes(spark: SparkSession, base: str) -> DataFrame:
-    """Votes with one row per Id, stored once per input folder; a rerun writes nothing twice."""
+    """Votes with one row per Id, stored once per state of the input; a rerun writes nothing twice."""
     return quality.write_clean_votes(spark, Forum(spark, base).votes, clean_votes_path(spark, base))
 
 

@@ -1,6 +1,6 @@
 """Approximate answers in bounded memory: distinct counts, quantiles and heavy hitters.
 
-Distinct counts use HyperLogLog++ sketches and quantiles Greenwald-Khanna summaries, both
+Distinct counts use HyperLogLog sketches and quantiles Greenwald-Khanna summaries, both
 merged map-side, so neither a hot year nor a hot day collects its rows in one place.
 """
 
@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlens.functions.dates import year_int
-from forumlens.operators.sketches import heavy_hitters
 
-# Relative standard error of the distinct-count sketches: 1 %, so a 5 % error bound sits
-# beyond four standard errors.
-DISTINCT_RSD = 0.01
+# Distinct-count sketches have 2^14 registers, for a standard error below 1 %; small counts
+# are exact.
+DISTINCT_LOG_SIZE = 14
+# Posts that the frequent-items sketch follows at a time.
+TRACKED_POSTS = 10_000
 # Rank accuracy of the quantile summaries: the rank error is at most 1/10000 of the rows.
 QUANTILE_ACCURACY = 10_000
 
@@ -23,7 +24,7 @@ def approx_distinct_commenters_per_year(comments: DataFrame) -> DataFrame:
     """Estimated distinct commenting users per year."""
     return (comments.where(F.col("CreationDate").isNotNull() & F.col("UserId").isNotNull())
             .groupBy(year_int("CreationDate").alias("Year"))
-            .agg(F.approx_count_distinct("UserId", DISTINCT_RSD).alias("Commenters"))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("UserId", DISTINCT_LOG_SIZE)).alias("Commenters"))
             .orderBy("Year"))
 
 
@@ -39,15 +40,23 @@ def approx_view_quantiles_per_year(posts: DataFrame) -> DataFrame:
             .orderBy("Year"))
 
 
-def approx_heavy_voted_posts(votes: DataFrame, support: float = 0.005,
-                             tolerance: float = 0.001) -> DataFrame:
-    """Posts drawing at least ``support`` of all votes, with estimated counts and shares."""
-    return heavy_hitters(votes, "PostId", support=support, tolerance=tolerance,
-                         count_col="Votes", share_col="Share")
+def approx_heavy_voted_posts(votes: DataFrame, support: float = 0.005) -> DataFrame:
+    """Posts drawing at least about ``support`` of all votes, with estimated counts and shares.
+
+    Spark's frequent-items sketch keeps up to ``TRACKED_POSTS`` candidates in one pass.  The
+    cut lies a tenth below ``support``, so an estimate slightly too low loses no post.
+    """
+    wanted = int(1.25 / support)
+    summary = votes.agg(F.count(F.lit(1)).alias("n"), F.expr(
+        f"approx_top_k(PostId, {wanted}, {TRACKED_POSTS}) FILTER (WHERE PostId IS NOT NULL)").alias("top"))
+    return (summary.select("n", F.explode("top").alias("t"))
+            .where(F.col("t.count") >= 0.9 * support * F.col("n"))
+            .select(F.col("t.item").alias("PostId"), F.col("t.count").alias("Votes"),
+                    (F.col("t.count") / F.col("n")).alias("Share")))
 
 
 def approx_distinct_voted_posts_per_day(votes: DataFrame) -> DataFrame:
     """Estimated distinct voted posts per calendar day."""
     return (votes.where(F.col("CreationDate").isNotNull())
             .groupBy(F.to_date("CreationDate").alias("Day"))
-            .agg(F.approx_count_distinct("PostId", DISTINCT_RSD).alias("Posts")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("PostId", DISTINCT_LOG_SIZE)).alias("Posts")))

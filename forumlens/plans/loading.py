@@ -7,21 +7,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from forumlens.schemas import FORUM_TABLES, LOADED
-from forumlens.sources.csv import load_table_csv, read_csv
+from forumlens.sources.csv import has_line_breaks, load_table_csv, read_csv
 from forumlens.sources.sinks import TableExistsError, path_exists, write_table
 
 
 def load_csv(spark: SparkSession, table: str, csv_path: str, target: str,
-             strict: bool = False) -> DataFrame:
+             strict: bool = False, multi_line: bool | None = None) -> DataFrame:
     """Load one table's CSV export into a typed table at ``target``, registered as ``table``.
 
-    Fails if ``target`` already holds a table.
+    Fails if ``target`` already holds a table.  Turn ``multi_line`` off for exports without line
+    breaks inside fields: their files can be split over tasks.  Votes and badges have none.
     """
-    return load_table_csv(spark, table, csv_path, target, strict=strict)
+    return load_table_csv(spark, table, csv_path, target, strict=strict, multi_line=multi_line)
 
 
 def load_forum_dump(spark: SparkSession, exports: dict[str, str], target_dir: str,
-                    strict: bool = False, resume: bool = False) -> DataFrame:
+                    strict: bool = False, resume: bool = False,
+                    multi_line: bool | None = None) -> DataFrame:
     """Load all five CSV exports into typed tables below ``target_dir`` in one run.
 
     Each table is published whole or not at all.  An existing table is an error, checked
@@ -38,7 +40,8 @@ def load_forum_dump(spark: SparkSession, exports: dict[str, str], target_dir: st
         raise TableExistsError(f"tables already exist: {', '.join(existing)}")
     loaded = []
     for name in FORUM_TABLES:
-        frame = read_csv(spark, exports[name], LOADED[name], strict=strict)
+        breaks = has_line_breaks(name) if multi_line is None else multi_line
+        frame = read_csv(spark, exports[name], LOADED[name], strict=strict, multi_line=breaks)
         write_table(frame, targets[name], if_exists="skip" if resume else "error")
         stored = spark.read.schema(LOADED[name]).parquet(targets[name])
         stored.createOrReplaceTempView(name)

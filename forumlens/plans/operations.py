@@ -159,7 +159,9 @@ def sort_multi_key(votes: DataFrame) -> DataFrame:
 
 def parse_timestamp_text(posts: DataFrame) -> DataFrame:
     """Post creation times written as ISO text and parsed back, zone-free."""
-    text = F.date_format("CreationDate", "yyyy-MM-dd'T'HH:mm:ss.SSS")
+    written = F.col("CreationDate").cast("string")  # the fraction is left out when it is zero
+    text = F.concat(F.substring(written, 1, 10), F.lit("T"), F.substring(written, 12, 8), F.lit("."),
+                    F.rpad(F.substring(written, 21, 3), 3, "0"))
     return posts.select("Id", text.alias("Text"), parse_timestamp(text).alias("Parsed"))
 
 

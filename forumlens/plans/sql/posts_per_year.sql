@@ -1,5 +1,5 @@
 -- Posts of every type per calendar year; undated posts form one NULL year.
-SELECT date_format(CreationDate, 'yyyy') AS Year, COUNT(*) AS TotalNumber
+SELECT lpad(CAST(year(CreationDate) AS STRING), 4, '0') AS Year, COUNT(*) AS TotalNumber
 FROM posts
-GROUP BY date_format(CreationDate, 'yyyy')
+GROUP BY lpad(CAST(year(CreationDate) AS STRING), 4, '0')
 ORDER BY Year ASC NULLS FIRST

@@ -16,7 +16,7 @@ WITH periods AS (
   FROM periods
   GROUP BY PostId
 )
-SELECT p.Title, date_format(p.CreationDate, 'yyyy-MM-dd') AS Date, v.*
+SELECT p.Title, CAST(CAST(p.CreationDate AS DATE) AS STRING) AS Date, v.*
 FROM posts p
 JOIN per_post v ON p.Id = v.PostId
 WHERE p.Title IS NOT NULL AND p.Title <> '' AND v.DuringCOVIDVotes > 0

@@ -90,15 +90,22 @@ def infer_csv(spark: SparkSession, path: str | list[str], multi_line: bool = Tru
         for f in frame.schema.fields])
 
 
+def has_line_breaks(table: str) -> bool:
+    """Whether a forum table holds free text; the files of the others can be split by line."""
+    return table not in ("votes", "badges")
+
+
 def load_table_csv(spark: SparkSession, table: str, csv_path: str, target: str,
-                   strict: bool = False, view: str | None = None) -> DataFrame:
+                   strict: bool = False, view: str | None = None,
+                   multi_line: bool | None = None) -> DataFrame:
     """Load one forum table from its CSV export, store it as Parquet and register it.
 
     The stored table is written whole or not at all and an existing table at ``target``
     is an error.  Returns the stored table, registered as a temporary view named ``view``
-    (by default the table name).
+    (by default the table name).  ``multi_line`` is on for tables with free text unless given.
     """
-    frame = read_csv(spark, csv_path, LOADED[table], strict=strict)
+    multi_line = has_line_breaks(table) if multi_line is None else multi_line
+    frame = read_csv(spark, csv_path, LOADED[table], strict=strict, multi_line=multi_line)
     write_table(frame, target, if_exists="error")
     stored = spark.read.schema(LOADED[table]).parquet(target)
     stored.createOrReplaceTempView(view or table)

@@ -8,6 +8,7 @@ second run can never double a table or overwrite a complete one.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -30,6 +31,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def files_fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of all files below ``path``: qualified names, sizes and modification times."""
+    _, hpath, fs, _ = _hadoop(spark, path)
+    found, files = [], fs.listFiles(hpath, True)
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:24]
+
+
 def _publish(spark: SparkSession, staging: str, final: str) -> bool:
     """Rename ``staging`` to ``final`` atomically; False if ``final`` already exists."""
     jvm, src, _, conf = _hadoop(spark, staging)

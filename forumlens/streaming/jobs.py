@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forumlens.functions.dates import exact_seconds_between
 from forumlens.operators.ranking import top_k
 from forumlens.plans import analyses
 from forumlens.schemas import STORED
@@ -83,9 +84,8 @@ def _run_update(aggregated: DataFrame, paths: StreamPaths, sink: ChangelogSink,
 
 def event_instant(ts: str) -> F.Column:
     """A wall-clock ``timestamp_ntz`` as the same wall clock in UTC, for event-time windows."""
-    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
-                              F.col(ts))
-    return F.timestamp_micros(micros)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_micros((exact_seconds_between(epoch, ts) * 1_000_000).cast("long"))
 
 
 def posts_per_year_stream(spark: SparkSession, paths: StreamPaths,

@@ -19,6 +19,7 @@ from forumlens.session import build_session
 TEST_DATA_DIR = os.environ["TEST_DATA_DIR"]
 SMALL = os.path.join(TEST_DATA_DIR, "sf0.001")
 MEDIUM = os.path.join(TEST_DATA_DIR, "sf0.01")
+LARGE = os.path.join(TEST_DATA_DIR, "sf0.1")
 ODD = os.path.join(TEST_DATA_DIR, "odd")
 
 

@@ -7,6 +7,7 @@ from datetime import datetime
 
 import pytest
 
+from forumlens.sources.csv import load_table_csv
 from forumlens.plans.loading import load_csv, load_forum_dump
 from forumlens.schemas import LOADED
 from forumlens.sources.csv import MissingColumnsError, infer_csv, read_csv
@@ -110,3 +111,18 @@ def test_inferred_types_are_zone_free(spark, scratch):
     assert rows[1].CreationDate == datetime(2019, 12, 31, 23, 59, 59, 999000)
     assert rows[1].Title == 'a "b"' and rows[2].Title is None and rows[2].Score is None
     assert spark.conf.get("spark.sql.timestampType", None) in (None, "TIMESTAMP_LTZ")
+
+
+def test_votes_file_is_split_over_tasks(spark, scratch):
+    rows = spark.range(60000).selectExpr(
+        "id AS PostId", "2 AS VoteTypeId", "CAST(NULL AS INT) AS UserId",
+        "CAST(NULL AS INT) AS BountyAmount", "'2020-01-01T00:00:00.000' AS CreationDate")
+    rows.coalesce(1).write.option("header", True).csv(f"{scratch}/votes")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "500k")
+        frame = load_table_csv(spark, "votes", f"{scratch}/votes", f"{scratch}/table")
+        written = [f for f in os.listdir(f"{scratch}/table") if f.startswith("part-")]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(written) > 1 and frame.select("PostId").distinct().count() == 60000

@@ -8,6 +8,9 @@ from datetime import datetime
 
 import pytest
 
+from pyspark.sql import functions as F
+from forumlens.functions import dates
+from forumlens.plans import operations
 from forumlens.plans import analyses
 from forumlens.plans.equivalence import dataframe_forms
 from forumlens.plans.sql_forms import ANALYSES, run_sql
@@ -120,3 +123,23 @@ def test_results_survive_repartitioning(tables):
     spread = {name: frame.repartition(7) for name, frame in tables.items()}
     for name, frame in dataframe_forms(spread).items():
         assert equals(frame, dataframe_forms(tables)[name], ordered=True), name
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Pacific/Apia"])
+def test_dates_and_delays_do_not_depend_on_session_zone(spark, zone):
+    # Wall-clock times that some zones skip: an hour in New York, a whole day in Apia.
+    df = spark.createDataFrame([("2019-03-10 01:50:00", "2019-03-10 02:30:00.5"),
+                                ("2011-12-29 23:00:00", "2011-12-30 12:00:00")], "a string, b string").select(
+        F.col("a").cast("timestamp_ntz").alias("a"), F.col("b").cast("timestamp_ntz").alias("CreationDate"),
+        F.lit(1).alias("Id"))
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        got = df.select(dates.year_text("CreationDate"), dates.day_text("CreationDate"),
+                        dates.seconds_between("a", "CreationDate")).collect()
+        texts = [row.Text for row in operations.parse_timestamp_text(df).collect()]
+        assert operations.parse_timestamp_text(df).where(F.col("Parsed").isNull()).isEmpty()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert [tuple(row) for row in got] == [("2019", "2019-03-10", 2400.5), ("2011", "2011-12-30", 46800.0)]
+    assert texts == ["2019-03-10T02:30:00.500", "2011-12-30T12:00:00.000"]

@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from forumlens import jobs
 from forumlens.operators.compare import equals
 from forumlens.plans import quality
 from forumlens.sources.sinks import TableExistsError, write_table
@@ -36,6 +37,18 @@ def test_clean_votes_rerun_writes_nothing_twice(spark, scratch):
     assert equals(quality.dedup_votes(votes), votes.distinct())
 
 
+def test_clean_votes_follow_new_files(spark, scratch):
+    votes = Forum(spark, ODD).votes
+    votes.limit(100).write.parquet(f"{scratch}/votes.parquet")
+    first = jobs.dedup_votes(spark, scratch)
+    assert first.count() == votes.limit(100).select("Id").distinct().count()
+    path = jobs.clean_votes_path(spark, scratch)
+    jobs.dedup_votes(spark, scratch)
+    assert jobs.clean_votes_path(spark, scratch) == path
+    votes.write.mode("append").parquet(f"{scratch}/votes.parquet")
+    assert jobs.dedup_votes(spark, scratch).count() == votes.select("Id").distinct().count()
+
+
 @pytest.mark.parametrize("bound", [quality.MAX_BROADCAST_VALUES, 0])
 def test_orphan_rows_agree_with_report(spark, bound):
     tables = Forum(spark, ODD).tables()
