@@ -34,6 +34,7 @@ from forumlens.llm.texts import read_table, text_groups
 from forumlens.session import fresh_dir
 
 HEADER = 8
+SPACE = "Ġ"
 FRAME = 16  # bytes of a record besides its payload
 
 
@@ -69,13 +70,24 @@ class ByteTokenizer:
         if self.tokenizer.normalizer is not None or "ByteLevel" not in repr(self.tokenizer.pre_tokenizer):
             raise ValueError("expected a byte-level tokenizer without normalisation")
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self.memo = ChunkMemo(lambda firsts, others: (self._new(firsts), self._new([" " + c for c in others])))
+        self.memo = ChunkMemo(lambda firsts, others: (self._new(firsts), self._new([" " + c for c in others])),
+                              size=600_000)
 
     def _new(self, chunks: list[str]) -> list[bytes]:
         split, model = self.tokenizer.pre_tokenizer.pre_tokenize_str, self.tokenizer.model.tokenize
         kind = "H" if self.width == 2 else "I"
-        return [array(kind, [token.id for word, _ in split(chunk) for token in model(word)]).tobytes()
-                for chunk in chunks]
+        words: dict[str, bytes] = {}  # a word with other punctuation behind it is often new as well
+        result = []
+        for chunk in chunks:
+            # Plain letters after a space are one word to the tokenizer, which writes the space as below.
+            plain = chunk[1:].isalpha() and chunk.isascii() and chunk[0] == " "
+            ids = []
+            for word in (SPACE + chunk[1:],) if plain else [word for word, _ in split(chunk)]:
+                if word not in words:
+                    words[word] = array(kind, [token.id for token in model(word)]).tobytes()
+                ids.append(words[word])
+            result.append(b"".join(ids))
+        return result
 
     def encode(self, texts: list[str]) -> list[bytes]:
         return self.memo.encode(texts)
