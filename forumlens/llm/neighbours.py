@@ -26,6 +26,7 @@ MAX_LEAVES = 4096
 BRANCHES = 8
 BLOCK_ROWS = 4000
 CALIBRATION_QUERIES = 300
+HELD_QUERIES = 50_000
 
 
 def _split(rows: np.ndarray, branches: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
@@ -119,12 +120,22 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 
 def _search_blocks(k: int):
-    """Compare queries with the vectors of their block; a block's vectors arrive before its queries."""
+    """Compare queries with the vectors of their block; a block's vectors arrive before its queries.
+
+    A task searches several blocks and hands on the best ``k`` of each query over all of them.
+    """
+
+    def emit(best: dict[int, list[tuple[float, int]]]) -> pa.RecordBatch:
+        found = [(query, vec_id, -score) for query, near in best.items() for score, vec_id in near]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], ["query_id", "vec_id", "score"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, ids, rows = None, [], []
-        known = None
+        known, best = None, {}
         for batch in batches:
+            if len(best) > HELD_QUERIES:
+                yield emit(best)
+                best = {}
             leaf, part, asks, row_ids = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(4))
             vectors = _matrix(batch.column(4))
             cuts = np.flatnonzero((np.diff(leaf) != 0) | (np.diff(part) != 0) | (np.diff(asks.astype(int)) != 0)) + 1
@@ -147,16 +158,16 @@ def _search_blocks(k: int):
                     # Not a matrix product: equal vectors must get equal scores for ties to hold.
                     scores = np.einsum("ij,kj->ik", some, known[1])
                     scores /= np.sqrt(np.einsum("ij,ij->i", some, some))[:, None] * lengths
-                    found = []
                     for query, score in zip(row_ids[start:start + len(some)].tolist(), scores):
                         score[known[0] == query] = -np.inf
                         least = np.partition(score, -k)[-k] if len(score) > k else -np.inf
                         near = np.flatnonzero((score >= least) & (score > -np.inf))
                         near = near[np.lexsort((known[0][near], -score[near]))[:k]]
-                        found += [(query, int(known[0][i]), float(score[i])) for i in near]
-                    if found:
-                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)],
-                                                         ["query_id", "vec_id", "score"])
+                        if len(near):
+                            near = zip((-score[near]).tolist(), known[0][near].tolist())
+                            best[query] = sorted([*best.get(query, ()), *near])[:k]
+        if best:
+            yield emit(best)
 
     return run
 
