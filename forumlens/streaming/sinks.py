@@ -11,8 +11,8 @@ the batch's DataFrame runs.
 
 Every ``compact_every`` batches the latest row per key is also published as a snapshot,
 ``<path>/snapshots/upto=<n>``.  The current result (:func:`read_latest`) is the newest
-snapshot plus the batches after it, latest row per key; the log folders of later batches
-are picked by partition pruning, so reading stays bounded however long the stream runs.
+snapshot plus the batches after it, latest row per key.  Only the folders of those later
+batches are opened; older ones stay as a record and cost a reader one folder listing.
 """
 
 from __future__ import annotations
@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from forumlens.sources.sinks import path_exists, write_table
 
 BATCH = "batch_id"
-_SNAPSHOT = re.compile(r"^upto=(\d+)$")
 
 
 def batch_path(path: str, batch_id: int) -> str:
@@ -42,16 +41,14 @@ def _snapshots(path: str) -> str:
     return os.path.join(path, "snapshots")
 
 
-def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
-    folder = _snapshots(path)
+def _numbers(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """The n of all sub-folders named ``<prefix>=<n>``, ascending."""
     if not path_exists(spark, folder):
-        return None
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+        return []
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(folder)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    found = [int(m.group(1)) for status in fs.listStatus(hpath)
-             if (m := _SNAPSHOT.match(status.getPath().getName()))]
-    return max(found) if found else None
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    return sorted(int(m.group(1)) for name in names if (m := re.fullmatch(rf"{prefix}=(\d+)", name)))
 
 
 class ChangelogSink:
@@ -87,11 +84,16 @@ class ChangelogSink:
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """The current value of every key: its row from the latest batch that changed it."""
     keys = list(keys)
-    log = spark.read.parquet(_log(path))
-    upto = _latest_snapshot(spark, path)
-    if upto is not None:
-        snapshot = spark.read.parquet(os.path.join(_snapshots(path), f"upto={upto}"))
-        log = snapshot.unionByName(log.where(F.col(BATCH) > upto).select(*snapshot.columns))
+    snapshots = _numbers(spark, _snapshots(path), "upto")
+    if not snapshots:
+        log = spark.read.parquet(_log(path))
+    else:
+        upto = snapshots[-1]
+        log = spark.read.parquet(os.path.join(_snapshots(path), f"upto={upto}"))
+        later = [batch_path(_log(path), n) for n in _numbers(spark, _log(path), BATCH) if n > upto]
+        if later:
+            changes = spark.read.option("basePath", _log(path)).parquet(*later)
+            log = log.unionByName(changes.select(*log.columns))
     values = [c for c in log.columns if c not in keys and c != BATCH]
     latest = F.max_by(F.struct(*[F.col(c) for c in values]), F.col(BATCH)).alias("_latest")
     return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_latest.{c}").alias(c)
