@@ -134,12 +134,16 @@ def answer_count_check(spark: SparkSession, base: str) -> DataFrame:
 
 
 def orphan_reference_report(spark: SparkSession, base: str) -> DataFrame:
-    """The orphan report; the orphan rows themselves go to a new side table."""
+    """The orphan report; the orphan rows themselves go to a stored side table.
+
+    The side table (Reference, RowId, Value) can be read as the session's view ``orphan_rows``.
+    """
     tables = Forum(spark, base).tables()
     folder = fresh_dir(spark, "orphans")
     write_table(quality.orphan_values(tables), f"{folder}/values")
     orphans = spark.read.parquet(f"{folder}/values")
     write_table(quality.orphan_rows(tables, orphans), f"{folder}/rows")
+    spark.read.parquet(f"{folder}/rows").createOrReplaceTempView("orphan_rows")
     return quality.orphan_reference_report(tables, orphans)
 
 
@@ -301,6 +305,18 @@ def closed_questions_per_year(spark: SparkSession, base: str) -> DataFrame:
     return reports.closed_questions_per_year(Forum(spark, base).posts)
 
 
+def vote_delay_per_year(spark: SparkSession, base: str) -> DataFrame:
+    """Per post year and vote type: votes, median and 90th percentile of days from post to vote."""
+    forum = Forum(spark, base)
+    return reports.vote_delay_per_year(forum.votes, forum.posts)
+
+
+def user_retention_per_signup_year(spark: SparkSession, base: str) -> DataFrame:
+    """Per sign-up year and later year: users who signed up and those still posting or commenting."""
+    forum = Forum(spark, base)
+    return reports.user_retention_per_signup_year(forum.users, forum.posts, forum.comments)
+
+
 # Single-operation queries: one DataFrame operation each, over the whole tables.
 
 def select_columns(spark: SparkSession, base: str) -> DataFrame:

@@ -115,14 +115,23 @@ def orphan_rows(tables: dict[str, DataFrame], orphans: DataFrame | None = None,
     return refs.join(keys, (refs.Reference == keys._ref) & (refs.Value == keys._value), "left_semi")
 
 
+def _filled_counts(tables: dict[str, DataFrame], table: str) -> DataFrame:
+    """(Reference, Filled) for each referencing column of one table."""
+    columns = [(name, column) for name, source, column, _ in REFERENCES if source == table]
+    counts = tables[table].agg(*[F.count(column).alias(column) for _, column in columns])
+    pairs = [F.struct(F.lit(name).alias("Reference"), F.col(column).alias("Filled")) for name, column in columns]
+    return counts.select(F.inline(F.array(*pairs)))
+
+
 def orphan_reference_report(tables: dict[str, DataFrame], orphans: DataFrame | None = None) -> DataFrame:
     """Per reference: filled rows, orphan rows and distinct orphan values.
 
-    ``orphans`` may be a stored result of :func:`orphan_values`; the filled counts are a
-    narrow count per referencing column.
+    ``orphans`` may be a stored result of :func:`orphan_values`; the filled counts come from
+    one count of non-NULL values per referencing table, without grouping.
     """
     orphans = orphan_values(tables) if orphans is None else orphans
-    filled = (_references(tables).groupBy("Reference").agg(F.count(F.lit(1)).alias("Filled")))
+    filled = reduce(DataFrame.unionByName, [_filled_counts(tables, table) for table in
+                                            sorted({table for _, table, *_ in REFERENCES})])
     missing = orphans.groupBy("Reference").agg(F.sum("Rows").alias("Orphans"),
                                                F.count(F.lit(1)).alias("DistinctOrphans"))
     spark = tables["posts"].sparkSession

@@ -448,6 +448,72 @@ def closed_questions_per_year(posts: DataFrame) -> DataFrame:
             .orderBy("Year"))
 
 
+def vote_delay_per_year(votes: DataFrame, posts: DataFrame) -> DataFrame:
+    """Per year of the voted post and vote type: votes, median and 90th percentile of the
+    calendar days from the post to its votes (negative when a vote is dated earlier).
+
+    Votes are first counted per post, type and day, so a post drawing a large share of all
+    votes joins as a few rows; the exact quantiles then weigh each delay by its count.
+    Undated votes, undated posts and votes on absent posts drop out.
+    """
+    daily = (votes.where(F.col("CreationDate").isNotNull())
+             .groupBy("PostId", "VoteTypeId", F.to_date("CreationDate").alias("_voted"))
+             .agg(F.count(F.lit(1)).alias("_votes")))
+    dated = posts.where(F.col("CreationDate").isNotNull()).select(
+        F.col("Id").alias("PostId"), F.to_date("CreationDate").alias("_posted"))
+    quantiles = F.percentile(F.datediff("_voted", "_posted"), F.array(F.lit(0.5), F.lit(0.9)), F.col("_votes"))
+    return (daily.join(dated, "PostId")
+            .groupBy(F.year("_posted").alias("Year"), "VoteTypeId")
+            .agg(F.sum("_votes").alias("Votes"), quantiles.alias("_days"))
+            .select("Year", "VoteTypeId", "Votes", F.col("_days")[0].alias("MedianDays"),
+                    F.col("_days")[1].alias("P90Days")))
+
+
+def user_retention_per_signup_year(users: DataFrame, posts: DataFrame, comments: DataFrame) -> DataFrame:
+    """Per sign-up year and later year with any activity: the users who signed up, how many of
+    them posted or commented in the later year, and their share.
+
+    Activity is reduced to one row per user and year before it meets the users.  Sign-up
+    and activity years are paired from two lists of calendar years.
+    """
+    active = (posts.select(F.col("OwnerUserId").alias("UserId"), year_int("CreationDate").alias("ActiveYear"))
+              .unionByName(comments.select("UserId", year_int("CreationDate").alias("ActiveYear")))
+              .where(F.col("ActiveYear").isNotNull()).distinct())
+    joined = users.where(F.col("CreationDate").isNotNull()).select(
+        F.col("Id").alias("UserId"), year_int("CreationDate").alias("SignupYear"))
+    sizes = joined.groupBy("SignupYear").agg(F.count(F.lit(1)).alias("Users"))
+    years = active.select("ActiveYear").distinct()
+    seen = (active.join(joined, "UserId").where(F.col("ActiveYear") > F.col("SignupYear"))
+            .groupBy("SignupYear", "ActiveYear").agg(F.count(F.lit(1)).alias("_active")))
+    pairs = sizes.join(F.broadcast(years), F.col("ActiveYear") > F.col("SignupYear"))
+    count = F.coalesce("_active", F.lit(0))
+    return (pairs.join(seen, ["SignupYear", "ActiveYear"], "left")
+            .select("SignupYear", "ActiveYear", "Users", count.alias("Active"),
+                    (count / F.col("Users")).alias("Share")))
+
+
+VOTE_DELAY_PER_YEAR_REFERENCE_SQL = """
+WITH d AS (SELECT CAST(year(p.CreationDate) AS INTEGER) AS Year, v.VoteTypeId,
+                  date_diff('day', CAST(p.CreationDate AS DATE), CAST(v.CreationDate AS DATE)) AS Days
+           FROM votes v JOIN posts p ON p.Id = v.PostId
+           WHERE v.CreationDate IS NOT NULL AND p.CreationDate IS NOT NULL)
+SELECT Year, VoteTypeId, COUNT(*) AS Votes, quantile_cont(CAST(Days AS DOUBLE), 0.5) AS MedianDays,
+       quantile_cont(CAST(Days AS DOUBLE), 0.9) AS P90Days
+FROM d GROUP BY 1, 2
+"""
+
+USER_RETENTION_PER_SIGNUP_YEAR_REFERENCE_SQL = """
+WITH a AS (SELECT DISTINCT OwnerUserId AS UserId, year(CreationDate) AS y FROM posts WHERE CreationDate IS NOT NULL
+           UNION SELECT DISTINCT UserId, year(CreationDate) FROM comments WHERE CreationDate IS NOT NULL),
+s AS (SELECT year(CreationDate) AS y, COUNT(*) AS n FROM users WHERE CreationDate IS NOT NULL GROUP BY 1)
+SELECT CAST(s.y AS INTEGER) AS SignupYear, CAST(t.y AS INTEGER) AS ActiveYear, s.n AS Users,
+       COUNT(u.Id) AS Active, COUNT(u.Id) / s.n AS Share
+FROM s JOIN (SELECT DISTINCT y FROM a) t ON t.y > s.y
+LEFT JOIN a ON a.y = t.y
+LEFT JOIN users u ON u.Id = a.UserId AND year(u.CreationDate) = s.y
+GROUP BY s.y, t.y, s.n
+"""
+
 ACCEPTED_ANSWER_QUALITY_PER_YEAR_REFERENCE_SQL = """
 WITH a AS (SELECT Id, ParentId, Score FROM posts WHERE PostTypeId = 2 AND ParentId IS NOT NULL),
 b AS (SELECT ParentId, MAX(Score) AS Best FROM a GROUP BY ParentId)

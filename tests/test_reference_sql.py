@@ -53,6 +53,8 @@ CHECKED = {
     "closed_questions_per_year": reports.CLOSED_QUESTIONS_PER_YEAR_REFERENCE_SQL,
     "comment_reply_delay": reports.COMMENT_REPLY_DELAY_REFERENCE_SQL,
     "tag_growth_per_year": reports.TAG_GROWTH_PER_YEAR_REFERENCE_SQL,
+    "vote_delay_per_year": reports.VOTE_DELAY_PER_YEAR_REFERENCE_SQL,
+    "user_retention_per_signup_year": reports.USER_RETENTION_PER_SIGNUP_YEAR_REFERENCE_SQL,
     "select_columns": operations.SELECT_COLUMNS_REFERENCE_SQL,
     "rename_columns": operations.RENAME_COLUMNS_REFERENCE_SQL,
     "derive_column": operations.DERIVE_COLUMN_REFERENCE_SQL,

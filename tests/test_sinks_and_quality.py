@@ -61,6 +61,12 @@ def test_orphan_rows_agree_with_report(spark, bound):
         assert r.Orphans <= r.Filled
 
 
+def test_orphan_rows_can_be_read_after_the_report(spark):
+    report = {r.Reference: r.Orphans for r in jobs.orphan_reference_report(spark, ODD).collect() if r.Orphans}
+    stored = spark.table("orphan_rows").groupBy("Reference").count().collect()
+    assert report and {r.Reference: r["count"] for r in stored} == report
+
+
 def test_repeated_rows_both_ways(spark):
     rows = [(1, "a"), (1, "a"), (2, "b"), (2, "c"), (3, "d"), (None, "x"), (None, "x"), (None, "y")]
     frame = spark.createDataFrame(rows, "Id bigint, v string")
