@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -96,6 +97,22 @@ def test_watermarked_days_are_final_once_emitted(spark, scratch):
     assert all(r.Votes <= exact[r.Day] for r in emitted)
 
 
+def test_watermarked_days_count_all_but_late_votes(spark, scratch):
+    paths = streams.StreamPaths.below(os.path.join(scratch, "landing"), scratch)
+    schema = read_table(spark, ODD, "votes").schema
+
+    def cast_votes(*days):
+        rows = [{"Id": i, "CreationDate": datetime.fromisoformat(day)} for i, day in enumerate(days)]
+        spark.createDataFrame([tuple(row.get(c) for c in schema.names) for row in rows], schema).coalesce(1) \
+            .write.mode("append").parquet(paths.source)
+        return {str(r.Day): r.Votes for r in streams.daily_vote_counts_watermarked(spark, paths).collect()}
+
+    closed = {"2020-01-01": 2, "2020-01-02": 1}
+    assert cast_votes("2020-01-01", "2020-01-01", "2020-01-02", "2020-03-01") == closed
+    # The vote of 2 January comes after its day was closed and is dropped.
+    assert cast_votes("2020-01-02", "2020-03-01", "2020-05-01") == closed | {"2020-03-01": 2}
+
+
 def test_landing_files_must_match_the_schema(spark, scratch):
     comments = read_table(spark, ODD, "comments")
     paths = streams.StreamPaths.below(os.path.join(scratch, "landing"), scratch)
