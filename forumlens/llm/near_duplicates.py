@@ -2,13 +2,14 @@
 
 1.  Every document gets its number of shingles, a signature of the whole set, a sketch and
     the keys of its bands of registers.  Documents with equal sets go on as one.
-2.  In each band bucket one document is the hub.  Documents that the sketches call at least
-    roughly similar to a hub form clusters with it.  A bucket adds one pair per member,
-    however full it is.
+2.  In each band bucket the sketches of all members are compared.  Documents that they call at
+    least roughly similar form clusters.  Documents already in one cluster are not compared
+    again, so many near copies in a bucket cost little more than one pass over them.
 3.  The full sets of a cluster meet in one place and all their similarities are computed
-    exactly, as a product of set-membership matrices.  A large cluster is cut into blocks,
-    every two of which meet in a task of their own.
+    exactly, as a product of set-membership matrices.
 4.  The links found are joined into components.
+
+A crowded bucket and a large cluster are cut into blocks, every two of which meet by themselves.
 """
 
 from __future__ import annotations
@@ -20,14 +21,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlens.llm.sketches import REGISTERS, likely_at_least, shingles, sketch_sets
+from forumlens.llm.sketches import REGISTERS, agreements, likely_at_least, shingles, sketch_sets
 from forumlens.llm.tables import broadcast_if_small, stored
 from forumlens.llm.texts import mix, read_table, text_blocks
 from forumlens.operators.graph import connected_components
 
 SIMILAR_PERCENT = 80
 BAND_ROWS = 4
-CLUSTER_MARGIN = 0.3  # hubs gather documents this far below the wanted similarity
+CLUSTER_MARGIN = 0.3  # clusters gather documents this far below the wanted similarity
+BUCKET_DOCUMENTS = 5000
 BLOCK_DOCUMENTS = 1000
 BLOCK_SHINGLES = 1_000_000
 
@@ -75,25 +77,79 @@ def _shingle_set(words: int) -> Column:
     return run("text")
 
 
+def _meet_in_blocks(rows: DataFrame) -> DataFrame:
+    """Deal the rows of each group to its ``blocks`` and repeat them for every two blocks, ``i`` and ``j``."""
+    other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
+        F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: i != F.col("mine"))))
+    dealt = rows.withColumn("mine", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    return dealt.withColumn("other", other).withColumns(
+        {"i": F.least("mine", "other"), "j": F.greatest("mine", "other")}).drop("blocks", "mine", "other")
+
+
+def _join_trees(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The roots of all rows after the trees of ``a`` and ``b`` have been joined pair by pair."""
+    while (apart := root[a] != root[b]).any():
+        one, two = root[a[apart]], root[b[apart]]
+        np.minimum.at(root, np.maximum(one, two), np.minimum(one, two))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
+def gather_alike(buckets: np.ndarray, registers: np.ndarray, sizes: np.ndarray, least: float) -> np.ndarray:
+    """For rows ordered by bucket, the first row that each is linked with by similar sketches of its bucket."""
+    root, near = np.arange(len(buckets)), np.arange(len(buckets))
+    for ahead in range(1, len(buckets)):
+        near = near[:np.searchsorted(near, len(buckets) - ahead)]
+        near = near[buckets[near] == buckets[near + ahead]]
+        if not len(near):
+            break
+        at = near[root[near] != root[near + ahead]]
+        # The plain share of equal registers is quick to get and never far below the likely similarity.
+        at = at[agreements(registers[at], registers[at + ahead]) >= least / 2 * REGISTERS]
+        if len(at):
+            at = at[likely_at_least(least, registers[at], registers[at + ahead], sizes[at], sizes[at + ahead])]
+            root = _join_trees(root, at, at + ahead)
+    return root
+
+
+def _link_buckets(least: float):
+    """Link documents within each bucket; rows arrive ordered by bucket."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def links(buckets: np.ndarray, ids: np.ndarray, sizes: np.ndarray, registers: np.ndarray) -> pa.RecordBatch:
+            root = gather_alike(buckets, registers, sizes, least)
+            linked = np.flatnonzero(root != np.arange(len(root)))
+            return pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[root[linked]])], ["a", "b"])
+
+        held = None
+        for batch in batches:
+            rows = [batch.column(i).to_numpy() for i in range(3)]
+            rows.append(np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint16).reshape(-1, REGISTERS))
+            if held:
+                rows = [np.concatenate(both) for both in zip(held, rows)]
+            # The last bucket may go on in the next batch.
+            last = int(np.searchsorted(rows[0], rows[0][-1])) if len(rows[0]) else 0
+            yield links(*(column[:last] for column in rows))
+            held = [column[last:] for column in rows]
+        if held:
+            yield links(*held)
+
+    return run
+
+
 def _clusters(single: DataFrame, least: float) -> DataFrame:
-    """doc_id and cluster of all documents that some hub gathered."""
-    bands = single.select("doc_id", F.posexplode("bands").alias("band", "key"))
-    # Another random hub in each bucket, so a pair meets several hubs.
-    hubs = bands.groupBy("key").agg(F.min_by("doc_id", F.xxhash64("doc_id", "band")).alias("hub"),
-                                    F.count(F.lit(1)).alias("members")).where("members > 1")
-    pairs = bands.join(hubs, "key").where("doc_id <> hub").select(
-        F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct()
-    sketch = lambda name: single.select(F.col("doc_id").alias(name), F.col("registers").alias(f"registers_{name}"),
-                                        F.col("n_shingles").alias(f"size_{name}"))
-
-    @F.arrow_udf("boolean")
-    def likely(left: pa.Array, right: pa.Array, left_size: pa.Array, right_size: pa.Array) -> pa.Array:
-        registers = [np.frombuffer(b"".join(side.to_pylist()), np.uint16).reshape(-1, REGISTERS)
-                     for side in (left, right)]
-        return pa.array(likely_at_least(least, *registers, left_size.to_numpy(), right_size.to_numpy()))
-
-    edges = stored(pairs.join(sketch("a"), "a").join(sketch("b"), "b").where(
-        likely("registers_a", "registers_b", "size_a", "size_b")).select("a", "b"), "near-hubs")
+    """doc_id and cluster of all documents that share a bucket with a roughly similar one."""
+    bands = single.select("doc_id", F.explode("bands").alias("key"))
+    members = F.count(F.lit(1))
+    shared = bands.groupBy("key").agg(
+        members.alias("members"), F.ceil(members / BUCKET_DOCUMENTS).cast("int").alias("blocks")).where("members > 1")
+    rows = bands.join(shared.drop("members"), "key").join(single.select("doc_id", "n_shingles", "registers"), "doc_id")
+    buckets = _meet_in_blocks(rows).select(
+        F.xxhash64("key", "i", "j").alias("bucket"), "doc_id", "n_shingles", "registers")
+    found = buckets.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+        _link_buckets(least), "a long, b long")
+    edges = stored(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "near-pairs")
     return connected_components(edges, "a", "b").select(
         F.col("vertex").alias("member"), F.col("component").alias("cluster"))
 
@@ -178,13 +234,9 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = SIMILAR
         F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS),
                    F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     placed = stored(clusters.join(weights, "cluster"), "near-blocks")
-    mine = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
-        F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: i != F.col("mine"))))
     sets = texts.join(broadcast_if_small(placed), texts["doc_id"] == placed["member"]).select(
-        "cluster", "blocks", "doc_id", mine.alias("mine"), _shingle_set(words).alias("shingles"))
-    blocks = sets.withColumn("other", other).select(
-        "cluster", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"), "doc_id", "shingles")
+        "cluster", "blocks", "doc_id", _shingle_set(words).alias("shingles"))
+    blocks = _meet_in_blocks(sets).select("cluster", "i", "j", "doc_id", "shingles")
     links = stored(blocks.repartition("cluster", "i", "j").sortWithinPartitions("cluster", "i", "j").mapInArrow(
         _link_blocks(percent), "a long, b long"), "near-links")
     components = connected_components(links, "a", "b")

@@ -84,6 +84,13 @@ def sketch_sets(elements: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.where(np.isinf(earliest), 0, np.clip(values, 1, 65535)).astype(np.uint16).reshape(-1, REGISTERS)
 
 
+def agreements(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """In how many registers does each pair of sketches agree?"""
+    # Eight comparisons are added up at once, each in a byte of its own, and then the bytes.
+    sums = (left == right).view(np.uint64).sum(1, dtype=np.uint64)
+    return ((sums * np.uint64(0x0101010101010101)) >> np.uint64(56)).astype(np.int64)
+
+
 def likely_at_least(similarity: float, left: np.ndarray, right: np.ndarray,
                     left_size: np.ndarray, right_size: np.ndarray) -> np.ndarray:
     """For pairs of non-empty sets: is their most likely Jaccard similarity at least so high?
