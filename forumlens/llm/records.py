@@ -62,7 +62,9 @@ def unframe(record: bytes) -> bytes:
 class ByteTokenizer:
     """A byte-level BPE tokenizer that encodes whole texts by their distinct chunks.
 
-    Strings of special tokens in a text are ordinary text.
+    Tokens added to the vocabulary, such as an end-of-text mark, get their own ids wherever a
+    text holds them.  They may take blanks around them or stand for whole words only, so the
+    library encodes such texts as a whole.
     """
 
     def __init__(self, definition: str):
@@ -70,6 +72,9 @@ class ByteTokenizer:
         if self.tokenizer.normalizer is not None or "ByteLevel" not in repr(self.tokenizer.pre_tokenizer):
             raise ValueError("expected a byte-level tokenizer without normalisation")
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.memo = ChunkMemo(lambda firsts, others: (self._new(firsts), self._new([" " + c for c in others])),
                               size=600_000)
 
@@ -90,7 +95,17 @@ class ByteTokenizer:
         return result
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        return self.memo.encode(texts)
+        marked = [i for i, text in enumerate(texts) if any(token in text for token in self.added)]
+        if not marked:
+            return self.memo.encode(texts)
+        plain = list(texts)
+        for i in marked:
+            plain[i] = ""
+        result = self.memo.encode(plain)
+        for i in marked:
+            ids = self.tokenizer.encode(texts[i], add_special_tokens=False).ids
+            result[i] = array("H" if self.width == 2 else "I", ids).tobytes()
+        return result
 
 
 _tokenizers: dict[int, ByteTokenizer] = {}

@@ -64,7 +64,6 @@ def test_pieces_of_odd_rows(odd, empty):
 
 def test_token_files_round_trip(odd, empty, scratch):
     tokenizer = Tokenizer.from_file(BYTES)
-    tokenizer.encode_special_tokens = True
     index = records.write_records(odd, f"{scratch}/a", BYTES)
     start = 0
     for row in records.read_records(index, f"{scratch}/a").orderBy("doc_id").collect():
