@@ -15,11 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlens.llm.samples import bounded_sample
+from forumlens.llm.tables import broadcast_if_small, stored
 from forumlens.llm.texts import Texts, mix, read_table, text_blocks
 
 BUCKETS = 1 << 16
-TRUSTED_DOCUMENTS = 16_000
 MIN_RATIO = -1.0
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -68,18 +67,17 @@ def count_sequences(documents: DataFrame) -> DataFrame:
         F.sum("everywhere").alias("everywhere"), F.sum("trusted").alias("trusted"))
 
 
-def likelihood_ratios(documents: DataFrame, labels: DataFrame, limit: int = TRUSTED_DOCUMENTS) -> np.ndarray:
+def likelihood_ratios(documents: DataFrame, labels: DataFrame) -> np.ndarray:
     """Log-likelihood ratio of each bucket: trusted text against the whole corpus.
 
-    Trusted are documents labelled as good quality and not toxic, about ``limit`` at most,
-    which bounds the broadcast of their ids.  The corpus counts cover every document.  There
-    are ``BUCKETS`` rows to collect, whatever the size of the corpus.
+    Trusted are all documents labelled as good quality and not toxic.  Their ids are broadcast
+    if they are few enough, else the join shuffles.  There are ``BUCKETS`` rows to collect,
+    whatever the size of the corpus.
     """
     good = labels.where("quality = 1 AND coalesce(toxic, 0) = 0 AND doc_id IS NOT NULL")
-    ids = bounded_sample(good.select("doc_id", "quality").distinct(), "doc_id", "quality", limit).select(
-        F.col("doc_id").alias("trusted_id"))
+    ids = stored(good.select(F.col("doc_id").alias("trusted_id")).distinct(), "trusted-ids")
     marked = documents.select("doc_id", "text").join(
-        F.broadcast(ids), F.col("doc_id") == F.col("trusted_id"), "left").select(
+        broadcast_if_small(ids), F.col("doc_id") == F.col("trusted_id"), "left").select(
         "text", F.col("trusted_id").isNotNull().alias("trusted"))
     counts = np.zeros((2, BUCKETS + 1))
     for row in count_sequences(marked).collect():
