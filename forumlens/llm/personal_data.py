@@ -1,10 +1,9 @@
-"""Personal data in texts: fixed patterns, and a trained tagger for access credentials.
+"""Personal data in texts: fixed patterns, and a trained character tagger.
 
-Patterns find e-mail addresses, IP addresses, payment card and telephone numbers.  The
-character tagger adds secrets such as access tokens, which have no fixed form.  It learns all
-five kinds, so that it can tell a token from a card number.  Everything it looks for holds a
-digit or an at sign, so it reads the surroundings of those characters: in overlapping windows,
-whose scores are averaged and decoded once over the whole stretch.
+Patterns find e-mail addresses, IP addresses, payment card and telephone numbers.  The tagger
+adds secrets such as passwords and access tokens, which have no fixed form, and whatever it
+sees of the other kinds that the patterns miss, such as telephone numbers without a plus sign.
+It reads every whole text in overlapping windows, whose scores are averaged and decoded once.
 """
 
 from __future__ import annotations
@@ -31,13 +30,14 @@ _EMAIL, _EMAIL_HERE = re.compile(f"(?<!{_LOCAL}){_ADDRESS}"), re.compile(_ADDRES
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_DIGIT, _TRIGGER = re.compile(r"[0-9]"), re.compile(r"[0-9@]")
+_DIGIT = re.compile(r"[0-9]")
+# What may be personal data in the text around invented examples.
+_UNLABELLED = re.compile(r"[=:]\s*\S+|\S*[0-9@]\S*")
 
-CONTEXT = 24  # characters read on each side of a digit or at sign
-WINDOW, STRIDE = 96, 64
-SHORTEST_SECRET = 12
+WINDOW, STRIDE = 256, 208
+TRAINING_WINDOW = 96
 TRAINING_TEXTS = 400
-TRAINING_WINDOWS = 1500
+TRAINING_WINDOWS = 2500
 
 Span = tuple[str, int, int]
 
@@ -73,43 +73,38 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
-def _stretches(text: str) -> list[tuple[int, int]]:
-    """Merged surroundings of all digits and at signs."""
-    merged: list[list[int]] = []
-    for found in _TRIGGER.finditer(text):
-        start, end = max(0, found.start() - CONTEXT), min(len(text), found.start() + CONTEXT + 1)
-        if merged and start <= merged[-1][1]:
-            merged[-1][1] = end
-        else:
-            merged.append([start, end])
-    return [(start, end) for start, end in merged]
-
-
 def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
     """Spans of every kind that the tagger sees in each text."""
-    places, codes, windows = [], [], []
-    for row, text in enumerate(texts):
-        for start, end in _stretches(text):
-            code = character_codes(text[start:end])
-            for first in range(0, max(1, len(code) - (WINDOW - STRIDE)), STRIDE):
-                part = code[first:first + WINDOW]
-                codes.append(np.pad(part, (0, WINDOW - len(part)), constant_values=PADDING))
-                windows.append((len(places), first, len(part)))
-            places.append((row, start, end))
-    spans: list[list[Span]] = [[] for _ in texts]
-    if not places:
-        return spans
-    scores = [np.zeros((end - start, len(TAGS)), np.float32) for _, start, end in places]
-    cover = [np.zeros((end - start, 1), np.float32) for _, start, end in places]
+    codes = [character_codes(text) for text in texts]
+    windows = [(row, first) for row, code in enumerate(codes) if len(code)
+               for first in range(0, max(1, len(code) - (WINDOW - STRIDE)), STRIDE)]
+    scores = [np.zeros((len(code), len(TAGS)), np.float32) for code in codes]
+    cover = [np.zeros((len(code), 1), np.float32) for code in codes]
     # A place counts more in the window where it lies further from the edge.
     weight = np.minimum(np.arange(WINDOW) + 1, WINDOW - np.arange(WINDOW)).astype(np.float32)[:, None]
-    for first in range(0, len(codes), 1024):
-        found = tagger.emissions(np.array(codes[first:first + 1024]))
-        for (stretch, start, length), score in zip(windows[first:first + 1024], found):
-            scores[stretch][start:start + length] += (score * weight)[:length]
-            cover[stretch][start:start + length] += weight[:length]
-    tags = tagger.best_tags([score / seen for score, seen in zip(scores, cover)])
-    for (row, start, _), tag in zip(places, tags):
+    for start in range(0, len(windows), 512):
+        some = windows[start:start + 512]
+        block = np.full((len(some), WINDOW), PADDING)
+        for line, (row, first) in zip(block, some):
+            part = codes[row][first:first + WINDOW]
+            line[:len(part)] = part
+        for (row, first), score in zip(some, tagger.emissions(block) * weight):
+            length = min(WINDOW, len(codes[row]) - first)
+            scores[row][first:first + length] += score[:length]
+            cover[row][first:first + length] += weight[:length]
+    # Stretches between places that are surely "none" are decoded by themselves, with one such place on each side.
+    places, stretches = [], []
+    for row, (score, seen) in enumerate(zip(scores, cover)):
+        if not len(score):
+            continue
+        score /= seen
+        edges = np.flatnonzero(np.diff(tagger.open_places(score), prepend=False, append=False))
+        for first, last in edges.reshape(-1, 2).tolist():
+            score[max(0, first - 1):first, 1:] = score[last:last + 1, 1:] = -1e4
+            places.append((row, max(0, first - 1)))
+            stretches.append(score[max(0, first - 1):last + 1])
+    spans: list[list[Span]] = [[] for _ in texts]
+    for (row, start), tag in zip(places, tagger.best_tags(stretches)):
         cuts = np.flatnonzero(np.diff(tag)) + 1
         for first, last in zip([0, *cuts.tolist()], [*cuts.tolist(), len(tag)]):
             if tag[first]:
@@ -118,18 +113,18 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
 
 
 def find_spans(texts: list[str], tagger: Tagger) -> list[tuple[list[Span], list[Span]]]:
-    """For each text the pattern spans, and the secrets that the tagger adds outside of them."""
+    """For each text the pattern spans, and those that the tagger adds outside of them."""
     result = []
     for text, tagged in zip(texts, tagged_spans(texts, tagger)):
         base, added = pattern_spans(text), []
         for kind, start, end in tagged:
-            while start and text[start - 1].isalnum():  # a token is never cut
+            while start and text[start - 1].isalnum() and text[start].isalnum():  # a token is never cut
                 start -= 1
-            while end < len(text) and text[end].isalnum():
+            while end < len(text) and text[end].isalnum() and text[end - 1].isalnum():
                 end += 1
             value = text[start:end]
-            if (kind == SECRET and end - start >= SHORTEST_SECRET and _DIGIT.search(value)
-                    and not re.search(r"\s", value) and not any(s < end and start < e for _, s, e in base + added)):
+            start, end = start + len(value) - len(value.lstrip()), end - len(value) + len(value.rstrip())
+            if start < end and not any(s < end and start < e for _, s, e in base + added):
                 added.append((kind, start, end))
         result.append((base, added))
     return result
@@ -149,35 +144,44 @@ def _invented_value(kind: str, rng: np.random.Generator) -> tuple[str, str, str]
         number = digits(16)
         return "", pick(number, " ".join(number[i:i + 4] for i in range(0, 16, 4))), ""
     if kind == "phone":
-        return "", pick(f"+1 ({digits(3)}) {digits(3)}-{digits(4)}", f"+{digits(2)} {digits(3)} {digits(7)}"), ""
+        return "", pick(f"+1 ({digits(3)}) {digits(3)}-{digits(4)}", f"+{digits(2)} {digits(3)} {digits(7)}",
+                        f"({digits(3)}) {digits(3)}-{digits(4)}", f"{digits(3)}-{digits(3)}-{digits(4)}",
+                        f"0{digits(3)} {digits(7)}", f"0{digits(2)}/{digits(7)}", f"{digits(3)}.{digits(3)}.{digits(4)}"), ""
     if kind == SECRET:
-        name = pick("token", "api_key", "secret", "password", "access_key", "auth")
-        value = pick(letters(40, "0123456789abcdef"), letters(32, "0123456789abcdef"),
-                     letters(rng.integers(20, 44), "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"))
+        name = pick("token", "api_key", "secret", "password", "Password", "passwd", "pwd", "access_key", "auth")
+        lower, upper = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+        value = pick(letters(40, "0123456789abcdef"), letters(rng.integers(16, 33), "0123456789abcdef"),
+                     letters(rng.integers(20, 44), upper + lower + "0123456789"), letters(rng.integers(12, 40), upper + lower),
+                     letters(rng.integers(6, 20)), letters(rng.integers(6, 12), lower + "0123456789"),
+                     letters(rng.integers(6, 12), upper + lower + "0123456789!#$%&*-_"))
         before, after = pick((' = "', '"'), (": ", ""), ("=", ""), (" = '", "'"))
         return name + before, value, after
+    word = letters(rng.integers(2, 10))
     return "", pick(digits(4), digits(2) + "." + digits(2), f"{digits(2)}/{digits(2)}/20{digits(2)}", "v" + digits(1) + "." + digits(1),
-                    digits(rng.integers(1, 8)), letters(5) + digits(2)), ""
+                    digits(rng.integers(1, 8)), letters(5) + digits(2), f"{word}: {letters(5)}", f'{word} = "{letters(6)}"',
+                    f"20{digits(2)}-{digits(2)}-{digits(2)}", f"{pick('password', 'token', 'secret')} {word}"), ""
 
 
 def labelled_windows(texts: list[str], count: int = TRAINING_WINDOWS) -> tuple[np.ndarray, np.ndarray]:
     """Windows of real text with one or two invented values each, and the tags of their characters."""
     rng = np.random.default_rng(3)
-    codes, tags = np.full((count, WINDOW), PADDING), np.zeros((count, WINDOW), np.int64)
+    codes, tags = np.full((count, TRAINING_WINDOW), PADDING), np.zeros((count, TRAINING_WINDOW), np.int64)
+    texts = [_UNLABELLED.sub("", text) for text in texts]
     for row in range(count):
         parts, marks = "", []
-        for _ in range(rng.integers(1, 3)):
+        for _ in range(rng.integers(0, 3)):
             text = texts[rng.integers(len(texts))] if texts else ""
             start = int(rng.integers(0, max(1, len(text) - 40)))
             tag = int(rng.integers(0, len(TAGS)))
             before, value, after = _invented_value(TAGS[tag], rng)
-            near = re.sub(r"[0-9@]", "", text[start:start + int(rng.integers(0, 40))]) + (" " if rng.random() < 0.9 else "")
+            near = text[start:start + int(rng.integers(0, 40))] + (" " if rng.random() < 0.9 else "")
             marks += [0] * len(near + before) + [tag] * len(value) + [0] * len(after)
             parts += near + before + value + after
-        tail = re.sub(r"[0-9@]", "", texts[rng.integers(len(texts))][:WINDOW]) if texts else ""
-        line = (parts + (" " if rng.random() < 0.9 else rng.choice(list("#$%&*!,."))) + tail)[:WINDOW]
+        text = texts[rng.integers(len(texts))] if texts else ""
+        tail = text[int(rng.integers(0, max(1, len(text) - 40))):][:TRAINING_WINDOW]
+        line = (parts + (" " if rng.random() < 0.9 else rng.choice(list("#$%&*!,."))) + tail)[:TRAINING_WINDOW]
         codes[row, :len(line)] = character_codes(line)
-        tags[row, :min(len(marks), WINDOW)] = marks[:WINDOW]
+        tags[row, :min(len(marks), TRAINING_WINDOW)] = marks[:TRAINING_WINDOW]
     return codes, tags
 
 

@@ -53,8 +53,43 @@ class Tagger:
 
     def emissions(self, codes: np.ndarray) -> np.ndarray:
         """Scores by window, place and tag."""
-        states = np.concatenate([self._read(codes, side)[0] for side in "fb"], 2)
-        return (states @ self.weights["out"] + self.weights["bias"]).transpose(1, 0, 2)
+        n, length = codes.shape
+        scores = np.tile(self.weights["bias"], (length, n, 1))
+        places = np.ascontiguousarray(codes.T)
+        k = self.hidden
+        # One exponential serves all gates: sigmoid(x) is 1 / (1 + exp(-x)) and tanh(x) is 2 sigmoid(2x) - 1.
+        turn = np.repeat(np.array([-1, -1, -1, -2], np.float32), k)
+        for side, out in zip("fb", np.split(self.weights["out"], 2)):
+            table, own = self.weights[f"in_{side}"] * turn, self.weights[f"self_{side}"] * turn
+            h = c = np.zeros((n, k), np.float32)
+            gates, read = np.empty((2, n, 4 * k), np.float32)
+            for t in range(length) if side == "f" else range(length - 1, -1, -1):
+                np.matmul(h, own, out=gates)
+                np.take(table, places[t], 0, out=read, mode="clip")
+                gates += read
+                np.minimum(gates, 80, out=gates)
+                np.exp(gates, out=gates)
+                gates += 1
+                np.reciprocal(gates, out=gates)
+                c = gates[:, k:2 * k] * c + gates[:, :k] * (2 * gates[:, 3 * k:] - 1)
+                h = gates[:, 2 * k:3 * k] * np.tanh(c)
+                scores[t] += h @ out
+        return scores.transpose(1, 0, 2)
+
+    def open_places(self, scores: np.ndarray) -> np.ndarray:
+        """Places of a text that may have another tag than the first; all others surely have the first.
+
+        A run of other tags gains at most the sum of its places' leads over the first tag and
+        of the best moves.  A place is open if some run through it could gain anything.
+        """
+        moves = self.weights["moves"] - self.weights["moves"][0, 0]
+        enter, stay, leave = moves[0, 1:].max(), moves[1:, 1:].max(), moves[1:, 0].max()
+        gain = (scores[:, 1:].max(1) - scores[:, 0]).astype(np.float64) + stay
+        gain[0] -= enter  # nothing is entered or left at the ends of a text
+        gain[-1] -= leave
+        sums = np.concatenate([[0], np.cumsum(gain)])
+        most = np.maximum.accumulate(sums[:0:-1])[::-1] - np.minimum.accumulate(sums[:-1])
+        return most + enter + leave - stay >= -1e-3
 
     def _gradients(self, codes: np.ndarray, tags: np.ndarray) -> dict[str, np.ndarray]:
         """Gradient of the mean negative log-likelihood of ``tags``."""

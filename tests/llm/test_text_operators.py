@@ -141,6 +141,11 @@ def test_tagger_finds_held_out_tokens(odd, empty):
     found = [[t[a:b] for _, a, b in added] for t, (_, added) in zip(texts, personal_data.find_spans(texts, tagger))]
     assert sum(f == [v] for f, v in zip(found, values)) >= 54
     assert personal_data.find_spans(["no numbers here", "page 12 of 30"], tagger) == [([], []), ([], [])]
+    # Invented passwords and telephone numbers: letters only, short, and without a plus sign.
+    for kind, before, value in [("secret", "password: ", "qzkvhwtrbxnd"), ("secret", "password=", "k7xq2w9"),
+                                ("phone", "call ", "(017) 555-7713"), ("phone", "call ", "017-555-7713")]:
+        text = f"some words and {before}{value} and more words"
+        assert [(k, text[a:b]) for k, a, b in personal_data.find_spans([text], tagger)[0][1]] == [(kind, value)]
     masked = odd.select("text", personal_data.redact(F.col("text"), tagger).alias("m")).collect()
     assert all(row.m == row.text for row in masked)
     assert empty.select(personal_data.personal_data(F.col("text"), tagger)).count() == 0
