@@ -17,6 +17,7 @@ are in the index; a lost executor leaves at most an unused file behind.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from array import array
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from forumlens.llm.chunks import ChunkMemo
+from forumlens.llm.chunks import LONG_CHUNK, ChunkMemo
 from forumlens.llm.texts import read_table, text_groups
 from forumlens.session import fresh_dir
 
@@ -37,6 +38,12 @@ HEADER = 8
 SPACE = "Ġ"
 FRAME = 16  # bytes of a record besides its payload
 
+# Latin letters, then ASCII marks other than the apostrophe, which may open a word of its own.
+_LETTERS_AND_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+# Byte-level vocabularies write visible Latin-1 bytes as themselves and the others from U+0100 on.
+_HIDDEN = [byte for byte in range(256) if not (33 <= byte <= 126 or 161 <= byte <= 172 or byte >= 174)]
+_BYTE_ALPHABET = {byte: 256 + place for place, byte in enumerate(_HIDDEN)}
+
 
 def masked_checksum(data: bytes) -> int:
     crc = zlib.crc32(data)
@@ -67,31 +74,47 @@ class ByteTokenizer:
     library encodes such texts as a whole.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, memory: int = 600_000):
         self.tokenizer = Tokenizer.from_str(definition)
         if self.tokenizer.normalizer is not None or "ByteLevel" not in repr(self.tokenizer.pre_tokenizer):
             raise ValueError("expected a byte-level tokenizer without normalisation")
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self.kind = "H" if self.width == 2 else "I"
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.memo = ChunkMemo(lambda firsts, others: (self._new(firsts), self._new([" " + c for c in others])),
-                              size=600_000)
-
-    def _new(self, chunks: list[str]) -> list[bytes]:
-        split, model = self.tokenizer.pre_tokenizer.pre_tokenize_str, self.tokenizer.model.tokenize
-        kind = "H" if self.width == 2 else "I"
-        words: dict[str, bytes] = {}  # a word with other punctuation behind it is often new as well
-        result = []
+        self.size = memory
+        self.words: dict[str, bytes] = {}
+        self.memo = ChunkMemo(lambda firsts, others: ([self._split(chunk) for chunk in firsts],
+                                                      self.encode_following(others)), memory)
+
+    def _word(self, word: str) -> bytes:
+        """Ids of one word as the tokenizer splits them, written in its alphabet of bytes."""
+        ids = self.words.get(word)
+        if ids is None:
+            ids = array(self.kind, [token.id for token in self.tokenizer.model.tokenize(word)]).tobytes()
+            if len(word) <= LONG_CHUNK:
+                self.words[word] = ids
+        return ids
+
+    def _split(self, text: str) -> bytes:
+        return b"".join([self._word(word) for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)])
+
+    def encode_following(self, chunks: list[str]) -> list[bytes]:
+        """Ids of chunks that each follow a space, which is read as part of them."""
+        if len(self.words) > self.size:
+            self.words = {}
+        word, split, result = self._word, self._split, []
         for chunk in chunks:
-            # Plain letters after a space are one word to the tokenizer, which writes the space as below.
-            plain = chunk[1:].isalpha() and chunk.isascii() and chunk[0] == " "
-            ids = []
-            for word in (SPACE + chunk[1:],) if plain else [word for word, _ in split(chunk)]:
-                if word not in words:
-                    words[word] = array(kind, [token.id for token in model(word)]).tobytes()
-                ids.append(words[word])
-            result.append(b"".join(ids))
+            # Most chunks are letters with marks behind them, which the tokenizer reads as two words.
+            plain = _LETTERS_AND_MARKS.fullmatch(chunk)
+            if not plain:
+                result.append(split(" " + chunk))
+                continue
+            letters, marks = plain.groups()
+            if not letters.isascii():
+                letters = letters.encode().decode("latin-1").translate(_BYTE_ALPHABET)
+            result.append(word(SPACE + letters) + word(marks) if marks else word(SPACE + letters))
         return result
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -104,7 +127,7 @@ class ByteTokenizer:
         result = self.memo.encode(plain)
         for i in marked:
             ids = self.tokenizer.encode(texts[i], add_special_tokens=False).ids
-            result[i] = array("H" if self.width == 2 else "I", ids).tobytes()
+            result[i] = array(self.kind, ids).tobytes()
         return result
 
 
