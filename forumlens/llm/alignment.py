@@ -26,10 +26,11 @@ from forumlens.llm.pieces import SPACE
 from forumlens.llm.records import ByteTokenizer
 from forumlens.llm.tables import stored
 from forumlens.llm.texts import read_table, text_groups
+from forumlens.operators.joins import join_frequent_apart
 
 MEMORY = 400_000  # chunks and words that a task remembers
 TOGETHER = 1 << 18  # bytes of chunks whose matrices are multiplied at once
-FREQUENT_PAIRS = 200_000
+FREQUENT_PAIRS = 200_000  # a pair with a larger share of all links than one in so many is frequent
 
 
 class Incidence:
@@ -231,17 +232,11 @@ def rate_pairs(links: DataFrame, pieces: int) -> DataFrame:
 def score_links(aligned: DataFrame, pieces: int) -> DataFrame:
     """Per ``row``: its links, how many are the best of their piece, and the sum of their pairs' counts.
 
-    A pair with at least a ``FREQUENT_PAIRS``-th of all links is frequent.  There can be no
-    more of those than that, so they are broadcast; only links of the other pairs, none of
-    which is common, are shuffled.
+    Frequent pairs hold most of the links; only the links of the other pairs are shuffled.
     """
     links = aligned.select("row", F.explode("pairs").alias("link")).select("row", "link.*")
     rated = stored(rate_pairs(links, pieces), "alignment-pairs")
-    total = rated.agg(F.sum("count")).first()[0] or 0
-    is_frequent = F.col("count") * FREQUENT_PAIRS >= total
-    frequent = F.broadcast(rated.where(is_frequent))
-    rare = links.join(frequent, "pair", "left_anti").join(rated.where(~is_frequent), "pair")
-    return links.join(frequent, "pair").unionByName(rare).groupBy("row").agg(
+    return join_frequent_apart(links, rated, ["pair"], "count", FREQUENT_PAIRS).groupBy("row").agg(
         F.sum("n").alias("n_links"), F.sum(F.when(F.col("best"), F.col("n")).otherwise(0)).alias("n_best"),
         F.sum(F.col("n") * F.col("count")).alias("count_sum"))
 
