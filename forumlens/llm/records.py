@@ -141,7 +141,8 @@ def _tokenizer(definition: str) -> ByteTokenizer:
     return _tokenizers[key]
 
 
-def _open_folder(path: str) -> tuple[fs.FileSystem, str]:
+def open_folder(path: str) -> tuple[fs.FileSystem, str]:
+    """A shared folder by its path or URI, for reading and writing files inside tasks."""
     if path.startswith("file:"):
         return fs.LocalFileSystem(), "/" + path[5:].lstrip("/")
     return fs.FileSystem.from_uri(path)
@@ -167,7 +168,7 @@ def write_records(documents: DataFrame, folder: str, tokenizer_path: str, end_id
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(definition)
         end = end_id.to_bytes(tokenizer.width, "little")
-        store, where = _open_folder(files)
+        store, where = open_folder(files)
         store.create_dir(where, recursive=True)
         name, sink, position, before = f"{uuid.uuid4().hex}.tokens", None, HEADER, 0
         for batch in batches:
@@ -212,7 +213,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     files = f"{folder.rstrip('/')}/tokens"
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, where = _open_folder(files)
+        store, where = open_folder(files)
         name, source, width = None, None, 0
         for batch in batches:
             for first in range(0, len(batch), 1000):
