@@ -28,7 +28,7 @@ from forumlens.llm.tables import stored
 from forumlens.llm.texts import read_table, text_groups
 from forumlens.operators.joins import join_frequent_apart
 
-MEMORY = 400_000  # chunks and words that a task remembers
+MEMORY = 200_000  # chunks and words that a task remembers
 TOGETHER = 1 << 18  # bytes of chunks whose matrices are multiplied at once
 FREQUENT_PAIRS = 200_000  # a pair with a larger share of all links than one in so many is frequent
 
