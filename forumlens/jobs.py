@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from forumlens import __version__
-from forumlens.plans import analyses, approx, equivalence, graphs, model, operations, quality, reports
+from forumlens.plans import (analyses, approx, cleaning, equivalence, graphs, model, operations, quality, reports, tags,
+                             threads)
 from forumlens.plans.sql_forms import run_sql
 from forumlens.session import fresh_dir, work_dir
 from forumlens.sources.sinks import files_fingerprint, write_table
@@ -508,3 +509,19 @@ def derived_table(spark: SparkSession, base: str) -> DataFrame:
     """The period-vote analysis as SQL built from derived tables over the registered views."""
     Forum(spark, base).register_views()
     return run_sql(spark, "top_posts_by_period_votes")
+
+
+def tag_association_rules(spark: SparkSession, base: str) -> DataFrame:
+    """Tags that imply another tag on the same question, with support, confidence and lift."""
+    return tags.tag_association_rules(Forum(spark, base).posts)
+
+
+def question_threads(spark: SparkSession, base: str) -> DataFrame:
+    """Every question as one document with its answers and all comments, in reading order."""
+    forum = Forum(spark, base)
+    return threads.question_threads(forum.posts, forum.comments)
+
+
+def clean_forum_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Rows kept, repeated and orphaned per table; the tables themselves go to the working folder."""
+    return cleaning.clean_forum_tables(Forum(spark, base).tables(), fresh_dir(spark, "clean-forum"))

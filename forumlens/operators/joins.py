@@ -6,6 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+MAX_BROADCAST_KEYS = 1_000_000
+
+
+def broadcast_keys(keys: DataFrame, most: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Mark a stored table of short keys for broadcast if it has at most ``most`` rows; else its join shuffles."""
+    return F.broadcast(keys) if keys.count() <= most else keys
+
+
 def join_frequent_apart(rows: DataFrame, table: DataFrame, on: list[str], frequency: str,
                         most: int = 1000) -> DataFrame:
     """Inner join of ``rows`` with a ``table`` of one row per key, without a crowded task.

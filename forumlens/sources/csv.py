@@ -91,8 +91,8 @@ def infer_csv(spark: SparkSession, path: str | list[str], multi_line: bool = Tru
 
 
 def has_line_breaks(table: str) -> bool:
-    """Whether a forum table holds free text; the files of the others can be split by line."""
-    return table not in ("votes", "badges")
+    """Whether a forum table holds text, which may have line breaks; files of the others can be split by line."""
+    return table != "votes"
 
 
 def load_table_csv(spark: SparkSession, table: str, csv_path: str, target: str,

@@ -14,6 +14,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forumlens.session import fresh_dir
+
 
 class TableExistsError(FileExistsError):
     """The target table is already complete."""
@@ -31,6 +33,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below ``path``, in order; none if it does not exist."""
+    _, hpath, fs, _ = _hadoop(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory())
+
+
 def files_fingerprint(spark: SparkSession, path: str) -> str:
     """A digest of all files below ``path``: qualified names, sizes and modification times."""
     _, hpath, fs, _ = _hadoop(spark, path)
@@ -58,6 +68,25 @@ def _publish(spark: SparkSession, staging: str, final: str) -> bool:
     return True
 
 
+def staging_path(path: str) -> str:
+    """A new folder beside ``path``, for what :func:`publish` then moves there."""
+    parent, name = os.path.split(path.rstrip("/"))
+    return os.path.join(parent, f"_staging-{name}-{uuid.uuid4().hex}")
+
+
+def publish(spark: SparkSession, staging: str, path: str) -> None:
+    """Move a staging folder, which may hold several tables, to ``path`` in one step."""
+    if not _publish(spark, staging, path):
+        raise TableExistsError(f"table already exists: {path}")
+
+
+def store_aside(frame: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result to the working folder and read it back, so it is computed once."""
+    path = fresh_dir(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", if_exists: str = "error",
                 partition_by: list[str] | None = None) -> bool:
     """Write ``df`` as a table at ``path`` in one step.
@@ -74,8 +103,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", if_exists: str =
         if if_exists == "skip":
             return False
         raise TableExistsError(f"table already exists: {path}")
-    parent, name = os.path.split(path.rstrip("/"))
-    staging = os.path.join(parent, f"_staging-{name}-{uuid.uuid4().hex}")
+    staging = staging_path(path)
     writer = df.write.format(fmt).mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -126,3 +126,18 @@ def test_votes_file_is_split_over_tasks(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert len(written) > 1 and frame.select("PostId").distinct().count() == 60000
+
+
+def test_badge_names_keep_their_line_breaks(spark, scratch):
+    path = write(scratch, "badges.csv", 'Id,Name,Date\n1,"Good\nQuestion",2020-01-01\n2,plain,2020-01-02\n')
+    want = {("Good\nQuestion", datetime(2020, 1, 1)), ("plain", datetime(2020, 1, 2))}
+    assert {tuple(r) for r in load_csv(spark, "badges", path, f"{scratch}/badges").collect()} == want
+    exports = {
+        "posts": write(scratch, "p.csv", "Id,PostTypeId,CreationDate,OwnerUserId,ViewCount,Title,CommentCount\n"),
+        "users": write(scratch, "u.csv", "Id,DisplayName,Reputation,Location\n"),
+        "comments": write(scratch, "c.csv", "PostId,Score\n"),
+        "badges": path,
+        "votes": write(scratch, "v.csv", "PostId,VoteTypeId,CreationDate\n"),
+    }
+    assert {r.table: r.rows for r in load_forum_dump(spark, exports, f"{scratch}/dump").collect()}["badges"] == 2
+    assert {tuple(r) for r in spark.read.parquet(f"{scratch}/dump/badges").collect()} == want
