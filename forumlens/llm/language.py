@@ -138,11 +138,13 @@ def fit_language_model(documents: DataFrame, limit: int = TRAINING_DOCUMENTS) ->
     """Learn from ``text`` and ``lang`` of documents that are not held out.
 
     At most about ``limit`` documents are used, evenly over the languages, with up to
-    ``TRAINING_CHARACTERS`` characters each; that bounds what comes to the driver.
+    ``TRAINING_CHARACTERS`` characters each, from a place chosen by a hash of the id; that
+    bounds what comes to the driver.
     """
     known = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out(F.col("doc_id")))
+    place = F.pmod(F.xxhash64("doc_id", F.lit(23)), F.greatest(F.length("text") - TRAINING_CHARACTERS, F.lit(1)))
     rows = bounded_sample(known.select("doc_id", "lang", "text"), "doc_id", "lang", limit).select(
-        "lang", F.substring("text", 1, TRAINING_CHARACTERS).alias("text")).collect()
+        "lang", F.substring("text", place.cast("int") + 1, F.lit(TRAINING_CHARACTERS)).alias("text")).collect()
     rows = sorted((row.lang, row.text) for row in rows)
     return LanguageModel([text for _, text in rows], [language for language, _ in rows])
 

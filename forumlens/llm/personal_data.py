@@ -34,10 +34,15 @@ _DIGIT = re.compile(r"[0-9]")
 # What may be personal data in the text around invented examples.
 _UNLABELLED = re.compile(r"[=:]\s*\S+|\S*[0-9@]\S*")
 
-WINDOW, STRIDE = 256, 208
+WINDOW, STRIDE = 1024, 960
+TOGETHER = 1024  # windows read at once
 TRAINING_WINDOW = 96
 TRAINING_TEXTS = 400
-TRAINING_WINDOWS = 2500
+TRAINING_CHARACTERS = 2000  # of each such text, from a place chosen by its hash
+TRAINING_WINDOWS = 3500
+
+_DATE = re.compile(r"[0-9]{4}[-/.][0-9]{1,2}[-/.][0-9]{1,2}|[0-9]{1,2}[-/.][0-9]{1,2}[-/.][0-9]{4}|[0-9]:[0-9]")
+_NUMBER_PARTS = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 
 Span = tuple[str, int, int]
 
@@ -82,15 +87,16 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
     cover = [np.zeros((len(code), 1), np.float32) for code in codes]
     # A place counts more in the window where it lies further from the edge.
     weight = np.minimum(np.arange(WINDOW) + 1, WINDOW - np.arange(WINDOW)).astype(np.float32)[:, None]
-    for start in range(0, len(windows), 512):
-        some = windows[start:start + 512]
-        block = np.full((len(some), WINDOW), PADDING)
+    windows.sort(key=lambda window: len(codes[window[0]]) - window[1])  # so that short texts are not padded far
+    for start in range(0, len(windows), TOGETHER):
+        some = windows[start:start + TOGETHER]
+        block = np.full((len(some), min(WINDOW, len(codes[some[-1][0]]) - some[-1][1])), PADDING)
         for line, (row, first) in zip(block, some):
             part = codes[row][first:first + WINDOW]
             line[:len(part)] = part
-        for (row, first), score in zip(some, tagger.emissions(block) * weight):
+        for (row, first), score in zip(some, tagger.emissions(block)):
             length = min(WINDOW, len(codes[row]) - first)
-            scores[row][first:first + length] += score[:length]
+            scores[row][first:first + length] += score[:length] * weight[:length]
             cover[row][first:first + length] += weight[:length]
     # Stretches between places that are surely "none" are decoded by themselves, with one such place on each side.
     places, stretches = [], []
@@ -112,6 +118,22 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
     return spans
 
 
+def plausible(kind: str, value: str, before: str) -> bool:
+    """Whether a value that the tagger found behind some text can be of its kind at all."""
+    digits = re.sub("[^0-9]", "", value)
+    if kind == "email":
+        name, _, host = value.rpartition("@")
+        return bool(name) and "." in host.strip(".")
+    if kind == "ip":
+        return bool(_NUMBER_PARTS.fullmatch(value)) and all(int(part) <= 255 for part in value.split("."))
+    if kind == "card":
+        return 14 <= len(digits) <= 19 and _luhn(digits)
+    if kind == "phone":
+        return 9 <= len(digits) <= 15 and len(digits) < len(value) and not _DATE.search(value)
+    # A secret of letters only is a word unless something is set to it.
+    return len(value) >= 6 and (not value.isalpha() or before.rstrip(" \"'").endswith(("=", ":")))
+
+
 def find_spans(texts: list[str], tagger: Tagger) -> list[tuple[list[Span], list[Span]]]:
     """For each text the pattern spans, and those that the tagger adds outside of them."""
     result = []
@@ -124,7 +146,7 @@ def find_spans(texts: list[str], tagger: Tagger) -> list[tuple[list[Span], list[
                 end += 1
             value = text[start:end]
             start, end = start + len(value) - len(value.lstrip()), end - len(value) + len(value.rstrip())
-            if start < end and not any(s < end and start < e for _, s, e in base + added):
+            if start < end and plausible(kind, text[start:end], text[max(0, start - 8):start]) and not any(s < end and start < e for _, s, e in base + added):
                 added.append((kind, start, end))
         result.append((base, added))
     return result
@@ -141,7 +163,8 @@ def _invented_value(kind: str, rng: np.random.Generator) -> tuple[str, str, str]
     if kind == "ip":
         return "", ".".join(str(n) for n in rng.integers(0, 256, 4)), ""
     if kind == "card":
-        number = digits(16)
+        number = digits(15)
+        number += next(last for last in "0123456789" if _luhn(number + last))
         return "", pick(number, " ".join(number[i:i + 4] for i in range(0, 16, 4))), ""
     if kind == "phone":
         return "", pick(f"+1 ({digits(3)}) {digits(3)}-{digits(4)}", f"+{digits(2)} {digits(3)} {digits(7)}",
@@ -150,16 +173,28 @@ def _invented_value(kind: str, rng: np.random.Generator) -> tuple[str, str, str]
     if kind == SECRET:
         name = pick("token", "api_key", "secret", "password", "Password", "passwd", "pwd", "access_key", "auth")
         lower, upper = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+        if rng.random() < 0.3:  # keys that services give out are known by their first letters
+            return "", pick("AKIA" + letters(16, upper + "0123456789"), "ghp_" + letters(36, upper + lower + "0123456789"),
+                            "sk_live_" + letters(24, upper + lower + "0123456789")), ""
         value = pick(letters(40, "0123456789abcdef"), letters(rng.integers(16, 33), "0123456789abcdef"),
                      letters(rng.integers(20, 44), upper + lower + "0123456789"), letters(rng.integers(12, 40), upper + lower),
                      letters(rng.integers(6, 20)), letters(rng.integers(6, 12), lower + "0123456789"),
                      letters(rng.integers(6, 12), upper + lower + "0123456789!#$%&*-_"))
         before, after = pick((' = "', '"'), (": ", ""), ("=", ""), (" = '", "'"))
         return name + before, value, after
-    word = letters(rng.integers(2, 10))
+    word, hexadecimal = letters(rng.integers(2, 10)), "0123456789abcdef"
+    day = f"{rng.integers(1990, 2030)}-{rng.integers(1, 13):02}-{rng.integers(1, 29):02}"
+    time = f"{rng.integers(0, 24):02}:{rng.integers(0, 60):02}:{rng.integers(0, 60):02}"
+    if rng.random() < 0.5:  # long numbers, dates and hashes, which look most like personal data
+        return "", pick(digits(rng.integers(8, 20)), f"16{digits(8)}", f"17{digits(11)}", f"{day} {time}", f"{day}T{time}.{digits(3)}Z",
+                        f"97{pick('8', '9')}-{digits(1)}-{digits(4)}-{digits(4)}-{digits(1)}", f"978{digits(10)}",
+                        letters(40, hexadecimal), letters(rng.integers(7, 13), hexadecimal), letters(64, hexadecimal),
+                        f"{letters(8, hexadecimal)}-{letters(4, hexadecimal)}-{letters(4, hexadecimal)}-{letters(12, hexadecimal)}",
+                        f"{rng.integers(1, 31)}.{rng.integers(1, 13)}.{rng.integers(1950, 2030)}", f"#{digits(7)}",
+                        f"{digits(3)},{digits(3)},{digits(3)}.{digits(2)}", f"{digits(4)}-{digits(4)}"), ""
     return "", pick(digits(4), digits(2) + "." + digits(2), f"{digits(2)}/{digits(2)}/20{digits(2)}", "v" + digits(1) + "." + digits(1),
                     digits(rng.integers(1, 8)), letters(5) + digits(2), f"{word}: {letters(5)}", f'{word} = "{letters(6)}"',
-                    f"20{digits(2)}-{digits(2)}-{digits(2)}", f"{pick('password', 'token', 'secret')} {word}"), ""
+                    day, word.upper(), f"{pick('password', 'token', 'secret')} {word}"), ""
 
 
 def labelled_windows(texts: list[str], count: int = TRAINING_WINDOWS) -> tuple[np.ndarray, np.ndarray]:
@@ -189,8 +224,11 @@ def fit_tagger(documents: DataFrame) -> Tagger:
     """Train on invented values set into excerpts of about ``TRAINING_TEXTS`` documents."""
     filled = documents.where("length(text) > 0")
     share = max(1, filled.count() // TRAINING_TEXTS)
-    rows = filled.where(F.pmod(F.xxhash64("doc_id", F.lit(41)), F.lit(share)) == 0).select(
-        F.substring("text", 1, 2000).alias("text")).collect()
+    order, length = F.xxhash64("doc_id", F.lit(41)), F.length("text")
+    place = F.pmod(F.xxhash64("doc_id", F.lit(42)), F.greatest(length - TRAINING_CHARACTERS, F.lit(1)))
+    excerpt = F.substring("text", place.cast("int") + 1, F.lit(TRAINING_CHARACTERS)).alias("text")
+    # The limit only matters where many rows share an id, and so a hash.
+    rows = filled.where(F.pmod(order, F.lit(share)) == 0).orderBy(order).select(excerpt).limit(2 * TRAINING_TEXTS).collect()
     tagger = Tagger(len(TAGS))
     tagger.train(*labelled_windows(sorted(row.text for row in rows)))
     return tagger

@@ -13,8 +13,26 @@ def character_codes(text: str) -> np.ndarray:
     return np.where((points >= 32) & (points < 127), points - 32, np.where(points == 10, 95, 96))
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * x)
+SLOPE = 0.2
+
+
+def _gate(x: np.ndarray) -> np.ndarray:
+    """A gate opens in proportion to its input, which takes a fraction of the time of a sigmoid."""
+    return np.clip(SLOPE * x + 0.5, 0, 1)
+
+
+def _gate_slope(gate: np.ndarray) -> np.ndarray:
+    return SLOPE * ((gate > 0) & (gate < 1))
+
+
+def _fast_tanh(x: np.ndarray) -> np.ndarray:
+    """tanh of ``x`` given as -2x, in place."""
+    np.exp(x, out=x)
+    x += 1
+    np.reciprocal(x, out=x)
+    x *= 2
+    x -= 1
+    return x
 
 
 class Tagger:
@@ -42,7 +60,7 @@ class Tagger:
         table, own = self.weights[f"in_{side}"], self.weights[f"self_{side}"]
         for t in range(length) if side == "f" else range(length - 1, -1, -1):
             gates = table[codes[:, t]] + h @ own
-            i, f, o = np.split(_sigmoid(gates[:, :3 * self.hidden]), 3, 1)
+            i, f, o = np.split(_gate(gates[:, :3 * self.hidden]), 3, 1)
             g = np.tanh(gates[:, 3 * self.hidden:])
             before, h_before = c, h
             c = f * c + i * g
@@ -57,23 +75,24 @@ class Tagger:
         scores = np.tile(self.weights["bias"], (length, n, 1))
         places = np.ascontiguousarray(codes.T)
         k = self.hidden
-        # One exponential serves all gates: sigmoid(x) is 1 / (1 + exp(-x)) and tanh(x) is 2 sigmoid(2x) - 1.
-        turn = np.repeat(np.array([-1, -1, -1, -2], np.float32), k)
-        for side, out in zip("fb", np.split(self.weights["out"], 2)):
-            table, own = self.weights[f"in_{side}"] * turn, self.weights[f"self_{side}"] * turn
-            h = c = np.zeros((n, k), np.float32)
-            gates, read = np.empty((2, n, 4 * k), np.float32)
-            for t in range(length) if side == "f" else range(length - 1, -1, -1):
-                np.matmul(h, own, out=gates)
-                np.take(table, places[t], 0, out=read, mode="clip")
-                gates += read
-                np.minimum(gates, 80, out=gates)
-                np.exp(gates, out=gates)
-                gates += 1
-                np.reciprocal(gates, out=gates)
-                c = gates[:, k:2 * k] * c + gates[:, :k] * (2 * gates[:, 3 * k:] - 1)
-                h = gates[:, 2 * k:3 * k] * np.tanh(c)
-                scores[t] += h @ out
+        # The slope of the gates, and the factor that tanh takes, are part of the weights.
+        turn = np.repeat(np.array([SLOPE, SLOPE, SLOPE, -2], np.float32), k)
+        shift = np.repeat(np.array([0.5, 0.5, 0.5, 0], np.float32), k)
+        with np.errstate(over="ignore"):  # an infinite exponential gives the right limit
+            for side, out in zip("fb", np.split(self.weights["out"], 2)):
+                table, own = self.weights[f"in_{side}"] * turn + shift, self.weights[f"self_{side}"] * turn
+                h = c = np.zeros((n, k), np.float32)
+                gates, read = np.empty((2, n, 4 * k), np.float32)
+                for t in range(length) if side == "f" else range(length - 1, -1, -1):
+                    np.matmul(h, own, out=gates)
+                    np.take(table, places[t], 0, out=read, mode="clip")
+                    gates += read
+                    opened = np.clip(gates[:, :3 * k], 0, 1)
+                    c = opened[:, k:2 * k] * c
+                    c += opened[:, :k] * _fast_tanh(gates[:, 3 * k:].copy())
+                    h = _fast_tanh(c * -2)
+                    h *= opened[:, 2 * k:]
+                    scores[t] += h @ out
         return scores.transpose(1, 0, 2)
 
     def open_places(self, scores: np.ndarray) -> np.ndarray:
@@ -120,19 +139,20 @@ class Tagger:
         grad = {"moves": d_moves / n, "bias": d_scores.sum((0, 1)),
                 "out": np.einsum("tnh,tnk->hk", states, d_scores)}
         d_states = d_scores @ self.weights["out"].T
+        seen = np.eye(CHARACTERS, dtype=np.float32)[codes.T].reshape(-1, CHARACTERS)
         for side, d_output in zip("fb", np.split(d_states, 2, 2)):
             own = self.weights[f"self_{side}"]
-            d_table, d_own = np.zeros_like(self.weights[f"in_{side}"]), np.zeros_like(own)
+            d_inputs, d_own = np.empty((length, n, 4 * self.hidden), np.float32), np.zeros_like(own)
             d_h = d_c = np.zeros((n, self.hidden), np.float32)
             for t, i, f, o, g, before, tanh_c, h_before in reversed(sides[side][1]):
                 d_h = d_h + d_output[t]
                 d_c = d_c + d_h * o * (1 - tanh_c ** 2)
-                d_gates = np.concatenate([d_c * g * i * (1 - i), d_c * before * f * (1 - f),
-                                          d_h * tanh_c * o * (1 - o), d_c * i * (1 - g ** 2)], 1)
-                np.add.at(d_table, codes[:, t], d_gates)
+                d_gates = np.concatenate([d_c * g * _gate_slope(i), d_c * before * _gate_slope(f),
+                                          d_h * tanh_c * _gate_slope(o), d_c * i * (1 - g ** 2)], 1)
+                d_inputs[t] = d_gates
                 d_own += h_before.T @ d_gates
                 d_h, d_c = d_gates @ own.T, d_c * f
-            grad[f"in_{side}"], grad[f"self_{side}"] = d_table, d_own
+            grad[f"in_{side}"], grad[f"self_{side}"] = seen.T @ d_inputs.reshape(len(seen), -1), d_own
         return grad
 
     def train(self, codes: np.ndarray, tags: np.ndarray, epochs: int = 4, batch: int = 50, rate: float = 0.02) -> None:
