@@ -109,9 +109,10 @@ def with_plan(rows: DataFrame, plan: DataFrame) -> DataFrame:
 def mix_documents(documents: DataFrame) -> DataFrame:
     """The mix itself: documents left out, kept once or repeated, with their own columns."""
     sizes = stored(document_sizes(documents), "mix-sizes")
-    planned = with_plan(documents, mix_plan(sizes, source_targets(sizes)))
-    copies = F.explode(F.array_repeat(F.lit(1), F.col("mix.copies").cast("int")))
-    return planned.where("mix.copies > 0").select(*(documents[c] for c in documents.columns), copies).drop("col")
+    whole = documents.select("doc_id", "source", F.struct("*").alias("document"))  # no column can clash with the plan
+    planned = with_plan(whole, mix_plan(sizes, source_targets(sizes)))
+    copies = F.explode(F.array_repeat("document", F.col("mix.copies").cast("int"))).alias("document")
+    return planned.where("mix.copies > 0").select(copies).select("document.*")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,6 +42,7 @@ TRAINING_CHARACTERS = 2000  # of each such text, from a place chosen by its hash
 TRAINING_WINDOWS = 3500
 
 _DATE = re.compile(r"[0-9]{4}[-/.][0-9]{1,2}[-/.][0-9]{1,2}|[0-9]{1,2}[-/.][0-9]{1,2}[-/.][0-9]{4}|[0-9]:[0-9]")
+_GOES_ON = re.compile(r"[-./]?[0-9]")  # a number that does not end here
 _NUMBER_PARTS = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 
 Span = tuple[str, int, int]
@@ -118,8 +119,8 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
     return spans
 
 
-def plausible(kind: str, value: str, before: str) -> bool:
-    """Whether a value that the tagger found behind some text can be of its kind at all."""
+def plausible(kind: str, value: str, before: str, after: str) -> bool:
+    """Whether a value that the tagger found between two texts can be of its kind at all."""
     digits = re.sub("[^0-9]", "", value)
     if kind == "email":
         name, _, host = value.rpartition("@")
@@ -129,7 +130,8 @@ def plausible(kind: str, value: str, before: str) -> bool:
     if kind == "card":
         return 14 <= len(digits) <= 19 and _luhn(digits)
     if kind == "phone":
-        return 9 <= len(digits) <= 15 and len(digits) < len(value) and not _DATE.search(value)
+        partial = _GOES_ON.match(before[::-1]) or _GOES_ON.match(after)
+        return 9 <= len(digits) <= 15 and len(digits) < len(value) and not partial and not _DATE.search(value)
     # A secret of letters only is a word unless something is set to it.
     return len(value) >= 6 and (not value.isalpha() or before.rstrip(" \"'").endswith(("=", ":")))
 
@@ -146,7 +148,7 @@ def find_spans(texts: list[str], tagger: Tagger) -> list[tuple[list[Span], list[
                 end += 1
             value = text[start:end]
             start, end = start + len(value) - len(value.lstrip()), end - len(value) + len(value.rstrip())
-            if start < end and plausible(kind, text[start:end], text[max(0, start - 8):start]) and not any(s < end and start < e for _, s, e in base + added):
+            if start < end and plausible(kind, text[start:end], text[max(0, start - 8):start], text[end:end + 2]) and not any(s < end and start < e for _, s, e in base + added):
                 added.append((kind, start, end))
         result.append((base, added))
     return result

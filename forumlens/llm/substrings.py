@@ -26,16 +26,22 @@ from pyspark.sql import functions as F
 from forumlens.llm.suffixes import repeated_starts
 from forumlens.llm.tables import broadcast_if_small, stored
 from forumlens.llm.texts import RollingHash, Texts, mix, read_table, text_blocks
+from forumlens.operators.joins import join_frequent_apart
 
 LENGTH = 200
 ANCHOR = 32
 SHARD_BYTES = 1 << 18
 SHARD_PASSAGES = 16_000
+SEGMENT = 1 << 20  # string starts of one document that are looked at together
 _PLACE = np.uint64((1 << 28) - 1)  # low bits of a hash that hold the position instead
 
 
 def find_anchors(texts: Texts, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of string starts that share an anchor: start, number of starts, anchor hash, hash of all their bytes."""
+    """Runs of string starts that share an anchor: start, number of starts, anchor hash, hash of all their bytes.
+
+    In a text that repeats a few bytes on and on, neighbouring starts have different anchors of
+    the same bytes; those count as shared, in runs no longer than one anchor could give.
+    """
     n, window = len(texts.data), length - ANCHOR + 1
     if n < length:
         return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2
@@ -53,24 +59,40 @@ def find_anchors(texts: Texts, length: int) -> tuple[np.ndarray, ...]:
     if not len(starts):
         return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2
     anchor = (least[starts] & _PLACE).astype(np.int64)
-    change = np.flatnonzero((anchor[1:] != anchor[:-1]) | (starts[1:] != starts[:-1] + 1)) + 1
-    first, last = np.append(0, change), np.append(change, len(starts)) - 1
+    named = hashes[anchor]
+    change = np.flatnonzero((named[1:] != named[:-1]) | (starts[1:] != starts[:-1] + 1)) + 1
+    begun = np.zeros(len(starts), np.int64)
+    begun[change] = change
+    since = np.arange(len(starts)) - np.maximum.accumulate(begun)
+    first = np.flatnonzero(since % window == 0)
+    last = np.append(first[1:], len(starts)) - 1
     span = last - first + 1
     around = mix(texts.rolling.of(starts[first], starts[last] + length) + span.astype(np.uint64))
     return starts[first], span, hashes[anchor[first]], around
 
 
+def _segments(block: Texts, length: int) -> Iterator[tuple[int, Texts]]:
+    """A block as it is, or cut with the overlap that its strings need if it is one long document."""
+    if len(block) > 1 or len(block.data) <= SEGMENT + length:
+        yield 0, block
+        return
+    for first in range(0, len(block.data) - length + 1, SEGMENT):
+        data = block.data[first:first + SEGMENT + length - 1]
+        yield first, Texts(data, np.array([0, len(data)]))
+
+
 def _anchor_rows(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, row = batch.column(0).to_numpy(), 0
             for block in text_blocks(batch.column(1)):
-                start, span, anchor, around = find_anchors(block, length)
-                document = np.searchsorted(block.offsets, start, "right") - 1
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(keys[row + document]), pa.array((start - block.offsets[document]).astype(np.int64)),
-                    pa.array(span.astype(np.int32)), pa.array(anchor.view(np.int64)),
-                    pa.array(around.view(np.int64))], ["key", "start", "span", "anchor", "around"])
+                for before, part in _segments(block, length):
+                    start, span, anchor, around = find_anchors(part, length)
+                    document = np.searchsorted(part.offsets, start, "right") - 1
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(keys[row + document]), pa.array((before + start - part.offsets[document]).astype(np.int64)),
+                        pa.array(span.astype(np.int32)), pa.array(anchor.view(np.int64)),
+                        pa.array(around.view(np.int64))], ["key", "start", "span", "anchor", "around"])
                 row += len(block)
 
     return run
@@ -201,13 +223,14 @@ def repeated_ranges(texts: DataFrame, length: int = LENGTH, shard_passages: int
     """
     anchors = stored(texts.select("key", "text").mapInArrow(
         _anchor_rows(length), "key long, start long, span int, anchor long, around long"), "substring-anchors")
-    repeated = anchors.groupBy("anchor").agg(
-        F.count(F.lit(1)).alias("n"), (F.min("around") != F.max("around")).alias("differ")).where("n > 1")
-    shared = stored(anchors.join(repeated.select("anchor", "differ"), "anchor"), "substring-shared")
+    repeated = stored(anchors.groupBy("anchor").agg(
+        F.count(F.lit(1)).alias("n"), (F.min("around") != F.max("around")).alias("differ")).where("n > 1"), "substring-repeated")
+    shared = stored(join_frequent_apart(anchors, repeated, ["anchor"], "n").drop("n"), "substring-shared")
     kinds = stored(shared.groupBy("anchor", "around").agg(
         F.count(F.lit(1)).alias("n"), F.min("key").alias("key"), F.min_by("start", "key").alias("start"),
         F.max("span").alias("span"), F.max("differ").alias("differ")), "substring-kinds")
-    copied = shared.join(kinds.where("n > 1").select("anchor", "around"), ["anchor", "around"]).select(
+    copies = kinds.where("n > 1").select("anchor", "around", "n")
+    copied = join_frequent_apart(shared, copies, ["anchor", "around"], "n").select(
         "key", "start", (F.col("start") + F.col("span") + F.lit(length - 1)).alias("end"))
 
     examples = kinds.where("differ")
@@ -218,7 +241,7 @@ def repeated_ranges(texts: DataFrame, length: int = LENGTH, shard_passages: int
         "key", F.struct("anchor", F.pmod(F.xxhash64("around"), parts).cast("int").alias("part"),
                         parts.alias("parts"), "start", "span").alias("passage"))
         .groupBy("key").agg(F.collect_list("passage").alias("passages")), "substring-wanted")
-    passages = texts.join(broadcast_if_small(wanted), "key").select("key", "text", "passages").mapInArrow(
+    passages = texts.join(broadcast_if_small(wanted, lists="passages"), "key").select("key", "text", "passages").mapInArrow(
         _cut_passages(length), "anchor long, part int, parts int, key long, start long, passage binary")
     found = stored(passages.repartition("anchor", "part").sortWithinPartitions("anchor", "part").mapInArrow(
         _sort_shards(length), _FOUND), "substring-found")
@@ -268,7 +291,7 @@ def remove_repeated_strings(documents: DataFrame, length: int = LENGTH,
     """
     texts = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
     ranges = stored(repeated_ranges(texts, length, shard_passages), "substring-ranges")
-    return texts.join(broadcast_if_small(ranges), "key", "left").select(
+    return texts.join(broadcast_if_small(ranges, lists="ranges"), "key", "left").select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "ranges",
         _keep_rest(F.col("text"), F.col("ranges")).alias("kept"))
 

@@ -17,6 +17,10 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.parquet(path)
 
 
-def broadcast_if_small(table: DataFrame, most: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a stored table of short rows for broadcast if it is small; else its join shuffles."""
-    return F.broadcast(table) if table.count() <= most else table
+def broadcast_if_small(table: DataFrame, most: int = MAX_BROADCAST_ROWS, lists: str | None = None) -> DataFrame:
+    """Mark a stored table of short rows for broadcast if it is small; else its join shuffles.
+
+    ``lists`` names a column of lists, whose entries then count instead of the rows.
+    """
+    size = table.agg(F.sum(F.size(lists) + 1)).first()[0] or 0 if lists else table.count()
+    return F.broadcast(table) if size <= most else table

@@ -222,3 +222,11 @@ def test_mix_comes_near_its_targets(spark, odd, empty):
     assert all(abs(r.taken - r.target) <= 30 and r.most <= 3 and r.target <= 3 * r.source_size for r in taken)
     assert mixing.mix_documents(odd).columns == odd.columns
     assert mixing.mix_documents(empty).count() == 0
+
+
+def test_mix_keeps_columns_of_any_name(spark):
+    rows = [(i, "two words", "ab"[i % 2], i, i, i) for i in range(40)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string, mix int, col int, document int")
+    mixed = mixing.mix_documents(documents)
+    assert mixed.columns == documents.columns
+    assert mixed.count() and mixed.where("mix <> doc_id OR col <> doc_id OR document <> doc_id").count() == 0
