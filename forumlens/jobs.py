@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from forumlens import __version__
-from forumlens.plans import (analyses, approx, cleaning, equivalence, graphs, model, operations, quality, reports, tags,
-                             threads)
+from forumlens.plans import (analyses, approx, cleaning, equivalence, graphs, model, operations, quality, reports, sessions,
+                             tags, threads)
 from forumlens.plans.sql_forms import run_sql
 from forumlens.session import fresh_dir, work_dir
 from forumlens.sources.sinks import files_fingerprint, write_table
@@ -525,3 +525,20 @@ def question_threads(spark: SparkSession, base: str) -> DataFrame:
 def clean_forum_tables(spark: SparkSession, base: str) -> DataFrame:
     """Rows kept, repeated and orphaned per table; the tables themselves go to the working folder."""
     return cleaning.clean_forum_tables(Forum(spark, base).tables(), fresh_dir(spark, "clean-forum"))
+
+
+def user_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Each user's posts and comments split into sessions by pauses of more than 24 hours."""
+    forum = Forum(spark, base)
+    return sessions.user_sessions(forum.posts, forum.comments)
+
+
+def author_reputation_at_vote(spark: SparkSession, base: str) -> DataFrame:
+    """Each vote with the badge that the post's author had earned last at that time."""
+    forum = Forum(spark, base)
+    return sessions.author_reputation_at_vote(forum.votes, forum.posts, forum.badges)
+
+
+def answerer_triangles(spark: SparkSession, base: str) -> DataFrame:
+    """Per user, the people they exchange answers with and how many of those do so among themselves."""
+    return graphs.answerer_triangles(Forum(spark, base).posts)

@@ -6,11 +6,15 @@ from __future__ import annotations
 import pytest
 
 from forumlens import jobs
-from forumlens.plans import analyses, operations, quality, reports
+from forumlens.plans import analyses, graphs, operations, quality, reports, sessions, tags
 
 from .conftest import MEDIUM, ODD, SMALL, as_multiset, duck, normalise
 
 CHECKED = {
+    "user_sessions": sessions.USER_SESSIONS_REFERENCE_SQL,
+    "author_reputation_at_vote": sessions.AUTHOR_REPUTATION_AT_VOTE_REFERENCE_SQL,
+    "answerer_triangles": graphs.ANSWERER_TRIANGLES_REFERENCE_SQL,
+    "tag_association_rules": tags.TAG_ASSOCIATION_RULES_REFERENCE_SQL,
     "posts_per_year": analyses.POSTS_PER_YEAR_REFERENCE_SQL,
     "top_users_by_views": analyses.TOP_USERS_BY_VIEWS_REFERENCE_SQL,
     "top_badge_per_year": analyses.TOP_BADGE_PER_YEAR_REFERENCE_SQL,
