@@ -14,6 +14,9 @@ def character_codes(text: str) -> np.ndarray:
 
 
 SLOPE = 0.2
+# Rows of a product that is still computed by one thread.  Linear algebra libraries spread larger
+# ones over threads, whose waiting costs several times the work itself at these sizes.
+PRODUCT_ROWS = 256
 
 
 def _gate(x: np.ndarray) -> np.ndarray:
@@ -84,7 +87,8 @@ class Tagger:
                 h = c = np.zeros((n, k), np.float32)
                 gates, read = np.empty((2, n, 4 * k), np.float32)
                 for t in range(length) if side == "f" else range(length - 1, -1, -1):
-                    np.matmul(h, own, out=gates)
+                    for first in range(0, n, PRODUCT_ROWS):
+                        np.matmul(h[first:first + PRODUCT_ROWS], own, out=gates[first:first + PRODUCT_ROWS])
                     np.take(table, places[t], 0, out=read, mode="clip")
                     gates += read
                     opened = np.clip(gates[:, :3 * k], 0, 1)
