@@ -35,7 +35,7 @@ _DIGIT = re.compile(r"[0-9]")
 _UNLABELLED = re.compile(r"[=:]\s*\S+|\S*[0-9@]\S*")
 
 WINDOW, STRIDE = 1024, 960
-TOGETHER = 1024  # windows read at once
+TOGETHER = 1024  # windows read at once, about
 TRAINING_WINDOW = 96
 TRAINING_TEXTS = 400
 TRAINING_CHARACTERS = 2000  # of each such text, from a place chosen by its hash
@@ -88,14 +88,16 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
     cover = [np.zeros((len(code), 1), np.float32) for code in codes]
     # A place counts more in the window where it lies further from the edge.
     weight = np.minimum(np.arange(WINDOW) + 1, WINDOW - np.arange(WINDOW)).astype(np.float32)[:, None]
-    windows.sort(key=lambda window: len(codes[window[0]]) - window[1])  # so that short texts are not padded far
-    for start in range(0, len(windows), TOGETHER):
-        some = windows[start:start + TOGETHER]
-        block = np.full((len(some), min(WINDOW, len(codes[some[-1][0]]) - some[-1][1])), PADDING)
+    windows.sort(key=lambda window: len(codes[window[0]]) - window[1])
+    share = -(-len(windows) // max(1, round(len(windows) / TOGETHER)))
+    for start in range(0, len(windows), max(1, share)):
+        some = windows[start:start + share]
+        lengths = np.array([min(WINDOW, len(codes[row]) - first) for row, first in some])
+        block = np.full((len(some), lengths[-1]), PADDING)
         for line, (row, first) in zip(block, some):
             part = codes[row][first:first + WINDOW]
             line[:len(part)] = part
-        for (row, first), score in zip(some, tagger.emissions(block)):
+        for (row, first), score in zip(some, tagger.emissions(block, lengths)):
             length = min(WINDOW, len(codes[row]) - first)
             scores[row][first:first + length] += score[:length] * weight[:length]
             cover[row][first:first + length] += weight[:length]

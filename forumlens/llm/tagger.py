@@ -72,9 +72,14 @@ class Tagger:
             steps.append((t, i, f, o, g, before, tanh_c, h_before))
         return outputs, steps
 
-    def emissions(self, codes: np.ndarray) -> np.ndarray:
-        """Scores by window, place and tag."""
+    def emissions(self, codes: np.ndarray, lengths: np.ndarray | None = None) -> np.ndarray:
+        """Scores by window, place and tag.
+
+        ``lengths`` of the windows, in ascending order, leave out the padding behind them: at
+        each place only the windows that reach it are read.
+        """
         n, length = codes.shape
+        starts = np.zeros(length, np.int64) if lengths is None else np.searchsorted(lengths, np.arange(length), "right")
         scores = np.tile(self.weights["bias"], (length, n, 1))
         places = np.ascontiguousarray(codes.T)
         k = self.hidden
@@ -84,19 +89,20 @@ class Tagger:
         with np.errstate(over="ignore"):  # an infinite exponential gives the right limit
             for side, out in zip("fb", np.split(self.weights["out"], 2)):
                 table, own = self.weights[f"in_{side}"] * turn + shift, self.weights[f"self_{side}"] * turn
-                h = c = np.zeros((n, k), np.float32)
-                gates, read = np.empty((2, n, 4 * k), np.float32)
+                all_h, all_c = np.zeros((2, n, k), np.float32)
+                all_gates, all_read = np.empty((2, n, 4 * k), np.float32)
                 for t in range(length) if side == "f" else range(length - 1, -1, -1):
-                    for first in range(0, n, PRODUCT_ROWS):
+                    reached = slice(int(starts[t]), n)
+                    h, c, gates, read = all_h[reached], all_c[reached], all_gates[reached], all_read[reached]
+                    for first in range(0, len(h), PRODUCT_ROWS):
                         np.matmul(h[first:first + PRODUCT_ROWS], own, out=gates[first:first + PRODUCT_ROWS])
-                    np.take(table, places[t], 0, out=read, mode="clip")
+                    np.take(table, places[t, reached], 0, out=read, mode="clip")
                     gates += read
                     opened = np.clip(gates[:, :3 * k], 0, 1)
-                    c = opened[:, k:2 * k] * c
+                    c *= opened[:, k:2 * k]
                     c += opened[:, :k] * _fast_tanh(gates[:, 3 * k:].copy())
-                    h = _fast_tanh(c * -2)
-                    h *= opened[:, 2 * k:]
-                    scores[t] += h @ out
+                    np.multiply(_fast_tanh(c * -2), opened[:, 2 * k:], out=h)
+                    scores[t, reached] += h @ out
         return scores.transpose(1, 0, 2)
 
     def open_places(self, scores: np.ndarray) -> np.ndarray:
