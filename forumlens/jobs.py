@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from forumlens import __version__
-from forumlens.plans import (analyses, approx, cleaning, equivalence, graphs, model, operations, quality, reports, sessions,
-                             tags, threads)
+from forumlens.plans import (analyses, approx, cleaning, equivalence, experts, graphs, model, operations, quality, reports,
+                             sessions, tags, threads)
 from forumlens.plans.sql_forms import run_sql
 from forumlens.session import fresh_dir, work_dir
 from forumlens.sources.sinks import files_fingerprint, write_table
@@ -542,3 +542,9 @@ def author_reputation_at_vote(spark: SparkSession, base: str) -> DataFrame:
 def answerer_triangles(spark: SparkSession, base: str) -> DataFrame:
     """Per user, the people they exchange answers with and how many of those do so among themselves."""
     return graphs.answerer_triangles(Forum(spark, base).posts)
+
+
+def answerer_suggestions(spark: SparkSession, base: str) -> DataFrame:
+    """Up to five users for every unanswered question who have answered best on its tags."""
+    forum = Forum(spark, base)
+    return experts.answerer_suggestions(forum.posts, forum.users)

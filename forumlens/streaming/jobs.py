@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from forumlens.functions.dates import exact_seconds_between
 from forumlens.operators.ranking import top_k
 from forumlens.plans import analyses
+from forumlens.plans.bursts import vote_bursts
 from forumlens.schemas import STORED
 from forumlens.sources.sinks import path_exists, write_table
 from forumlens.streaming.sinks import ChangelogSink, batch_path, read_latest
@@ -214,6 +215,44 @@ def votes_dedup_stream(spark: SparkSession, paths: StreamPaths,
     return spark.read.schema(STORED["votes"]).parquet(paths.result)
 
 
+def vote_burst_alerts(spark: SparkSession, paths: StreamPaths, files_per_batch: int | None = None,
+                      state_partitions: int | None = None) -> DataFrame:
+    """Alerts for posts that suddenly draw many votes, kept current however late a vote arrives.
+
+    Copies of a vote are dropped by the checkpointed Ids.  Each batch is reduced to votes per
+    post and day and added to the stored days of its posts; the alerts of these posts are then
+    found anew and replace their earlier ones.  Both tables hold one row per post and batch that
+    changed it, and a replayed batch writes neither twice.  Returns the current alerts.
+    """
+    days_path, alerts_path = os.path.join(paths.result, "days"), os.path.join(paths.result, "alerts")
+    alerts = ChangelogSink(alerts_path, ["PostId"])
+
+    def judge(session: SparkSession, batch_id: int) -> None:
+        changed = session.read.parquet(batch_path(os.path.join(days_path, "log"), batch_id))
+        found = vote_bursts(changed.select("PostId", F.explode("Days").alias("Day", "Votes"))).groupBy("PostId").agg(
+            F.collect_list(F.struct("FirstDay", "LastDay", "PeakVotes")).alias("Alerts"))
+        # A post without alerts gets a row too: it may have had some before.
+        alerts(changed.select("PostId").join(found, "PostId", "left"), batch_id)
+
+    days = ChangelogSink(days_path, ["PostId"], after=judge)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        # The batch is read once only, as reading it moves the state of the seen Ids on.
+        fresh = batch.groupBy("PostId", F.to_date("CreationDate").alias("day")).agg(F.count(F.lit(1)).alias("n")).groupBy(
+            "PostId").agg(F.map_from_entries(F.collect_list(F.struct("day", "n"))).alias("Days"))
+        if path_exists(batch.sparkSession, os.path.join(days_path, "log")):
+            known = read_latest(batch.sparkSession, days_path, ["PostId"]).withColumnRenamed("Days", "_known")
+            both = F.map_zip_with("_known", "Days", lambda _, a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
+            fresh = fresh.join(known, "PostId", "left").select("PostId", F.coalesce(both, "Days").alias("Days"))
+        days(fresh, batch_id)
+
+    votes = read_stream(spark, "votes", paths.source, files_per_batch).where("CreationDate IS NOT NULL")
+    writer = (votes.select("Id", "PostId", "CreationDate").dropDuplicates(["Id"]).writeStream.foreachBatch(add)
+              .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True))
+    _start(writer, state_partitions).awaitTermination()
+    return read_latest(spark, alerts_path, ["PostId"]).select("PostId", F.inline("Alerts"))
+
+
 def comments_incremental_load(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Append every comments file landing in the source folder to a table, exactly once.
 
