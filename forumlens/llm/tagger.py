@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 
 CHARACTERS = 98  # printable ASCII, line break, anything else, and padding
@@ -28,16 +30,6 @@ def _gate_slope(gate: np.ndarray) -> np.ndarray:
     return SLOPE * ((gate > 0) & (gate < 1))
 
 
-def _fast_tanh(x: np.ndarray) -> np.ndarray:
-    """tanh of ``x`` given as -2x, in place."""
-    np.exp(x, out=x)
-    x += 1
-    np.reciprocal(x, out=x)
-    x *= 2
-    x -= 1
-    return x
-
-
 class Tagger:
     """Scores tags for windows of characters.
 
@@ -83,26 +75,25 @@ class Tagger:
         scores = np.tile(self.weights["bias"], (length, n, 1))
         places = np.ascontiguousarray(codes.T)
         k = self.hidden
-        # The slope of the gates, and the factor that tanh takes, are part of the weights.
-        turn = np.repeat(np.array([SLOPE, SLOPE, SLOPE, -2], np.float32), k)
+        # The slope of the gates is part of the weights.
+        turn = np.repeat(np.array([SLOPE, SLOPE, SLOPE, 1], np.float32), k)
         shift = np.repeat(np.array([0.5, 0.5, 0.5, 0], np.float32), k)
-        with np.errstate(over="ignore"):  # an infinite exponential gives the right limit
-            for side, out in zip("fb", np.split(self.weights["out"], 2)):
-                table, own = self.weights[f"in_{side}"] * turn + shift, self.weights[f"self_{side}"] * turn
-                all_h, all_c = np.zeros((2, n, k), np.float32)
-                all_gates, all_read = np.empty((2, n, 4 * k), np.float32)
-                for t in range(length) if side == "f" else range(length - 1, -1, -1):
-                    reached = slice(int(starts[t]), n)
-                    h, c, gates, read = all_h[reached], all_c[reached], all_gates[reached], all_read[reached]
-                    for first in range(0, len(h), PRODUCT_ROWS):
-                        np.matmul(h[first:first + PRODUCT_ROWS], own, out=gates[first:first + PRODUCT_ROWS])
-                    np.take(table, places[t, reached], 0, out=read, mode="clip")
-                    gates += read
-                    opened = np.clip(gates[:, :3 * k], 0, 1)
-                    c *= opened[:, k:2 * k]
-                    c += opened[:, :k] * _fast_tanh(gates[:, 3 * k:].copy())
-                    np.multiply(_fast_tanh(c * -2), opened[:, 2 * k:], out=h)
-                    scores[t, reached] += h @ out
+        for side, out in zip("fb", np.split(self.weights["out"], 2)):
+            table, own = self.weights[f"in_{side}"] * turn + shift, self.weights[f"self_{side}"] * turn
+            all_h, all_c = np.zeros((2, n, k), np.float32)
+            all_gates, all_read = np.empty((2, n, 4 * k), np.float32)
+            for t in range(length) if side == "f" else range(length - 1, -1, -1):
+                reached = slice(int(starts[t]), n)
+                h, c, gates, read = all_h[reached], all_c[reached], all_gates[reached], all_read[reached]
+                for first in range(0, len(h), PRODUCT_ROWS):
+                    np.matmul(h[first:first + PRODUCT_ROWS], own, out=gates[first:first + PRODUCT_ROWS])
+                np.take(table, places[t, reached], 0, out=read, mode="clip")
+                gates += read
+                opened = np.clip(gates[:, :3 * k], 0, 1)
+                c *= opened[:, k:2 * k]
+                c += opened[:, :k] * np.tanh(gates[:, 3 * k:])
+                np.multiply(np.tanh(c), opened[:, 2 * k:], out=h)
+                scores[t, reached] += h @ out
         return scores.transpose(1, 0, 2)
 
     def open_places(self, scores: np.ndarray) -> np.ndarray:
@@ -113,7 +104,8 @@ class Tagger:
         """
         moves = self.weights["moves"] - self.weights["moves"][0, 0]
         enter, stay, leave = moves[0, 1:].max(), moves[1:, 1:].max(), moves[1:, 0].max()
-        gain = (scores[:, 1:].max(1) - scores[:, 0]).astype(np.float64) + stay
+        best = functools.reduce(np.maximum, scores.T[1:])  # many places, few tags
+        gain = (best - scores[:, 0]).astype(np.float64) + stay
         gain[0] -= enter  # nothing is entered or left at the ends of a text
         gain[-1] -= leave
         sums = np.concatenate([[0], np.cumsum(gain)])
@@ -149,7 +141,8 @@ class Tagger:
         grad = {"moves": d_moves / n, "bias": d_scores.sum((0, 1)),
                 "out": np.einsum("tnh,tnk->hk", states, d_scores)}
         d_states = d_scores @ self.weights["out"].T
-        seen = np.eye(CHARACTERS, dtype=np.float32)[codes.T].reshape(-1, CHARACTERS)
+        by_character = np.argsort(codes.T, axis=None, kind="stable")
+        characters, firsts = np.unique(codes.T.ravel()[by_character], return_index=True)
         for side, d_output in zip("fb", np.split(d_states, 2, 2)):
             own = self.weights[f"self_{side}"]
             d_inputs, d_own = np.empty((length, n, 4 * self.hidden), np.float32), np.zeros_like(own)
@@ -162,7 +155,9 @@ class Tagger:
                 d_inputs[t] = d_gates
                 d_own += h_before.T @ d_gates
                 d_h, d_c = d_gates @ own.T, d_c * f
-            grad[f"in_{side}"], grad[f"self_{side}"] = seen.T @ d_inputs.reshape(len(seen), -1), d_own
+            d_table = np.zeros_like(self.weights[f"in_{side}"])
+            d_table[characters] = np.add.reduceat(d_inputs.reshape(-1, 4 * self.hidden)[by_character], firsts)
+            grad[f"in_{side}"], grad[f"self_{side}"] = d_table, d_own
         return grad
 
     def train(self, codes: np.ndarray, tags: np.ndarray, epochs: int = 4, batch: int = 50, rate: float = 0.02) -> None:
