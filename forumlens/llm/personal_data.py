@@ -85,7 +85,7 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
     windows = [(row, first) for row, code in enumerate(codes) if len(code)
                for first in range(0, max(1, len(code) - (WINDOW - STRIDE)), STRIDE)]
     scores = [np.zeros((len(code), len(TAGS)), np.float32) for code in codes]
-    cover = [np.zeros((len(code), 1), np.float32) for code in codes]
+    cover = [np.zeros((len(code) if len(code) > WINDOW else 0, 1), np.float32) for code in codes]
     # A place counts more in the window where it lies further from the edge.
     weight = np.minimum(np.arange(WINDOW) + 1, WINDOW - np.arange(WINDOW)).astype(np.float32)[:, None]
     windows.sort(key=lambda window: len(codes[window[0]]) - window[1])
@@ -98,6 +98,9 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
             part = codes[row][first:first + WINDOW]
             line[:len(part)] = part
         for (row, first), score in zip(some, tagger.emissions(block, lengths)):
+            if len(codes[row]) <= WINDOW:  # the only window of its text
+                scores[row] = score[:len(codes[row])]
+                continue
             length = min(WINDOW, len(codes[row]) - first)
             scores[row][first:first + length] += score[:length] * weight[:length]
             cover[row][first:first + length] += weight[:length]
@@ -106,7 +109,8 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
     for row, (score, seen) in enumerate(zip(scores, cover)):
         if not len(score):
             continue
-        score /= seen
+        if len(seen):
+            score /= seen
         edges = np.flatnonzero(np.diff(tagger.open_places(score), prepend=False, append=False))
         for first, last in edges.reshape(-1, 2).tolist():
             score[max(0, first - 1):first, 1:] = score[last:last + 1, 1:] = -1e4
