@@ -9,12 +9,14 @@
     exactly, as a product of set-membership matrices.
 4.  The links found are joined into components.
 
-A crowded bucket and a large cluster are cut into blocks, every two of which meet by themselves.
+A crowded bucket or a large cluster is cut into blocks.  Each block first meets a few members
+that visit all blocks, which joins most near copies in one pass.  Only members that are still
+apart from the largest piece then meet the other blocks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,7 @@ CLUSTER_MARGIN = 0.3  # clusters gather documents this far below the wanted simi
 BUCKET_DOCUMENTS = 5000
 BLOCK_DOCUMENTS = 1000
 BLOCK_SHINGLES = 1_000_000
+VISITORS = 20  # one in this many of a block's worth of members visits all blocks of its group
 
 
 def sketch_text(text: Column, words: int) -> Column:
@@ -77,13 +80,57 @@ def _shingle_set(words: int) -> Column:
     return run("text")
 
 
-def _meet_in_blocks(rows: DataFrame) -> DataFrame:
-    """Deal the rows of each group to its ``blocks`` and repeat them for every two blocks, ``i`` and ``j``."""
-    other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
-        F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: i != F.col("mine"))))
-    dealt = rows.withColumn("mine", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
-    return dealt.withColumn("other", other).withColumns(
-        {"i": F.least("mine", "other"), "j": F.greatest("mine", "other")}).drop("blocks", "mine", "other")
+def _first_meetings(members: DataFrame) -> DataFrame:
+    """doc_id and ``meets``: its own block of the group, or all blocks for a few visitors."""
+    blocks = F.col("blocks")
+    visits = (blocks > 1) & (F.pmod(F.xxhash64("doc_id", F.lit(1)), blocks * VISITORS) == 0)
+    numbers = F.when(visits, F.sequence(F.lit(0), blocks - 1)).otherwise(
+        F.array(F.pmod(F.xxhash64("doc_id"), blocks).cast("int")))
+    return members.select("doc_id", F.transform(numbers, lambda i: F.xxhash64("group", i)).alias("meets"))
+
+
+def _later_meetings(crowded: DataFrame, pieces: DataFrame) -> DataFrame:
+    """doc_id and ``meets`` for groups in several pieces: all pairs of blocks but those within the largest piece."""
+    placed = stored(crowded.join(pieces, F.col("doc_id") == F.col("vertex"), "left").select(
+        "group", "blocks", "doc_id", F.coalesce("component", "doc_id").alias("piece")), "near-pieces")
+    sizes = placed.groupBy("group", "piece").agg(F.count(F.lit(1)).alias("n"), F.max("blocks").alias("blocks"))
+    share = F.col("blocks") * F.col("most.n") / F.col("total")
+    apart = stored(sizes.groupBy("group").agg(
+        F.max(F.struct("n", "piece")).alias("most"), F.sum("n").alias("total"), F.max("blocks").alias("blocks"))
+        .where(F.col("most.n") < F.col("total")).select(
+            "group", F.col("most.piece").alias("largest"), F.ceil(share).cast("int").alias("joined"),
+            F.ceil(F.col("blocks") - share).cast("int").alias("loose")), "near-apart")
+    spread = F.xxhash64("doc_id")
+    is_loose = F.col("piece") != F.col("largest")
+    mine = F.when(is_loose, F.pmod(spread, F.col("loose"))).otherwise(F.col("loose") + F.pmod(spread, F.col("joined")))
+    last = F.when(is_loose, F.col("loose") + F.col("joined")).otherwise(F.col("loose")) - 1
+    others = F.filter(F.sequence(F.lit(0), last), lambda i: i != F.col("mine"))
+    return placed.drop("blocks").join(broadcast_if_small(apart), "group").withColumn("mine", mine.cast("int")).select(
+        "doc_id", F.transform(others, lambda i: F.xxhash64(
+            "group", F.least(i, "mine"), F.greatest(i, "mine"))).alias("meets"))
+
+
+def _link_groups(members: DataFrame, carry: Callable[[DataFrame], DataFrame], link: Callable, name: str) -> DataFrame:
+    """Pairs (a, b) that join all linked documents of each group.
+
+    ``members`` is a stored table of group, doc_id and the number of blocks of the group.
+    ``carry`` turns doc_id and ``meets`` into ``meets``, doc_id and what ``link`` compares;
+    ``link`` reads rows ordered by meeting.
+    """
+
+    def links(places: DataFrame) -> DataFrame:
+        rows = carry(places)
+        rows = rows.select(F.explode("meets").alias("meet"), *rows.columns[1:])
+        return rows.repartition("meet").sortWithinPartitions("meet").mapInArrow(link, "a long, b long")
+
+    found = stored(links(_first_meetings(members)).distinct(), name)
+    crowded = members.where("blocks > 1")
+    if crowded.isEmpty():
+        return found
+    pieces = connected_components(found, "a", "b")
+    later = stored(_later_meetings(crowded, pieces), f"{name}-apart")
+    joined = pieces.where("vertex <> component").select(F.col("vertex").alias("a"), F.col("component").alias("b"))
+    return joined if later.isEmpty() else stored(joined.unionByName(links(later)).distinct(), name)
 
 
 def _join_trees(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -140,16 +187,14 @@ def _link_buckets(least: float):
 
 def _clusters(single: DataFrame, least: float) -> DataFrame:
     """doc_id and cluster of all documents that share a bucket with a roughly similar one."""
-    bands = single.select("doc_id", F.explode("bands").alias("key"))
+    bands = single.select("doc_id", F.explode("bands").alias("group"))
     members = F.count(F.lit(1))
-    shared = bands.groupBy("key").agg(
+    shared = bands.groupBy("group").agg(
         members.alias("members"), F.ceil(members / BUCKET_DOCUMENTS).cast("int").alias("blocks")).where("members > 1")
-    rows = bands.join(shared.drop("members"), "key").join(single.select("doc_id", "n_shingles", "registers"), "doc_id")
-    buckets = _meet_in_blocks(rows).select(
-        F.xxhash64("key", "i", "j").alias("bucket"), "doc_id", "n_shingles", "registers")
-    found = buckets.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
-        _link_buckets(least), "a long, b long")
-    edges = stored(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "near-pairs")
+    buckets = stored(bands.join(shared.drop("members"), "group"), "near-buckets")
+    sketches = single.select("doc_id", "n_shingles", "registers")
+    edges = _link_groups(buckets, lambda places: places.join(sketches, "doc_id").select(
+        "meets", "doc_id", "n_shingles", "registers"), _link_buckets(least), "near-pairs")
     return connected_components(edges, "a", "b").select(
         F.col("vertex").alias("member"), F.col("component").alias("cluster"))
 
@@ -193,12 +238,12 @@ def _link_blocks(percent: int):
         def finish(rows: list) -> list[tuple[int, int]]:
             if len(rows) < 2:
                 return []
-            return link_sets(np.array([r[3] for r in rows]), [np.frombuffer(r[4], np.uint64) for r in rows], percent)
+            return link_sets(np.array([r[1] for r in rows]), [np.frombuffer(r[2], np.uint64) for r in rows], percent)
 
         held, found = [], []
         for batch in batches:
-            for row in zip(*(batch.column(i).to_pylist() for i in range(5))):
-                if held and held[0][:3] != row[:3]:
+            for row in zip(*(batch.column(i).to_pylist() for i in range(3))):
+                if held and held[0][0] != row[0]:
                     found += finish(held)
                     held = []
                 held.append(row)
@@ -217,8 +262,8 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = SIMILAR
 
     Returns doc_id, n_shingles and component_id, the smallest doc_id reachable over links.
     NULL or blank texts have no shingles and are linked with nothing.  Rows without a doc_id
-    are returned with a NULL component and linked with nothing; rows that repeat a doc_id
-    share its component.
+    are returned with a NULL component and linked with nothing.  Rows that repeat a doc_id are
+    one document, linked by each of its texts; those of them that have shingles share a component.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = stored(texts.select("doc_id", sketch_text(F.col("text"), words).alias("s")).select(
@@ -227,18 +272,27 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = SIMILAR
     same_set = ["n_shingles", "sign_a", "sign_b"]
     firsts = stored(linkable.groupBy(*same_set).agg(F.min("doc_id").alias("first")), "near-firsts")
     single = linkable.join(firsts.select(F.col("first").alias("doc_id"), *same_set), ["doc_id", *same_set]) \
-        .dropDuplicates(["doc_id"])
+        .dropDuplicates(["doc_id", *same_set])
     clusters = stored(_clusters(single, percent / 100 - CLUSTER_MARGIN), "near-clusters")
 
     weights = clusters.join(firsts, F.col("member") == F.col("first")).groupBy("cluster").agg(
         F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_DOCUMENTS),
                    F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    placed = stored(clusters.join(weights, "cluster"), "near-blocks")
-    sets = texts.join(broadcast_if_small(placed), texts["doc_id"] == placed["member"]).select(
-        "cluster", "blocks", "doc_id", _shingle_set(words).alias("shingles"))
-    blocks = _meet_in_blocks(sets).select("cluster", "i", "j", "doc_id", "shingles")
-    links = stored(blocks.repartition("cluster", "i", "j").sortWithinPartitions("cluster", "i", "j").mapInArrow(
-        _link_blocks(percent), "a long, b long"), "near-links")
+    placed = stored(clusters.join(weights, "cluster").select(
+        F.col("cluster").alias("group"), "blocks", F.col("member").alias("doc_id")), "near-blocks")
+
+    def carry_sets(places: DataFrame) -> DataFrame:
+        places = broadcast_if_small(stored(places.withColumnRenamed("doc_id", "member"), "near-places"), lists="meets")
+        return texts.join(places, texts["doc_id"] == places["member"]).select(
+            "meets", "doc_id", _shingle_set(words).alias("shingles"))
+
+    links = _link_groups(placed, carry_sets, _link_blocks(percent), "near-links")
+    sign = F.struct(*same_set)
+    several = stored(linkable.groupBy("doc_id").agg(F.min(sign).alias("low"), F.max(sign).alias("high"))
+                     .where("low <> high").select("doc_id"), "near-repeated-ids")
+    if not several.isEmpty():
+        links = links.unionByName(linkable.join(broadcast_if_small(several), "doc_id").join(firsts, same_set).select(
+            F.col("doc_id").alias("a"), F.col("first").alias("b")))
     components = connected_components(links, "a", "b")
     classes = firsts.join(components, F.col("first") == F.col("vertex"), "left").select(
         *same_set, F.coalesce("component", "first").alias("component_id"))
