@@ -110,6 +110,14 @@ def _later_meetings(crowded: DataFrame, pieces: DataFrame) -> DataFrame:
             "group", F.least(i, "mine"), F.greatest(i, "mine"))).alias("meets"))
 
 
+def _fewer_pairs(links: DataFrame) -> DataFrame:
+    """Join the same documents by about one pair each: what ``a`` is linked with is linked through the smallest."""
+    near = links.groupBy("a").agg(F.array_sort(F.collect_set("b")).alias("near"))
+    pairs = F.transform("near", lambda b, i: F.struct(
+        F.when(i == 0, F.col("a")).otherwise(F.col("near")[0]).alias("a"), b.alias("b")))
+    return near.select(F.inline(pairs)).distinct()
+
+
 def _link_groups(members: DataFrame, carry: Callable[[DataFrame], DataFrame], link: Callable, name: str) -> DataFrame:
     """Pairs (a, b) that join all linked documents of each group.
 
@@ -121,16 +129,17 @@ def _link_groups(members: DataFrame, carry: Callable[[DataFrame], DataFrame], li
     def links(places: DataFrame) -> DataFrame:
         rows = carry(places)
         rows = rows.select(F.explode("meets").alias("meet"), *rows.columns[1:])
-        return rows.repartition("meet").sortWithinPartitions("meet").mapInArrow(link, "a long, b long")
+        # In order of ids, near copies are mostly linked with the same first documents in every band.
+        return rows.repartition("meet").sortWithinPartitions("meet", "doc_id").mapInArrow(link, "a long, b long")
 
-    found = stored(links(_first_meetings(members)).distinct(), name)
+    found = stored(_fewer_pairs(links(_first_meetings(members))), name)
     crowded = members.where("blocks > 1")
     if crowded.isEmpty():
         return found
     pieces = connected_components(found, "a", "b")
     later = stored(_later_meetings(crowded, pieces), f"{name}-apart")
     joined = pieces.where("vertex <> component").select(F.col("vertex").alias("a"), F.col("component").alias("b"))
-    return joined if later.isEmpty() else stored(joined.unionByName(links(later)).distinct(), name)
+    return joined if later.isEmpty() else stored(joined.unionByName(_fewer_pairs(links(later))), name)
 
 
 def _join_trees(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
