@@ -5,7 +5,8 @@ positions of a corpus would sort it whole; here each string is first tied to an
 32-byte sequence inside it with the smallest hash.  Equal strings have equal anchors, and a
 run of neighbouring positions shares one.
 
-1.  Anchors that occur once cannot belong to a repeated string.
+1.  Anchors that occur once cannot belong to a repeated string, unless the text around them
+    repeats itself, as a line of dashes does: its strings then overlap each other.
 2.  Anchors whose surroundings (all strings tied to them) are equal as a whole are settled
     by a count, which is what copied documents and most of a copied passage need.
 3.  Where surroundings differ, one example of each goes to a shard, all examples of an anchor
@@ -37,14 +38,15 @@ _PLACE = np.uint64((1 << 28) - 1)  # low bits of a hash that hold the position i
 
 
 def find_anchors(texts: Texts, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of string starts that share an anchor: start, number of starts, anchor hash, hash of all their bytes.
+    """Runs of string starts that share an anchor: start, number of starts, anchor hash, hash of all their bytes, and
+    whether the anchor lies at several places of the run.
 
     In a text that repeats a few bytes on and on, neighbouring starts have different anchors of
     the same bytes; those count as shared, in runs no longer than one anchor could give.
     """
     n, window = len(texts.data), length - ANCHOR + 1
     if n < length:
-        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2
+        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, bool),)
     at = np.arange(n - ANCHOR + 1)
     hashes = mix(texts.rolling.of(at, at + ANCHOR))
     least = (hashes & ~_PLACE) | at.astype(np.uint64)  # of equal hashes the leftmost counts
@@ -57,7 +59,7 @@ def find_anchors(texts: Texts, length: int) -> tuple[np.ndarray, ...]:
     document = np.repeat(np.arange(len(texts)), np.diff(texts.offsets))
     starts = np.flatnonzero(document[:n - length + 1] == document[length - 1:])
     if not len(starts):
-        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2
+        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, bool),)
     anchor = (least[starts] & _PLACE).astype(np.int64)
     named = hashes[anchor]
     change = np.flatnonzero((named[1:] != named[:-1]) | (starts[1:] != starts[:-1] + 1)) + 1
@@ -68,7 +70,7 @@ def find_anchors(texts: Texts, length: int) -> tuple[np.ndarray, ...]:
     last = np.append(first[1:], len(starts)) - 1
     span = last - first + 1
     around = mix(texts.rolling.of(starts[first], starts[last] + length) + span.astype(np.uint64))
-    return starts[first], span, hashes[anchor[first]], around
+    return starts[first], span, hashes[anchor[first]], around, anchor[first] != anchor[last]
 
 
 def _segments(block: Texts, length: int) -> Iterator[tuple[int, Texts]]:
@@ -87,12 +89,13 @@ def _anchor_rows(length: int):
             keys, row = batch.column(0).to_numpy(), 0
             for block in text_blocks(batch.column(1)):
                 for before, part in _segments(block, length):
-                    start, span, anchor, around = find_anchors(part, length)
+                    start, span, anchor, around, several = find_anchors(part, length)
                     document = np.searchsorted(part.offsets, start, "right") - 1
                     yield pa.RecordBatch.from_arrays([
                         pa.array(keys[row + document]), pa.array((before + start - part.offsets[document]).astype(np.int64)),
                         pa.array(span.astype(np.int32)), pa.array(anchor.view(np.int64)),
-                        pa.array(around.view(np.int64))], ["key", "start", "span", "anchor", "around"])
+                        pa.array(around.view(np.int64)), pa.array(several)],
+                        ["key", "start", "span", "anchor", "around", "several"])
                 row += len(block)
 
     return run
@@ -222,9 +225,10 @@ def repeated_ranges(texts: DataFrame, length: int = LENGTH, shard_passages: int
     repeated string have no row.
     """
     anchors = stored(texts.select("key", "text").mapInArrow(
-        _anchor_rows(length), "key long, start long, span int, anchor long, around long"), "substring-anchors")
+        _anchor_rows(length), "key long, start long, span int, anchor long, around long, several boolean"), "substring-anchors")
     repeated = stored(anchors.groupBy("anchor").agg(
-        F.count(F.lit(1)).alias("n"), (F.min("around") != F.max("around")).alias("differ")).where("n > 1"), "substring-repeated")
+        F.count(F.lit(1)).alias("n"),
+        ((F.min("around") != F.max("around")) | F.max("several")).alias("differ")).where("n > 1 OR differ"), "substring-repeated")
     shared = stored(join_frequent_apart(anchors, repeated, ["anchor"], "n").drop("n"), "substring-shared")
     kinds = stored(shared.groupBy("anchor", "around").agg(
         F.count(F.lit(1)).alias("n"), F.min("key").alias("key"), F.min_by("start", "key").alias("start"),

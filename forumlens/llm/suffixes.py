@@ -75,8 +75,10 @@ def common_prefixes(data: np.ndarray, begins: np.ndarray, ends: np.ndarray, suff
         while len(going):
             at = height[going]
             differ = words[here[going] + at] ^ words[other[going] + at]
-            # Leading equal bytes: eight less the bytes that the highest different bit needs.
-            height[going] += 8 - (np.frexp(differ.astype(np.float64))[1] + 7) // 8
+            # Leading equal bytes: eight less the bytes that the highest different bit needs.  The bit
+            # below it is cleared, as a long row of ones would be rounded up to the next power of two.
+            highest = differ & ~(differ >> np.uint64(1))
+            height[going] += 8 - (np.frexp(highest.astype(np.float64))[1] + 7) // 8
             going = going[(differ == 0) & (height[going] < most)]
         height = np.minimum(height, np.minimum(most, n - np.maximum(here, other)))
         result[here] = height

@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 from forumlens.llm import (language, mixing, near_duplicates, personal_data, pieces, quality_model,
                            quality_rules, records, sketches, substrings)
+from forumlens.llm.suffixes import repeated_starts
 from forumlens.llm.texts import text_blocks
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -172,6 +173,24 @@ def test_repeated_strings_match_brute_force(spark, passages):
     assert [got[i] for i in range(len(texts))] == list(brute_removal([(t or "").encode() for t in texts], 50))
 
 
+def test_strings_that_overlap_themselves_are_removed(spark):
+    """A short run of repeated bytes holds the same string at neighbouring places, though nothing else does."""
+    texts = ["-" * 51, "a line\n" + "=" * 55 + "\nunder it", "so " * 18 + "it goes", "*" * 50, "é" * 26, "ab" * 25 + "a",
+             "0123456789abcdefghijklmnopqrstuvwxyz" * 2]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: bytes(r.kept) for r in substrings.remove_repeated_strings(df, 50).collect()}
+    assert [got[i] for i in range(len(texts))] == list(brute_removal([t.encode() for t in texts], 50))
+    assert got[0] == b"" and got[3] == b"*" * 50
+
+
+def test_common_prefixes_count_every_equal_byte():
+    """The first seven bytes that differ are each other's complement, the hardest case for a rounded number."""
+    data = np.frombuffer(b"abcdefghi" + b"\x00" * 9 + b"abcdefghi" + b"\xff" * 9, np.uint8)
+    begins, ends = np.array([0, 18]), np.array([18, 36])
+    groups = repeated_starts(data, begins, ends, 9)
+    assert groups[0] == groups[18] and groups[1] != groups[19]
+
+
 def test_sketches_merge_and_estimate():
     rng = np.random.default_rng(1)
     a, b = (np.unique(rng.integers(0, 2**63, 900, dtype=np.uint64)) for _ in range(2))
