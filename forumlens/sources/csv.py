@@ -15,7 +15,8 @@ from pyspark.sql.types import (BooleanType, DataType, IntegerType, LongType, Str
 
 from forumlens.functions.dates import parse_timestamp
 from forumlens.schemas import LOADED
-from forumlens.sources.sinks import write_table
+from forumlens.sources.csv_records import csv_records
+from forumlens.sources.sinks import file_size, write_table
 
 
 class MissingColumnsError(ValueError):
@@ -43,6 +44,12 @@ def _typed(raw: Column, kind: DataType, name: str, strict: bool,
     return text.try_cast(kind)
 
 
+def _has_large_file(spark: SparkSession, frame: DataFrame) -> bool:
+    """Whether a file that ``frame`` reads is larger than what one task should read."""
+    most = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    return any(file_size(spark, path) > most for path in frame.inputFiles())
+
+
 def read_csv(spark: SparkSession, path: str | list[str], schema: StructType,
              strict: bool = False, null_values: tuple[str, ...] = (),
              multi_line: bool = True) -> DataFrame:
@@ -51,7 +58,8 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType,
     Empty fields, quoted or not, become NULL; so does any text in ``null_values``.  Text
     such as ``NA`` stays text unless listed.  An unparseable date becomes NULL, or with
     ``strict=True`` fails the job.  ``multi_line`` allows line breaks inside quoted
-    fields; such a file cannot be split, so large exports should come as many files.
+    fields.  Files larger than a read task are then cut into records by several tasks, which
+    reads them and stores their text in the working folder before this function returns.
     """
     raw = (spark.read.option("header", "true").option("multiLine", str(multi_line).lower())
            .option("quote", '"').option("escape", '"').option("inferSchema", "false")
@@ -61,6 +69,11 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType,
     missing = [field.name for field in schema.fields if field.name not in present]
     if missing:
         raise MissingColumnsError(str(path), missing)
+    if multi_line and _has_large_file(spark, raw):
+        row = F.from_csv("record", ", ".join("`" + name.replace("`", "``") + "` string" for name in raw.columns), {
+            "multiLine": "true", "lineSep": "\n", "quote": '"', "escape": '"', "mode": "FAILFAST",
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})
+        raw = csv_records(spark, path).select(row.alias("row")).select("row.*")
     return raw.select(*[
         _typed(F.col(f"`{field.name}`"), field.dataType, field.name, strict, null_values)
         .alias(field.name) for field in schema.fields])

@@ -33,6 +33,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    _, hpath, fs, _ = _hadoop(spark, path)
+    return fs.getFileStatus(hpath).getLen()
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly below ``path``, in order; none if it does not exist."""
     _, hpath, fs, _ = _hadoop(spark, path)

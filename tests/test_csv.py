@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import random
 from datetime import datetime
 
 import pytest
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from forumlens.sources.csv import load_table_csv
 from forumlens.plans.loading import load_csv, load_forum_dump
@@ -16,7 +18,7 @@ from forumlens.sources.sinks import TableExistsError
 
 def write(folder: str, name: str, text: str) -> str:
     path = os.path.join(folder, name)
-    with open(path, "w", encoding="utf-8") as handle:
+    with open(path, "w", encoding="utf-8", newline="") as handle:
         handle.write(text)
     return path
 
@@ -141,3 +143,46 @@ def test_badge_names_keep_their_line_breaks(spark, scratch):
     }
     assert {r.table: r.rows for r in load_forum_dump(spark, exports, f"{scratch}/dump").collect()}["badges"] == 2
     assert {tuple(r) for r in spark.read.parquet(f"{scratch}/dump/badges").collect()} == want
+
+
+@pytest.mark.parametrize("line_break", ["\n", "\r\n"])
+def test_large_files_with_line_breaks_in_fields_are_split(spark, scratch, line_break):
+    """Quotes stand everywhere they may, some fields are longer than a task's share, and half the file has no quotes."""
+    rng = random.Random(3)
+    text = lambda: "".join(rng.choices(["a", "é", " ", ",", '""', "\n", "\n\n", "\r", "\\", '"",""', "\n1,2,"], k=rng.choice([0, 3, 30])))
+    rows = [f'{i},"{text()}",{rng.choice(["plain", chr(34) + text() + chr(34), "5 "+ chr(34) + " disk", ""])},{i % 7}' for i in range(3000)]
+    rows[700] = '700,"' + "long, \n" * 30_000 + '",x,0'
+    rows += [f"{i},some,words,{i % 7}" for i in range(3000, 9000)] + ['9000,"last\nline",x,5']
+    schema = StructType([StructField(n, t) for n, t in (("Id", LongType()), ("Text", StringType()), ("More", StringType()), ("Score", LongType()))])
+    path = write(scratch, "a.csv", line_break.join(["Id,Text,More,Score", *rows, ""]))
+    whole = [tuple(r) for r in read_csv(spark, path, schema).orderBy("Id").collect()]
+    assert len(whole) == 9001
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "50k")
+        frame = read_csv(spark, path, schema)
+        assert frame.rdd.getNumPartitions() > 5
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert [tuple(r) for r in frame.orderBy("Id").collect()] == whole
+
+
+def load_split(spark, scratch, table, columns):
+    """Load one file whose ``Text`` has line breaks with small read tasks; the stored files and the table."""
+    spark.range(20_000).selectExpr(*columns, "concat('a line\n', id, ',\nanother') AS Text").coalesce(1).write.option(
+        "header", True).csv(f"{scratch}/{table}")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+        stored = load_csv(spark, table, f"{scratch}/{table}", f"{scratch}/stored")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    return [f for f in os.listdir(f"{scratch}/stored") if f.startswith("part-")], stored
+
+
+def test_posts_file_is_split_over_tasks(spark, scratch):
+    files, posts = load_split(spark, scratch, "posts", [
+        "id AS Id", "1 AS PostTypeId", "'2020-01-01' AS CreationDate", "2 AS OwnerUserId", "3 AS ViewCount",
+        "concat('title\n', id) AS Title", "4 AS CommentCount"])
+    assert len(files) > 1
+    assert posts.where("Title = concat('title\n', Id) AND CommentCount = 4").distinct().count() == posts.count() == 20_000
