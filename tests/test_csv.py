@@ -186,3 +186,9 @@ def test_posts_file_is_split_over_tasks(spark, scratch):
         "concat('title\n', id) AS Title", "4 AS CommentCount"])
     assert len(files) > 1
     assert posts.where("Title = concat('title\n', Id) AND CommentCount = 4").distinct().count() == posts.count() == 20_000
+
+
+def test_comments_file_is_split_over_tasks(spark, scratch):
+    files, comments = load_split(spark, scratch, "comments", ["id AS PostId", "id % 7 AS Score"])
+    assert len(files) > 1
+    assert comments.where("Score = PostId % 7").distinct().count() == comments.count() == 20_000
