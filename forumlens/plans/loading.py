@@ -18,8 +18,8 @@ def load_csv(spark: SparkSession, table: str, csv_path: str, target: str,
              strict: bool = False, multi_line: bool | None = None) -> DataFrame:
     """Load one table's CSV export into a typed table at ``target``, registered as ``table``.
 
-    Fails if ``target`` already holds a table.  Turn ``multi_line`` off for exports without line
-    breaks inside fields: their files can be split over tasks.  Votes and badges have none.
+    Fails if ``target`` already holds a table.  Large files are split over tasks.  Turn ``multi_line``
+    off for exports without line breaks inside fields, which are split at less cost, as votes are.
     """
     return load_table_csv(spark, table, csv_path, target, strict=strict, multi_line=multi_line)
 
