@@ -192,3 +192,22 @@ def test_comments_file_is_split_over_tasks(spark, scratch):
     files, comments = load_split(spark, scratch, "comments", ["id AS PostId", "id % 7 AS Score"])
     assert len(files) > 1
     assert comments.where("Score = PostId % 7").distinct().count() == comments.count() == 20_000
+
+
+def test_files_of_a_dump_are_split_over_tasks(spark, scratch):
+    rows = "".join(f'{i},{i % 7},"a line\n{i}"\n' for i in range(20_000))
+    exports = {
+        "posts": write(scratch, "p.csv", "Id,PostTypeId,CreationDate,OwnerUserId,ViewCount,Title,CommentCount\n"),
+        "users": write(scratch, "u.csv", "Id,DisplayName,Reputation,Location\n"),
+        "comments": write(scratch, "c.csv", "PostId,Score,Text\n" + rows),
+        "badges": write(scratch, "b.csv", "Name,Date\n"),
+        "votes": write(scratch, "v.csv", "PostId,VoteTypeId,CreationDate\n"),
+    }
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+        report = {r.table: r.rows for r in load_forum_dump(spark, exports, f"{scratch}/dump").collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert report == {"posts": 0, "users": 0, "comments": 20_000, "badges": 0, "votes": 0}
+    assert len([f for f in os.listdir(f"{scratch}/dump/comments") if f.startswith("part-")]) > 1
