@@ -15,7 +15,7 @@ from pyspark.sql.types import BooleanType, StringType, StructType, TimestampNTZT
 from forumlens.functions.dates import parse_timestamp
 
 _ATTRIBUTE = r"""[^\s=]+\s*=\s*(?:"[^"]*+"|'[^']*+')"""
-_NAMED = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'"}
+_KNOWN = {"lt;": "<", "gt;": ">", "#xA;": "\n", "quot;": '"', "amp;": "&", "#xD;": "\r", "apos;": "'"}
 
 
 def _character(number: Column) -> Column:
@@ -24,15 +24,20 @@ def _character(number: Column) -> Column:
     return F.decode(F.unhex(F.lpad(digits, 8, "0")), "UTF-32")
 
 
+def _resolve(part: Column) -> Column:
+    """The text after an ``&``, with the reference that it begins with replaced."""
+    cases = F
+    for reference, character in _KNOWN.items():
+        cases = cases.when(part.startswith(reference), F.concat(F.lit(character), F.substr(part, F.lit(len(reference) + 1))))
+    number = F.substring_index(F.substr(part, F.lit(2)), ";", 1)
+    return cases.when(part.startswith("#"), F.concat(_character(number), F.substr(part, F.instr(part, ";") + 1))).otherwise(
+        F.concat(F.lit("&"), part))
+
+
 def unescape(text: Column) -> Column:
-    """Text with its XML references replaced by the characters they stand for."""
-    parts = F.split(text, "&#")
-    numbers = F.transform(F.slice(parts, F.lit(2), F.greatest(F.size(parts) - 1, F.lit(0))), lambda part: F.concat(
-        _character(F.substring_index(part, ";", 1)), F.substring(part, F.instr(part, ";") + 1, F.length(part))))
-    text = F.when(text.contains("&#"), F.concat(parts[0], F.array_join(numbers, ""))).otherwise(text)
-    for name, character in _NAMED.items():
-        text = F.replace(text, F.lit(name), F.lit(character))
-    return F.replace(text, F.lit("&amp;"), F.lit("&"))  # last, so that &amp;lt; stays &lt;
+    """Text with its XML references replaced, each once, by the characters they stand for."""
+    parts = F.transform(F.split(text, "&"), lambda part, place: F.when(place == 0, part).otherwise(_resolve(part)))
+    return F.when(text.contains("&"), F.array_join(parts, "")).otherwise(text)
 
 
 def read_xml(spark: SparkSession, path: str | list[str], schema: StructType, element: str = "row",

@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 from datetime import datetime
 
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from forumlens.plans.loading import load_xml_dump
 from forumlens.schemas import FORUM_TABLES, STORED
-from forumlens.sources.xml import read_xml
+from forumlens.sources.xml import read_xml, unescape
 
 
 def write(folder, name, text):
@@ -33,6 +34,13 @@ def test_values_come_out_as_they_were(spark, scratch):
     assert rows[4].Body == "ab<" * 300_000 and rows[4].Score is None
 
 
+def test_each_reference_is_replaced_once(spark):
+    texts = {"&#38;lt; &amp;#xA; &#x26;amp;": "&lt; &#xA; &amp;", "&#xA;&#10;&#xa;&#13;&apos;": "\n\n\n\r'", "a & b &c; &": "a & b &c; &",
+             "&lt;": "<", "": "", "&amp;&amp;lt;": "&&lt;", None: None}
+    frame = spark.createDataFrame([(text,) for text in texts], "text string")
+    assert [r[0] for r in frame.select(unescape(F.col("text"))).collect()] == list(texts.values())
+
+
 def test_large_files_are_split(spark, scratch):
     path = write(scratch, "a.xml", "<a>" + "".join(f'<row Id="{i}" Text="é{i}" />' for i in range(40_000)) + "</a>")
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
